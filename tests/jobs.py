@@ -1,0 +1,3 @@
+from tabulus.plans.catalog import JOBS
+
+__all__ = ["JOBS"]
