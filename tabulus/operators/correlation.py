@@ -17,7 +17,9 @@ from tabulus.functions.columns import clean_double
 
 
 def _clip(r: Column) -> Column:
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    """Clamp rounding spill-over to [-1, 1]; NULL stays NULL (``greatest``
+    and ``least`` would otherwise skip it)."""
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def pearson(x: Column, y: Column) -> Column:

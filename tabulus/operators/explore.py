@@ -244,7 +244,7 @@ def pair_regressions(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
         F.regr_avgy(y, x).alias("ybar"),
     )
     slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
-    sse = F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0))
+    sse = F.when(slope.isNotNull(), F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0)))
     return agg.select(
         "cat",
         "quant",

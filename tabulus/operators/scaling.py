@@ -188,7 +188,7 @@ class QuantileScalerModel:
         for i, c in enumerate(cols):
             lvl = F.col(f"__lvl_{i}")
             if self.output == "normal":
-                p = F.least(F.greatest(lvl, F.lit(self.clip)), F.lit(1.0 - self.clip))
+                p = F.when(lvl.isNotNull(), F.least(F.greatest(lvl, F.lit(self.clip)), F.lit(1.0 - self.clip)))
                 final[c] = inverse_normal_cdf(p)
             else:
                 final[c] = lvl

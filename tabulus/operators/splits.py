@@ -38,6 +38,10 @@ _H, _B, _CNT, _OFF, _N, _M = "_h", "_bkt", "_cnt", "_off", "_n", "_m"
 _CHUNK = 10000
 
 
+def _unique(names: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(names))
+
+
 def seeded_hash(keys: Sequence[str], seed: int) -> Column:
     """64-bit hash of the seed and the key columns."""
     return F.xxhash64(F.lit(int(seed)), *[ref(k) for k in keys])
@@ -128,7 +132,7 @@ def rank_split(
 
     # Rows of the buckets that hold a cut: rank distinct contents.
     cut_rows = located.where(F.col("_label").isNull())
-    group = [*by, _B, _OFF, *bound_cols, _H, *keys]
+    group = _unique([*by, _B, _OFF, *bound_cols, _H, *keys])
     contents = cut_rows.groupBy(*[ref(g) for g in group]).agg(
         F.count(F.lit(1)).alias(_M), F.first(F.struct(*[ref(c) for c in cols])).alias("_row")
     )
@@ -137,8 +141,8 @@ def rank_split(
     ranked = contents.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col(_M))
     ranked = ranked.withColumn("_clabel", _label_for(F.col("_start"), F.col("_end"), bounds, names))
 
-    single = ranked.where(F.col("_clabel").isNotNull()).select(*[ref(g) for g in [*by, _B, _H, *keys]], "_clabel")
-    single_rows = _null_safe_join(cut_rows.select(*[ref(c) for c in cols], _B, _H), single, [*by, _B, _H, *keys])
+    single = ranked.where(F.col("_clabel").isNotNull()).select(*[ref(g) for g in _unique([*by, _B, _H, *keys])], "_clabel")
+    single_rows = _null_safe_join(cut_rows.select(*[ref(c) for c in cols], _B, _H), single, _unique([*by, _B, _H, *keys]))
     single_rows = single_rows.select(*[ref(c) for c in cols], F.col("_clabel").alias(out_col))
 
     # Copy groups that straddle a cut: regenerate the exact number per side.
