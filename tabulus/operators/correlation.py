@@ -33,31 +33,40 @@ def pearson(x: Column, y: Column) -> Column:
 def pair_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(x, y, i, j, n, r)`` for every ordered pair, diagonal included.
 
-    ``i`` and ``j`` are the positions of ``x`` and ``y`` in ``cols``.  One
-    aggregate computes each unordered pair once; the mirror rows reuse it.
+    ``i`` and ``j`` are the positions of ``x`` and ``y`` in ``cols``.  Each
+    row is stacked once per unordered pair with both values present and the
+    pairs are aggregated by key, so the aggregate keeps a few buffer fields
+    per group and stays in generated code however many columns there are;
+    map-side combining leaves one partial row per pair and task to shuffle.
+    The mirror rows reuse each unordered pair.
     """
     cols = list(cols)
     vals = [clean_double(df, c) for c in cols]
-    aggs = []
+    stacked = []
     for i in range(len(cols)):
         for j in range(i, len(cols)):
-            aggs.append(F.regr_count(vals[j], vals[i]).alias(f"n{i}_{j}"))
-            aggs.append(pearson(vals[i], vals[j]).alias(f"r{i}_{j}"))
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(
-                F.struct(
-                    F.lit(a).alias("x"),
-                    F.lit(b).alias("y"),
-                    F.lit(i).alias("i"),
-                    F.lit(j).alias("j"),
-                    F.col(f"n{lo}_{hi}").alias("n"),
-                    F.col(f"r{lo}_{hi}").alias("r"),
-                )
-            )
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+            stacked.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[i].alias("a"), vals[j].alias("b")))
+    pairs = (
+        df.select(F.explode(F.array(*stacked)).alias("_p"))
+        .select("_p.*")
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .groupBy("i", "j")
+        .agg(F.count(F.lit(1)).alias("n"), pearson(F.col("a"), F.col("b")).alias("r"))
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i, j, cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))],
+        "i int, j int, x string, y string",
+    )
+    upper = names.join(pairs, ["i", "j"], "left").select(
+        "x", "y", "i", "j", F.coalesce("n", F.lit(0)).alias("n"), "r"
+    )
+    fields = ["x", "y", "i", "j", "n", "r"]
+    same = F.struct(*[F.col(f).alias(f) for f in fields])
+    mirror = F.struct(
+        F.col("y").alias("x"), F.col("x").alias("y"), F.col("j").alias("i"), F.col("i").alias("j"), F.col("n").alias("n"), F.col("r").alias("r")
+    )
+    both = F.when(F.col("i") == F.col("j"), F.array(same)).otherwise(F.array(same, mirror))
+    return upper.select(F.explode(both).alias("_e")).select("_e.*")
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -161,8 +161,9 @@ def kde_grid(df: DataFrame, col: str, points: int = 200, cut: float = 3.0) -> Da
 
     Bandwidth ``h = stddev_samp * n^(-1/5)``; the grid runs from ``cut``
     bandwidths below the minimum to ``cut`` above the maximum.  Values are
-    first counted per distinct value, then every grid point's kernel sum is
-    one expression of a single aggregate over those counts.
+    first counted per distinct value (map-side combined), then each distinct
+    value adds its weighted kernel to every grid point and the sums are
+    grouped by point.
     """
     x = clean_double(df, col)
     s = df.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
@@ -178,15 +179,13 @@ def kde_grid(df: DataFrame, col: str, points: int = 200, cut: float = 3.0) -> Da
     grid[-1] = hi
     counts = df.select(x.alias("_x")).where(F.col("_x").isNotNull()).groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    aggs = []
-    for i, g in enumerate(grid):
-        z = (F.lit(g) - F.col("_x")) / F.lit(h)
-        aggs.append(F.sum(F.col("_c") * F.exp(-(z * z) / 2.0)).alias(f"d{i}"))
-    entries = [
-        F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x"), (F.coalesce(F.col(f"d{i}"), F.lit(0.0)) * F.lit(norm)).alias("density"))
-        for i, g in enumerate(grid)
-    ]
-    return counts.agg(*aggs).select(F.inline(F.array(*entries)))
+    points = F.array(*[F.lit(g) for g in grid])
+    spread = counts.select("_x", "_c", F.posexplode(points).alias("_i", "_g"))
+    z = (F.col("_g") - F.col("_x")) / F.lit(h)
+    sums = spread.groupBy("_i", "_g").agg(F.sum(F.col("_c") * F.exp(-(z * z) / 2.0)).alias("_d"))
+    return sums.select(
+        (F.col("_i") + 1).cast("int").alias("point"), F.col("_g").alias("x"), (F.col("_d") * F.lit(norm)).alias("density")
+    )
 
 
 # ---------------------------------------------------------------- pairs

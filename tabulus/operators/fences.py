@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double
-from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, exact_quantiles
+from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, choose_method, exact_quantiles
 
 
 def iqr_fence(
@@ -33,6 +33,10 @@ def iqr_fence(
     """
     out = df
     by = list(by)
+    if method == "auto":
+        # One distinct-count pass over the input decides the plan for every
+        # step, since fencing only removes values.
+        method = choose_method(df, list(cols), by)
     for c in cols:
         x = clean_double(out, c)
         if not by:

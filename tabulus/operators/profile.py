@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulus.functions.columns import clean_double, clean_value, is_missing, is_numeric, numeric_columns, ref
-from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, exact_quantiles
+from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, exact_quantiles, long_values
 from tabulus.operators.ranking import row_number_within
 
 CATEGORICAL_MAX_DISTINCT = 8
@@ -72,15 +72,12 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, approx: bo
     HyperLogLog++ sketches with relative standard deviation ``rsd``.
     """
     cols = list(cols or df.columns)
-    if approx:
-        aggs = [F.approx_count_distinct(clean_value(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)]
-        entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct")) for i, c in enumerate(cols)]
-        return df.agg(*aggs).select(F.inline(F.array(*entries)))
     pairs = [F.struct(F.lit(c).alias("c"), _as_text(df, c).alias("v")) for c in cols]
-    long = df.select(F.explode(F.array(*pairs)).alias("kv")).select("kv.c", "kv.v")
-    found = long.where(F.col("v").isNotNull()).distinct().groupBy("c").agg(
-        F.count(F.lit(1)).alias("n_distinct")
-    )
+    long = df.select(F.explode(F.array(*pairs)).alias("kv")).select("kv.c", "kv.v").where(F.col("v").isNotNull())
+    if approx:
+        found = long.groupBy("c").agg(F.approx_count_distinct("v", rsd).alias("n_distinct"))
+    else:
+        found = long.distinct().groupBy("c").agg(F.count(F.lit(1)).alias("n_distinct"))
     names = _names_table(df, [(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
     out = names.join(found.withColumnRenamed("c", "column_name"), "column_name", "left")
     return out.select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
@@ -115,28 +112,10 @@ def describe_range(df: DataFrame, cols: Sequence[str] | None = None, method: str
     operator.  Statistics of a column without values are NULL.
     """
     cols = list(cols or numeric_columns(df))
-    aggs = []
-    for i, c in enumerate(cols):
-        v = clean_double(df, c)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"m{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-    entries = [
-        F.struct(
-            F.lit(c).alias(COLUMN),
-            F.col(f"n{i}").alias("count"),
-            F.col(f"m{i}").alias("mean"),
-            F.col(f"s{i}").alias("std"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    moments = df.agg(*aggs).select(F.inline(F.array(*entries)))
+    v = F.col(VALUE)
+    moments = long_values(df, cols).groupBy(COLUMN).agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
     q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], method=method)
     wide = q.groupBy(COLUMN).agg(
         *[F.first(F.when(F.col(PROB) == p, F.col(VALUE)), ignorenulls=True).alias(name)

@@ -79,7 +79,6 @@ def _sketch_stats(long: DataFrame, probs: Sequence[float], by: Sequence[str], ac
         edges += [max(0.0, p - eps), min(1.0, p + eps)]
     return long.groupBy(*by, COLUMN).agg(
         F.count(VALUE).alias("_n"),
-        F.approx_count_distinct(VALUE).alias("_ndv"),
         F.percentile_approx(VALUE, _probs_array(edges), accuracy).alias("_edges"),
     )
 
@@ -139,6 +138,23 @@ def _banded_plan(
     return _null_safe_join(grid, values, [*keys, PROB], "left")
 
 
+NDV_LIMIT = 1 << 20
+
+
+def choose_method(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), ndv_limit: int = NDV_LIMIT) -> str:
+    """'percentile' when every group of every column has at most ``ndv_limit``
+    distinct values (HyperLogLog estimate, one pass), else 'banded'.
+
+    Filtering rows never adds distinct values, so a choice made on a table
+    also holds for any subset of it.
+    """
+    long = long_values(df, cols, by)
+    widest = (
+        long.groupBy(*by, COLUMN).agg(F.approx_count_distinct(VALUE).alias("_ndv")).agg(F.max("_ndv")).first()[0]
+    )
+    return "percentile" if widest is None or widest <= ndv_limit else "banded"
+
+
 def exact_quantiles(
     df: DataFrame,
     cols: Sequence[str],
@@ -146,7 +162,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     method: str = "auto",
     accuracy: int = 10000,
-    ndv_limit: int = 1 << 20,
+    ndv_limit: int = NDV_LIMIT,
 ) -> DataFrame:
     """Linearly interpolated quantiles as ``(by..., column_name, prob, value)``.
 
@@ -154,18 +170,14 @@ def exact_quantiles(
     group has no non-missing values of that column.
     """
     by = list(by)
+    if method == "auto":
+        method = choose_method(df, cols, by, ndv_limit)
     long = long_values(df, cols, by)
     if method == "percentile":
         return _percentile_plan(long, probs, by)
-    stats = _sketch_stats(long, probs, by, accuracy)
-    if method == "auto":
-        stats = stats.cache()
-        widest = stats.agg(F.max("_ndv")).first()[0]
-        if widest is None or widest <= ndv_limit:
-            return _percentile_plan(long, probs, by)
-    elif method != "banded":
+    if method != "banded":
         raise ValueError(f"unknown quantile method {method!r}")
-    return _banded_plan(long, stats, probs, by, accuracy)
+    return _banded_plan(long, _sketch_stats(long, probs, by, accuracy), probs, by, accuracy)
 
 
 def approx_quantiles(

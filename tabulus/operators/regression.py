@@ -104,30 +104,32 @@ def moments(df: DataFrame, features: Sequence[str], target: str) -> Moments:
     """
     features = list(features)
     rows = complete_rows(df, [*features, target])
-    xs = [clean_double(rows, f) for f in features]
-    y = clean_double(rows, target)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.var_pop(y).alias("vy")]
+    cols = [clean_double(rows, f) for f in features] + [clean_double(rows, target)]
     p = len(features)
-    for i in range(p):
-        aggs.append(F.avg(xs[i]).alias(f"mx{i}"))
-        aggs.append(F.covar_pop(xs[i], y).alias(f"cy{i}"))
-        for j in range(i, p):
-            aggs.append(F.covar_pop(xs[i], xs[j]).alias(f"c{i}_{j}"))
-    r = rows.agg(*aggs).first()
-    n = int(r["n"])
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] or 0.0
-    return Moments(
-        features,
-        n,
-        np.array([r[f"mx{i}"] or 0.0 for i in range(p)]),
-        r["my"] or 0.0,
-        cov,
-        np.array([r[f"cy{i}"] or 0.0 for i in range(p)]),
-        r["vy"] or 0.0,
+    # Stack one row per pair of columns (target last) and aggregate by pair:
+    # a few buffer fields per group, so it stays in generated code for any p.
+    stacked = [
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), cols[i].alias("a"), cols[j].alias("b"))
+        for i in range(p + 1)
+        for j in range(i, p + 1)
+    ]
+    got = (
+        rows.select(F.explode(F.array(*stacked)).alias("_p"))
+        .select("_p.*")
+        .groupBy("i", "j")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("a").alias("ma"), F.covar_pop("a", "b").alias("c"))
+        .collect()
     )
+    cov = np.zeros((p + 1, p + 1))
+    mean = np.zeros(p + 1)
+    n = 0
+    for r in got:
+        i, j = r["i"], r["j"]
+        cov[i, j] = cov[j, i] = r["c"] or 0.0
+        if i == j:
+            mean[i] = r["ma"] or 0.0
+        n = int(r["n"])
+    return Moments(features, n, mean[:p], float(mean[p]), cov[:p, :p], cov[:p, p].copy(), float(cov[p, p]))
 
 
 def _subset(m: Moments, idx: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

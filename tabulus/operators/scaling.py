@@ -244,7 +244,8 @@ def yeo_johnson_lambda(df: DataFrame, col: str, lo: float = -2.0, hi: float = 2.
     if not n:
         return float("nan")
     best = 0.0
-    step = 0.1
+    # At most 21 lambdas per pass keeps each aggregate in generated code.
+    step = 0.2
     grid = [lo + i * step for i in range(int(round((hi - lo) / step)) + 1)]
     while True:
         aggs = [F.var_pop(_yeo_johnson(x, lam)).alias(f"v{i}") for i, lam in enumerate(grid)]
