@@ -168,14 +168,53 @@ def _horner(coefs: list[float], x: Column) -> Column:
 
 
 def inverse_normal_cdf(p: ColumnOrName) -> Column:
-    """Standard normal quantile of probability ``p`` (0 < p < 1) as a column."""
+    """Standard normal quantile of probability ``p`` (0 < p < 1) as a column.
+
+    ``p`` is referenced many times; pass a column reference rather than a
+    large expression, or use :func:`with_normal_scores`, which materialises
+    the intermediate terms as their own columns.
+    """
     p = _col(p)
     q = p - F.lit(0.5)
-    r_c = F.lit(0.180625) - q * q
-    central = q * _horner(_AS241_CENTRAL_NUM, r_c) / _horner(_AS241_CENTRAL_DEN, r_c)
     r = F.sqrt(-F.log(F.when(q <= 0, p).otherwise(F.lit(1.0) - p)))
+    return _as241(q, F.lit(0.180625) - q * q, r)
+
+
+def _as241(q: Column, r_c: Column, r: Column) -> Column:
+    central = q * _horner(_AS241_CENTRAL_NUM, r_c) / _horner(_AS241_CENTRAL_DEN, r_c)
     near = _horner(_AS241_NEAR_NUM, r - F.lit(1.6)) / _horner(_AS241_NEAR_DEN, r - F.lit(1.6))
     far = _horner(_AS241_FAR_NUM, r - F.lit(5.0)) / _horner(_AS241_FAR_DEN, r - F.lit(5.0))
     tail = F.when(r <= 5.0, near).otherwise(far)
     signed = F.when(q < 0, -tail).otherwise(tail)
     return F.when(F.abs(q) <= 0.425, central).otherwise(signed)
+
+
+def with_normal_scores(df: DataFrame, probs: dict[str, Column]) -> DataFrame:
+    """Add ``{name: probability}`` columns as standard normal quantiles.
+
+    The probability and the algorithm's two intermediate terms are computed
+    in their own projections first, so the polynomial evaluations refer to
+    plain columns and the generated code stays small.
+    """
+    tags = {name: f"__n{i}" for i, name in enumerate(probs)}
+    out = df.withColumns({f"{t}_p": probs[name] for name, t in tags.items()})
+    out = out.withColumns(
+        {
+            **{f"{t}_q": F.col(f"{t}_p") - F.lit(0.5) for t in tags.values()},
+        }
+    )
+    out = out.withColumns(
+        {
+            **{f"{t}_rc": F.lit(0.180625) - F.col(f"{t}_q") * F.col(f"{t}_q") for t in tags.values()},
+            **{
+                f"{t}_r": F.sqrt(-F.log(F.when(F.col(f"{t}_q") <= 0, F.col(f"{t}_p")).otherwise(F.lit(1.0) - F.col(f"{t}_p"))))
+                for t in tags.values()
+            },
+        }
+    )
+    final = {
+        name: F.when(F.col(f"{t}_p").isNotNull(), _as241(F.col(f"{t}_q"), F.col(f"{t}_rc"), F.col(f"{t}_r")))
+        for name, t in tags.items()
+    }
+    temps = [f"{t}_{s}" for t in tags.values() for s in ("p", "q", "rc", "r")]
+    return out.withColumns(final).drop(*temps)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double
+from tabulus.session import literal_table
 
 
 def _clip(r: Column) -> Column:
@@ -53,7 +54,8 @@ def pair_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .groupBy("i", "j")
         .agg(F.count(F.lit(1)).alias("n"), pearson(F.col("a"), F.col("b")).alias("r"))
     )
-    names = df.sparkSession.createDataFrame(
+    names = literal_table(
+        df.sparkSession,
         [(i, j, cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))],
         "i int, j int, x string, y string",
     )

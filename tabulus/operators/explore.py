@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double
 from tabulus.operators.quantiles import COLUMN, PROB, VALUE, exact_quantiles, long_values
+from tabulus.session import literal_table
 
 
 # ---------------------------------------------------------------- bins
@@ -40,21 +41,15 @@ def bin_index(x: Column, lo: float, hi: float, bins: int) -> Column:
     """1-based bin of ``x``: bins are half-open ``[e(i-1), e(i))`` except the
     last, which includes ``hi``.  NULL outside ``[lo, hi]`` or for NULL.
 
-    The first guess from the width is corrected against the literal edges so
-    that a value on an edge always lands in the bin the edge starts.
+    The bin is one plus the number of interior edges at or below ``x``, so a
+    value on an edge lands in the bin that edge starts, exactly as the edges
+    are defined, and the expression is a short sum of comparisons.
     """
     e = edges(lo, hi, bins)
-    w = (hi - lo) / bins
-    guess = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(0)), F.lit(bins - 1))
-    arr = F.array(*[F.lit(float(v)) for v in e])
-    lower = F.get(arr, guess)
-    upper = F.get(arr, guess + 1)
-    fixed = (
-        F.when(x < lower, guess - 1)
-        .when((x >= upper) & (guess < bins - 1), guess + 1)
-        .otherwise(guess)
-    )
-    return F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), fixed + 1)
+    count = F.lit(1)
+    for edge in e[1:-1]:
+        count = count + (x >= F.lit(float(edge))).cast("int")
+    return F.when((x >= F.lit(float(lo))) & (x <= F.lit(float(hi))), count)
 
 
 def _raw_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -77,7 +72,7 @@ def _grid(df: DataFrame, spans: dict[str, tuple[float, float] | None], bins: int
             continue
         e = edges(span[0], span[1], bins)
         rows += [(c, i + 1, e[i], e[i + 1]) for i in range(bins)]
-    return df.sparkSession.createDataFrame(rows, "column_name string, bin int, lower double, upper double")
+    return literal_table(df.sparkSession, rows, "column_name string, bin int, lower double, upper double")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10, shared: bool = False) -> DataFrame:
@@ -171,7 +166,7 @@ def kde_grid(df: DataFrame, col: str, points: int = 200, cut: float = 3.0) -> Da
     spark = df.sparkSession
     schema = "point int, x double, density double"
     if not n or s["sd"] is None or s["sd"] == 0:
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, [], schema)
     h = s["sd"] * n ** (-0.2)
     lo, hi = s["lo"] - cut * h, s["hi"] + cut * h
     step = (hi - lo) / (points - 1)
@@ -341,7 +336,7 @@ def residual_profile(df: DataFrame, axis: str, residual: Column, bins: int = 20)
     span = _ranges(df, [axis])[axis]
     spark = df.sparkSession
     if span is None:
-        return spark.createDataFrame([], "bin int, lower double, upper double, n bigint, mean_residual double, std_residual double")
+        return literal_table(spark, [], "bin int, lower double, upper double, n bigint, mean_residual double, std_residual double")
     lo, hi = span
     e = edges(lo, hi, bins)
     arr = F.array(*[F.lit(v) for v in e])

@@ -16,12 +16,13 @@ from pyspark.sql import types as T
 from tabulus.functions.columns import clean_double, clean_value, is_missing, is_numeric, numeric_columns, ref
 from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, exact_quantiles, long_values
 from tabulus.operators.ranking import row_number_within
+from tabulus.session import literal_table
 
 CATEGORICAL_MAX_DISTINCT = 8
 
 
 def _names_table(df: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
-    return df.sparkSession.createDataFrame(rows, schema)
+    return literal_table(df.sparkSession, rows, schema)
 
 
 def table_info(df: DataFrame) -> DataFrame:
@@ -72,12 +73,16 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, approx: bo
     HyperLogLog++ sketches with relative standard deviation ``rsd``.
     """
     cols = list(cols or df.columns)
+    if not approx:
+        # One aggregate with a distinct count per column: Spark de-duplicates
+        # each column in its own native type (floating keys normalised, so
+        # -0.0 equals 0.0) with map-side combining before the counts.
+        counts = df.agg(*[F.count_distinct(clean_value(df, c)).alias(f"_d{i}") for i, c in enumerate(cols)])
+        entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct")) for i, c in enumerate(cols)]
+        return counts.select(F.inline(F.array(*entries)))
     pairs = [F.struct(F.lit(c).alias("c"), _as_text(df, c).alias("v")) for c in cols]
     long = df.select(F.explode(F.array(*pairs)).alias("kv")).select("kv.c", "kv.v").where(F.col("v").isNotNull())
-    if approx:
-        found = long.groupBy("c").agg(F.approx_count_distinct("v", rsd).alias("n_distinct"))
-    else:
-        found = long.distinct().groupBy("c").agg(F.count(F.lit(1)).alias("n_distinct"))
+    found = long.groupBy("c").agg(F.approx_count_distinct("v", rsd).alias("n_distinct"))
     names = _names_table(df, [(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
     out = names.join(found.withColumnRenamed("c", "column_name"), "column_name", "left")
     return out.select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))

@@ -148,6 +148,10 @@ def choose_method(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), nd
     Filtering rows never adds distinct values, so a choice made on a table
     also holds for any subset of it.
     """
+    if df.count() <= ndv_limit:
+        # No group can hold more distinct values than the table has rows; a
+        # plain scan's count is answered from file metadata.
+        return "percentile"
     long = long_values(df, cols, by)
     widest = (
         long.groupBy(*by, COLUMN).agg(F.approx_count_distinct(VALUE).alias("_ndv")).agg(F.max("_ndv")).first()[0]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double, ref
+from tabulus.session import literal_table
 
 
 @dataclass
@@ -43,7 +44,7 @@ class LinearModel:
     def coefficients(self, spark) -> DataFrame:
         rows = [("intercept", float(self.intercept), int(self.n))]
         rows += [(f, float(b), int(self.n)) for f, b in zip(self.features, self.coef)]
-        return spark.createDataFrame(rows, "term string, coefficient double, n bigint")
+        return literal_table(spark, rows, "term string, coefficient double, n bigint")
 
 
 # ---------------------------------------------------------------- one predictor

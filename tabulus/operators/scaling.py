@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
-from tabulus.functions.columns import clean_double, inverse_normal_cdf, nan_to_null, ref
+from tabulus.functions.columns import clean_double, nan_to_null, ref, with_normal_scores
 from tabulus.operators.quantiles import quantile_table
+from tabulus.session import literal_table
 
 LINEAR_KINDS = ("minmax", "standard", "robust")
 
@@ -61,7 +63,7 @@ class LinearScalerModel:
     def params(self, spark) -> DataFrame:
         """The fitted numbers as a table ``(feature, centre, scale)``."""
         rows = [(c, self.centre[c], self.scale[c]) for c in self.centre]
-        return spark.createDataFrame(rows, "feature string, centre double, scale double")
+        return literal_table(spark, rows, "feature string, centre double, scale double")
 
 
 def _nonzero(v: float | None) -> float | None:
@@ -138,62 +140,65 @@ class QuantileScalerModel:
     clip: float = 1e-7
     extra: dict = field(default_factory=dict)
 
-    def _level(self, df: DataFrame, c: str) -> Column:
-        """Level of column ``c`` through the fitted reference points.
+    def transform(self, df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+        """Replace each column by its level (or normal score).
 
-        Two binary searches over the literal reference array count the
-        points <= x and < x.  Each search is a fold over the ~log2(m) step
-        sizes, so the expression stays small however many points there are.
+        The distinct reference points become ``Bucketizer`` splits, so each
+        row finds its interval by a binary search in the JVM; small literal
+        arrays then give the interval's end points and the first and last
+        level of each run of repeated points.
         """
-        q = self.references[c]
+        cols = [c for c in (cols or self.references)]
+        names = {c: (f"__x{i}", f"__b{i}") for i, c in enumerate(cols)}
+        out = df.withColumns({names[c][0]: clean_double(df, c) for c in cols})
+        active = [c for c in cols if self.references[c]]
+        if active:
+            splits = [[float("-inf"), *sorted(set(self.references[c])), float("inf")] for c in active]
+            out = Bucketizer(
+                splitsArray=splits,
+                inputCols=[names[c][0] for c in active],
+                outputCols=[names[c][1] for c in active],
+                handleInvalid="keep",
+            ).transform(out)
+        levels = {}
+        for c in cols:
+            x = F.col(names[c][0])
+            levels[c] = self._level(x, F.col(names[c][1]), self.references[c]) if self.references[c] else F.lit(None).cast("double")
+        temps = [n for c in cols for n in names[c] if n in out.columns]
+        out = out.withColumns(levels).drop(*temps)
+        if self.output != "normal":
+            return out
+        clipped = {
+            c: F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.lit(self.clip)), F.lit(1.0 - self.clip)))
+            for c in cols
+        }
+        return with_normal_scores(out, clipped)
+
+    @staticmethod
+    def _level(x: Column, bucket: Column, refs: list[float]) -> Column:
+        q = [float(v) for v in refs]
         m = len(q)
-        if m == 0:
-            return F.lit(None).cast("double")
-        arr = F.array(*[F.lit(float(v)) for v in q])
-        xv = clean_double(df, c)
-        steps = []
-        step = 1 << max(0, (m - 1).bit_length())
-        while step >= 1:
-            steps.append(step)
-            step //= 2
-        step_arr = F.array(*[F.lit(s) for s in steps])
-
-        def count(strict: bool) -> Column:
-            def advance(acc, s):
-                val = F.get(arr, acc + s - 1)
-                ok = (val < xv) if strict else (val <= xv)
-                return F.when(ok, acc + s).otherwise(acc)
-
-            return F.aggregate(step_arr, F.lit(0), advance)
-
-        le, lt = count(False), count(True)
-        denom = float(max(m - 1, 1))
-        lo_pt = F.get(arr, le - 1)
-        hi_pt = F.get(arr, le)
-        between = ((le - 1).cast("double") + (xv - lo_pt) / (hi_pt - lo_pt)) / F.lit(denom)
-        tied = ((lt + le - 1).cast("double") / F.lit(2.0)) / F.lit(denom)
+        uniq = sorted(set(q))
+        first = {v: q.index(v) for v in uniq}
+        last = {v: m - 1 - q[::-1].index(v) for v in uniq}
+        u = F.array(*[F.lit(v) for v in uniq])
+        runs_first = F.array(*[F.lit(first[v]) for v in uniq])
+        runs_last = F.array(*[F.lit(last[v]) for v in uniq])
+        j = bucket.cast("int")
+        # Bucket j holds [u(j-1), u(j)); the value sits on u(j-1) or after it.
+        below = F.get(u, j - 1)
+        above = F.get(u, j)
+        denom = F.lit(float(max(m - 1, 1)))
+        on_point = (F.get(runs_first, j - 1) + F.get(runs_last, j - 1)).cast("double") / F.lit(2.0) / denom
+        between = (F.get(runs_last, j - 1).cast("double") + (x - below) / (above - below)) / denom
         return (
-            F.when(xv.isNull(), F.lit(None).cast("double"))
-            .when(xv <= F.lit(float(q[0])), F.lit(0.0))
-            .when(xv >= F.lit(float(q[-1])), F.lit(1.0))
-            .when(le > lt, tied)
+            F.when(x.isNull(), F.lit(None).cast("double"))
+            .when(x <= F.lit(q[0]), F.lit(0.0))
+            .when(x >= F.lit(q[-1]), F.lit(1.0))
+            .when(x == below, on_point)
             .otherwise(between)
         )
 
-    def transform(self, df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-        cols = list(cols or self.references)
-        levels = {f"__lvl_{i}": self._level(df, c) for i, c in enumerate(cols)}
-        out = df.withColumns(levels)
-        final = {}
-        for i, c in enumerate(cols):
-            lvl = F.col(f"__lvl_{i}")
-            if self.output == "normal":
-                p = F.when(lvl.isNotNull(), F.least(F.greatest(lvl, F.lit(self.clip)), F.lit(1.0 - self.clip)))
-                final[c] = inverse_normal_cdf(p)
-            else:
-                final[c] = lvl
-        return out.withColumns(final).drop(*levels)
-
 
 def fit_quantile_scaler(
     df: DataFrame, cols: Sequence[str], n_quantiles: int = 1000, output: str = "uniform", method: str = "auto"
@@ -202,14 +207,19 @@ def fit_quantile_scaler(
     cols = list(cols)
     counts = df.agg(*[F.count(clean_double(df, c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     refs: dict[str, list[float]] = {}
+    by_m: dict[int, list[str]] = {}
     for i, c in enumerate(cols):
-        n = counts[f"n{i}"]
-        m = min(n_quantiles, n)
+        m = min(n_quantiles, counts[f"n{i}"])
         if m == 0:
             refs[c] = []
-            continue
+        else:
+            by_m.setdefault(m, []).append(c)
+    # Columns with the same number of reference points share one quantile job.
+    for m, group in by_m.items():
         probs = [0.5] if m == 1 else [j / (m - 1) for j in range(m)]
-        refs[c] = [float(v) for v in quantile_table(df, [c], probs, method=method)[c]]
+        table = quantile_table(df, group, probs, method=method)
+        for c in group:
+            refs[c] = [float(v) for v in table[c]]
     return QuantileScalerModel(refs, output=output)
 
 
@@ -217,15 +227,18 @@ def fit_quantile_scaler(
 
 
 def _yeo_johnson(x: Column, lam: float) -> Column:
+    """Yeo-Johnson transform; powers are taken as ``exp(l * log1p(|x|))``,
+    which is several times cheaper than a general ``pow``."""
     pos = x >= 0
+    lp = F.log1p(F.abs(x))
     if abs(lam) < 1e-12:
-        p = F.log1p(x)
+        p = lp
     else:
-        p = (F.pow(x + 1.0, F.lit(lam)) - 1.0) / F.lit(lam)
+        p = (F.exp(F.lit(lam) * lp) - 1.0) / F.lit(lam)
     if abs(lam - 2.0) < 1e-12:
-        n = -F.log1p(-x)
+        n = -lp
     else:
-        n = -(F.pow(-x + 1.0, F.lit(2.0 - lam)) - 1.0) / F.lit(2.0 - lam)
+        n = -(F.exp(F.lit(2.0 - lam) * lp) - 1.0) / F.lit(2.0 - lam)
     return F.when(pos, p).otherwise(n)
 
 
@@ -233,8 +246,10 @@ def yeo_johnson_lambda(df: DataFrame, col: str, lo: float = -2.0, hi: float = 2.
     """Lambda maximising the Yeo-Johnson profile log-likelihood of a normal fit.
 
     ``llf(l) = -n/2 log(var_pop(T_l(x))) + (l - 1) sum(sign(x) log1p(|x|))``.
-    Each refinement evaluates a grid of lambdas in one aggregate, so the
-    search costs a few passes whatever the tolerance.
+    Each pass evaluates a grid of 21 lambdas in one aggregate (few enough
+    buffer fields to stay in generated code) around the best point of the
+    previous pass; a parabola through the last three best points refines the
+    answer well below ``tol`` without another pass.
     """
     x = clean_double(df, col)
     base = df.agg(
@@ -243,27 +258,37 @@ def yeo_johnson_lambda(df: DataFrame, col: str, lo: float = -2.0, hi: float = 2.
     n, s = base["n"], base["s"]
     if not n:
         return float("nan")
-    best = 0.0
-    # At most 21 lambdas per pass keeps each aggregate in generated code.
-    step = 0.2
-    grid = [lo + i * step for i in range(int(round((hi - lo) / step)) + 1)]
-    while True:
-        aggs = [F.var_pop(_yeo_johnson(x, lam)).alias(f"v{i}") for i, lam in enumerate(grid)]
-        r = df.agg(*aggs).first()
-        scores = []
+
+    def scores(grid: list[float]) -> list[tuple[float, float]]:
+        r = df.agg(*[F.var_pop(_yeo_johnson(x, lam)).alias(f"v{i}") for i, lam in enumerate(grid)]).first()
+        out = []
         for i, lam in enumerate(grid):
             v = r[f"v{i}"]
             if v is None or v <= 0 or math.isnan(v) or math.isinf(v):
                 continue
-            scores.append((-n / 2.0 * math.log(v) + (lam - 1.0) * s, lam))
-        if not scores:
-            return best
-        best = max(scores)[1]
-        if step <= tol:
-            return best
+            out.append((lam, -n / 2.0 * math.log(v) + (lam - 1.0) * s))
+        return out
+
+    step = (hi - lo) / 20.0
+    grid = [lo + i * step for i in range(21)]
+    while True:
+        found = scores(grid)
+        if not found:
+            return float("nan")
+        best_i = max(range(len(found)), key=lambda i: found[i][1])
+        best = found[best_i][0]
+        if step <= 10 * tol:
+            if 0 < best_i < len(found) - 1:
+                (l0, f0), (l1, f1), (l2, f2) = found[best_i - 1 : best_i + 2]
+                denom = (l0 - l1) * (l0 - l2) * (l1 - l2)
+                a = (l2 * (f1 - f0) + l1 * (f0 - f2) + l0 * (f2 - f1)) / denom
+                b = (l2 * l2 * (f0 - f1) + l1 * l1 * (f2 - f0) + l0 * l0 * (f1 - f2)) / denom
+                if a < 0:
+                    best = min(max(-b / (2 * a), l0), l2)
+            return min(max(best, lo), hi)
         new_step = step / 10.0
-        lo_b, hi_b = max(lo, best - step), min(hi, best + step)
-        grid = [lo_b + i * new_step for i in range(int(round((hi_b - lo_b) / new_step)) + 1)]
+        start = max(lo, best - step)
+        grid = [start + i * new_step for i in range(21) if start + i * new_step <= min(hi, best + step) + 1e-12]
         step = new_step
 
 

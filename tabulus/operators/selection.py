@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabulus.functions.columns import clean_double
 from tabulus.operators.correlation import pearson
 from tabulus.operators.regression import moments, ols_from_moments
+from tabulus.session import literal_table
 
 PERFECT_TOLERANCE = 1e-12
 
@@ -102,7 +103,7 @@ def rfe_ranking(df: DataFrame, features: Sequence[str], target: str, keep: int =
         from_end = p - pos  # 1 for the last survivor
         ranks[f] = 1 if from_end <= keep else from_end - keep + 1
     rows = [(f, int(ranks[f]), ranks[f] == 1) for f in features]
-    return df.sparkSession.createDataFrame(rows, "feature string, rank int, selected boolean")
+    return literal_table(df.sparkSession, rows, "feature string, rank int, selected boolean")
 
 
 def compare_selectors(kbest: DataFrame, rfe: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulus.functions.columns import ref
+from tabulus.functions.columns import quote, ref
+from tabulus.session import literal_table
 from tabulus.operators.quantiles import _null_safe_join
 
 _H, _B, _CNT, _OFF, _N, _M = "_h", "_bkt", "_cnt", "_off", "_n", "_m"
@@ -244,8 +245,9 @@ def stratified_split(
     n = sum(counts.values())
     quotas = stratified_quotas(counts, math.ceil(float(test_size) * n))
     spark = df.sparkSession
-    schema = T.StructType([df.schema[stratum], T.StructField("_quota", T.LongType())])
-    quota_df = spark.createDataFrame([(c, int(q)) for c, q in quotas.items()], schema)
+    quota_df = literal_table(
+        spark, [(c, int(q)) for c, q in quotas.items()], f"{quote(stratum)} {df.schema[stratum].dataType.simpleString()}, _quota bigint"
+    )
 
     def sizes(_n, table):
         return [F.col("_quota")]

@@ -22,6 +22,7 @@ from tabulus.operators.scaling import (
     scale_splits,
 )
 from tabulus.operators.splits import exact_split
+from tabulus.session import literal_table
 from tabulus.sources.tables import read_table
 
 X, Y = "total_bill", "tip"
@@ -85,7 +86,7 @@ def tip_significance_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lasso_fit(spark: SparkSession, source_dir: str, alpha: float = 1.0) -> DataFrame:
     m = fit_lasso(checks(spark, source_dir), [X], Y, alpha=alpha)
-    return spark.createDataFrame([(float(alpha), m.coef[0], m.intercept, m.n)], "alpha double, slope double, intercept double, n bigint")
+    return literal_table(spark, [(float(alpha), m.coef[0], m.intercept, m.n)], "alpha double, slope double, intercept double, n bigint")
 
 
 def tweedie_fit(spark: SparkSession, source_dir: str, powers=(0.0, 1.5), alpha: float = 1.0) -> DataFrame:
@@ -94,7 +95,7 @@ def tweedie_fit(spark: SparkSession, source_dir: str, powers=(0.0, 1.5), alpha:
     for p in powers:
         m = fit_tweedie(df, [X], Y, power=float(p), alpha=alpha)
         rows.append((float(p), float(alpha), m.coef[0], m.intercept, m.n))
-    return spark.createDataFrame(rows, "power double, alpha double, slope double, intercept double, n bigint")
+    return literal_table(spark, rows, "power double, alpha double, slope double, intercept double, n bigint")
 
 
 def tip_residual_profile(spark: SparkSession, source_dir: str, bins: int = 20) -> DataFrame:
@@ -128,42 +129,69 @@ def add_scaled_tip_columns(spark: SparkSession, source_dir: str, scaler: str = "
     return out
 
 
+def _fit_scaler(rows: DataFrame, name: str):
+    """A fitted scaler for ``total_bill`` whose ``transform`` replaces the column."""
+    if name in LINEAR_KINDS:
+        return fit_linear_scaler(rows, [X], name)
+    if name in ("quantile_uniform", "quantile_normal"):
+        return fit_quantile_scaler(rows, [X], output=name.split("_")[1])
+    raise ValueError(f"unknown scaler {name!r}")
+
+
+def _with_scaled(df: DataFrame, model) -> DataFrame:
+    """Add ``total_bill_scaled`` beside the original column."""
+    copy = df.withColumn(f"{X}_scaled", F.col(X))
+    if hasattr(model, "references"):
+        model.references[f"{X}_scaled"] = model.references[X]
+    else:
+        model.centre[f"{X}_scaled"], model.scale[f"{X}_scaled"] = model.centre[X], model.scale[X]
+    return model.transform(copy, [f"{X}_scaled"])
+
+
 def scaling_effect(spark: SparkSession, source_dir: str, scalers=("minmax", "standard", "robust", "quantile_uniform"), bins: int = 25) -> DataFrame:
     """For each scaler: bill histograms before and after scaling, and the
     mean scaled value in each original bin."""
     df = checks(spark, source_dir).select(X)
     rows = df.where(clean_double(df, X).isNotNull())
+    o_lo, o_hi = ex._raw_ranges(rows, [X])[X]
     parts = []
     for name in scalers:
-        if name in LINEAR_KINDS:
-            scaled = fit_linear_scaler(rows, [X], name).transform(rows, [X], suffix="_scaled")
-        elif name in ("quantile_uniform", "quantile_normal"):
-            model = fit_quantile_scaler(rows, [X], output=name.split("_")[1])
-            # The map is applied to a copy of the column, so the original stays beside it.
-            model.references[f"{X}_scaled"] = model.references[X]
-            scaled = model.transform(rows.withColumn(f"{X}_scaled", F.col(X)), [f"{X}_scaled"])
-        else:
-            raise ValueError(f"unknown scaler {name!r}")
-        parts.append(_scaling_bins(scaled, name, bins))
+        model = _fit_scaler(rows, name)
+        parts.append(_scaling_bins(_with_scaled(rows, model), model, name, (o_lo, o_hi), bins))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _scaling_bins(scaled: DataFrame, name: str, bins: int) -> DataFrame:
-    spans = ex._ranges(scaled, [X, f"{X}_scaled"])
-    o_lo, o_hi = spans[X]
-    s_lo, s_hi = spans[f"{X}_scaled"]
-    b = scaled.select(
-        ex.bin_index(F.col(X), o_lo, o_hi, bins).alias("_ob"),
-        ex.bin_index(F.col(f"{X}_scaled"), s_lo, s_hi, bins).alias("_sb"),
-        F.col(f"{X}_scaled").alias("_s"),
+def _scaling_bins(scaled: DataFrame, model, name: str, o_range, bins: int) -> DataFrame:
+    """Original and scaled histograms and the mean scaled value per original
+    bin, in one pass over the rows.  Every scaler here is monotone, so the
+    scaled range is the image of the original minimum and maximum, mapped by
+    the same expression on a two-row table."""
+    spark = scaled.sparkSession
+    o_lo, o_hi = o_range
+    ends = spark.range(2).select(F.when(F.col("id") == 0, F.lit(o_lo)).otherwise(F.lit(o_hi)).cast("double").alias(X))
+    s_vals = [r[0] for r in _with_scaled(ends, model).select(f"{X}_scaled").collect()]
+    o_span = ex.bin_range(o_lo, o_hi)
+    s_span = ex.bin_range(min(s_vals), max(s_vals))
+    s = F.col(f"{X}_scaled")
+    both = F.array(
+        F.struct(F.lit("orig").alias("axis"), ex.bin_index(F.col(X), *o_span, bins).alias("bin"), s.alias("s")),
+        F.struct(F.lit("scaled").alias("axis"), ex.bin_index(s, *s_span, bins).alias("bin"), s.alias("s")),
+    )
+    counted = (
+        scaled.select(F.explode(both).alias("_b"))
+        .select("_b.*")
+        .groupBy("bin")
+        .agg(
+            F.count_if(F.col("axis") == "orig").alias("orig_count"),
+            F.count_if(F.col("axis") == "scaled").alias("scaled_count"),
+            F.avg(F.when(F.col("axis") == "orig", F.col("s"))).alias("mean_scaled"),
+        )
     )
-    orig = b.groupBy(F.col("_ob").alias("bin")).agg(F.count(F.lit(1)).alias("orig_count"), F.avg("_s").alias("mean_scaled"))
-    after = b.groupBy(F.col("_sb").alias("bin")).agg(F.count(F.lit(1)).alias("scaled_count"))
-    grid = scaled.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return grid.join(orig, "bin", "left").join(after, "bin", "left").select(
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counted, "bin", "left").select(
         F.lit(name).alias("scaler"),
         "bin",
         F.coalesce("orig_count", F.lit(0)).cast("long").alias("orig_count"),

@@ -81,9 +81,11 @@ def build_extract(parcels: DataFrame, landuse: DataFrame, labels=SINGLE_FAMILY_L
     )
 
 
-def extract_path(spark: SparkSession, source_dir: str) -> str:
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/extracts/properties-{digest}"
+def extract_path(spark: SparkSession, source_dir: str, stage: str = "properties", *params) -> str:
+    """Where a saved stage of the workflow lives for one source and parameters."""
+    key = "|".join([source_dir.rstrip("/"), *[str(p) for p in params]])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/extracts/{stage}-{digest}"
 
 
 def acquire_properties(spark: SparkSession, source_dir: str, path: str | None = None, refresh: bool = False) -> DataFrame:
@@ -125,13 +127,27 @@ def prepare(extract: DataFrame, as_of_year: int | None = AS_OF_YEAR, fence_cols=
     return filled.withColumn("yearly_tax", amount_per_year(F.col("tax_value"), F.col("year_built"), as_of_year))
 
 
-def prepare_properties(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    return prepare(acquire_properties(spark, source_dir), as_of_year)
+def prepare_properties(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF_YEAR, refresh: bool = False) -> DataFrame:
+    """The prepared table, saved once per source and year and then reused.
 
+    Preparation runs one quantile job per fenced column in sequence; saving
+    its result lets every later job start from a committed table instead of
+    repeating the chain.
+    """
+    path = extract_path(spark, source_dir, "prepared", as_of_year)
+    return cached_extract(spark, path, lambda: prepare(acquire_properties(spark, source_dir), as_of_year), refresh=refresh)
+
+
+def wrangle_properties(
+    spark: SparkSession, source_dir: str, seed: int = SEED, as_of_year: int = AS_OF_YEAR, refresh: bool = False
+) -> DataFrame:
+    """Prepared rows split 56/24/20 with exact sizes, saved once per seed."""
+    path = extract_path(spark, source_dir, "wrangled", seed, as_of_year)
+
+    def build() -> DataFrame:
+        return exact_split(prepare_properties(spark, source_dir, as_of_year, refresh), KEYS, (0.2, 0.3), seed=seed)
 
-def wrangle_properties(spark: SparkSession, source_dir: str, seed: int = SEED, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Prepared rows split 56/24/20 with exact sizes."""
-    return exact_split(prepare_properties(spark, source_dir, as_of_year), KEYS, (0.2, 0.3), seed=seed)
+    return cached_extract(spark, path, build, refresh=refresh)
 
 
 def features_target(df: DataFrame, target: str = TARGET) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,9 +49,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def literal_table(spark: SparkSession, rows, schema: str):
+    """A small table of literal rows built inside the JVM.
 
+    ``createDataFrame`` on a Python list plans a Python-backed scan that
+    starts Python workers wherever it is joined; a projection of literal
+    structs over one generated row does not.  Meant for summaries whose size
+    is fixed by columns, bins or parameters, never by the data.
+    """
+    from pyspark.sql import functions as F
 
-def as_uri(path: str) -> str:
-    return "file://" + os.path.abspath(path) if path.startswith("/") else path
+    empty = spark.createDataFrame([], schema)
+    if not rows:
+        return empty
+    struct = empty.schema
+    entries = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*entries)))
