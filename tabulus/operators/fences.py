@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double
+from tabulus.session import materialize_small
 from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, choose_method, exact_quantiles
 
 
@@ -61,6 +62,7 @@ def iqr_fence(
                 (F.col("_q1") - F.lit(k) * (F.col("_q3") - F.col("_q1"))).alias("_lo"),
                 (F.col("_q3") + F.lit(k) * (F.col("_q3") - F.col("_q1"))).alias("_hi"),
             )
+            bounds = materialize_small(bounds)
             cols_before = out.columns
             joined = _null_safe_join(out, bounds, by)
             out = joined.where((x > F.col("_lo")) & (x < F.col("_hi"))).select(*cols_before)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulus.functions.columns import quote, ref
-from tabulus.session import literal_table
+from tabulus.session import literal_table, materialize_small
 from tabulus.operators.quantiles import _null_safe_join
 
 _H, _B, _CNT, _OFF, _N, _M = "_h", "_bkt", "_cnt", "_off", "_n", "_m"
@@ -127,6 +127,8 @@ def rank_split(
     buckets = buckets.withColumn(
         "_label", _label_for(F.col(_OFF), F.col(_OFF) + F.col(_CNT), bounds, names)
     ).select(*by, _B, _OFF, "_label", *bound_cols)
+    # Every branch below joins this table; save it once (strata x buckets rows).
+    buckets = materialize_small(buckets)
 
     located = _null_safe_join(base, buckets, [*by, _B])
     whole = located.where(F.col("_label").isNotNull()).select(*[ref(c) for c in cols], F.col("_label").alias(out_col))

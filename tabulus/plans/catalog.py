@@ -57,6 +57,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "explained_variance": parcels.explained_variance,
         "power_transform": parcels.value_power_transform,
         "approx_split": parcels.approx_split,
+        "latest_parcel_versions": parcels.latest_parcel_versions,
+        "zip_value_summary": parcels.zip_value_summary,
         "stream_score_parcels": parcel_streams.stream_score_parcels,
         "stream_intake_profile": parcel_streams.stream_intake_profile,
         # meal checks

@@ -168,6 +168,37 @@ def value_power_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(*KEYS, F.lit(lam).alias("lambda"), "transformed")
 
 
+def latest_parcel_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest record of each parcel, so revised values replace older ones.
+
+    The newest time per parcel is a fixed-width hash aggregate (one partial
+    maximum per parcel and task before the shuffle); a semi join keeps the
+    records at that time, and ``distinct`` drops their copies (records equal
+    in parcel and time are equal in every column), combining map-side so a
+    large group of copies collapses before it moves.  No window sorts a
+    parcel's whole history in one task.
+    """
+    df = parcels(spark, source_dir)
+    newest = df.groupBy("parcel_id").agg(F.max("recorded_at").alias("recorded_at"))
+    return df.join(newest, ["parcel_id", "recorded_at"], "left_semi").select(*df.columns).distinct()
+
+
+def zip_value_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zip area: records with a value, mean and exact quartiles of the
+    assessed value.  One zip area holds a large share of all records; the
+    grouped aggregates combine map-side and the quantile plan is chosen from
+    each area's distinct-value count."""
+    df = parcels(spark, source_dir)
+    v = clean_double(df, VALUE)
+    moments = df.groupBy("regionidzip").agg(F.count(v).alias("n"), F.avg(v).alias("mean"))
+    q = exact_quantiles(df, [VALUE], [0.25, 0.5, 0.75], by=["regionidzip"])
+    wide = q.groupBy("regionidzip").agg(
+        *[F.first(F.when(F.col("prob") == p, F.col("value")), ignorenulls=True).alias(n) for p, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
+    )
+    joined = moments.alias("m").join(wide.alias("w"), F.col("m.regionidzip").eqNullSafe(F.col("w.regionidzip")), "left")
+    return joined.select(F.col("m.regionidzip").alias("regionidzip"), "n", "mean", "p25", "p50", "p75")
+
+
 def approx_split(spark: SparkSession, source_dir: str, seed: int = 123) -> DataFrame:
     df = parcels(spark, source_dir).select(*KEYS)
     return hash_split(df, KEYS, (("test", 0.20), ("validate", 0.24), ("train", 0.56)), seed=seed)

@@ -32,7 +32,7 @@ from tabulus.operators.regression import (
 from tabulus.operators.scaling import scale_splits
 from tabulus.operators.selection import f_scores, kbest_table, rfe_ranking
 from tabulus.operators.splits import exact_split, take_sample
-from tabulus.session import shared_dir
+from tabulus.session import materialize_small, shared_dir
 from tabulus.sources.cache import cached_extract
 from tabulus.sources.csv import read_csv, write_csv
 from tabulus.sources.tables import read_table
@@ -238,8 +238,8 @@ def county_models(spark: SparkSession, source_dir: str, seed: int = SEED) -> Dat
     by = ["fips"]
     fenced = iqr_fence(acquire_properties(spark, source_dir), ["area", "tax_value"], by=by)
     split = exact_split(fenced, KEYS, (0.2, 0.3), seed=seed, by=by)
-    fits = line_fit(split.where(F.col("split") == "train"), "area", "tax_value", by=by).select(
-        "fips", "slope", "intercept"
+    fits = materialize_small(
+        line_fit(split.where(F.col("split") == "train"), "area", "tax_value", by=by).select("fips", "slope", "intercept")
     )
     joined = split.alias("s").join(fits.alias("f"), F.col("s.fips").eqNullSafe(F.col("f.fips")), "left").select(
         "s.*", "f.slope", "f.intercept"

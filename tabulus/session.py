@@ -67,3 +67,19 @@ def literal_table(spark: SparkSession, rows, schema: str):
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*entries)))
+
+
+def materialize_small(df):
+    """Checkpoint a small summary table (bounds, offsets, fitted numbers).
+
+    Such a table feeds several branches of a later plan; saving it once to
+    the shared checkpoint folder means those branches read a few committed
+    rows instead of each recomputing the aggregate behind them, and a lost
+    executor cannot make two branches see different versions.
+    """
+    shared_dir(df.sparkSession)
+    # Persist first so writing the checkpoint does not recompute the table.
+    kept = df.persist()
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
