@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulus.functions.columns import clean_double
+from tabulus.functions.columns import clean_double, ref
 from tabulus.session import materialize_small
 from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, choose_method, exact_quantiles
 
@@ -51,7 +51,11 @@ def iqr_fence(
             if iqr == 0:
                 warnings.warn(f"column {c!r} has zero IQR; the fence drops every row", stacklevel=2)
             lo, hi = q1 - k * iqr, q3 + k * iqr
-            out = out.where((x > F.lit(lo)) & (x < F.lit(hi)))
+            # Compare the raw column so the scan can skip row groups by their
+            # statistics.  Spark orders NaN above every number, so with finite
+            # bounds ``x < hi`` already rejects NaN, and NULL fails both tests.
+            raw = ref(c)
+            out = out.where((raw > F.lit(lo)) & (raw < F.lit(hi)))
         else:
             q = exact_quantiles(out, [c], [0.25, 0.75], by=by, method=method)
             bounds = q.groupBy(*by).agg(

@@ -54,7 +54,7 @@ def test_approx_quantile_rank_tolerance(spark):
 
 
 def test_fence_is_strict_and_drops_null(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (7.0,), (None,)], "a double")
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (7.0,), (None,), (float("nan"),)], "a double")
     kept = sorted(r["a"] for r in iqr_fence(df, ["a"]).collect())
     assert kept == [1.0, 2.0, 3.0, 4.0]
 
