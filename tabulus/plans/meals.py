@@ -15,10 +15,11 @@ from tabulus.operators import explore as ex
 from tabulus.operators.metrics import error_report, score, significance_report, with_predictions
 from tabulus.operators.profile import value_counts
 from tabulus.operators.regression import complete_rows, fit_lasso, fit_line, fit_tweedie
+from tabulus.operators.quantiles import quantile_table
 from tabulus.operators.scaling import (
-    LINEAR_KINDS,
+    LinearScalerModel,
+    QuantileScalerModel,
     fit_linear_scaler,
-    fit_quantile_scaler,
     scale_splits,
 )
 from tabulus.operators.splits import exact_split
@@ -129,13 +130,38 @@ def add_scaled_tip_columns(spark: SparkSession, source_dir: str, scaler: str = "
     return out
 
 
-def _fit_scaler(rows: DataFrame, name: str):
-    """A fitted scaler for ``total_bill`` whose ``transform`` replaces the column."""
-    if name in LINEAR_KINDS:
-        return fit_linear_scaler(rows, [X], name)
-    if name in ("quantile_uniform", "quantile_normal"):
-        return fit_quantile_scaler(rows, [X], output=name.split("_")[1])
-    raise ValueError(f"unknown scaler {name!r}")
+def _fit_scalers(rows: DataFrame, names) -> dict:
+    """Every requested scaler of ``total_bill``, fitted from at most two jobs:
+    one aggregate for the linear scalers' numbers and one quantile job for
+    the median, quartiles and the quantile map's reference points."""
+    x = clean_double(rows, X)
+    st = rows.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.avg(x).alias("m"), F.stddev_pop(x).alias("s"), F.count(x).alias("n")).first()
+    needs_q = [n for n in names if n == "robust" or n.startswith("quantile")]
+    q: dict[float, float] = {}
+    ref_probs: list[float] = []
+    if needs_q and st["n"]:
+        m = min(1000, st["n"])
+        ref_probs = [0.5] if m == 1 else [j / (m - 1) for j in range(m)]
+        probs = sorted(set(ref_probs) | {0.25, 0.5, 0.75})
+        q = dict(zip(probs, quantile_table(rows, [X], probs)[X]))
+    models = {}
+    for name in names:
+        if name == "minmax":
+            models[name] = LinearScalerModel(name, {X: st["lo"]}, {X: _unit(None if st["lo"] is None else st["hi"] - st["lo"])})
+        elif name == "standard":
+            models[name] = LinearScalerModel(name, {X: st["m"]}, {X: _unit(st["s"])})
+        elif name == "robust":
+            models[name] = LinearScalerModel(name, {X: q.get(0.5)}, {X: _unit(None if not q else q[0.75] - q[0.25])})
+        elif name in ("quantile_uniform", "quantile_normal"):
+            models[name] = QuantileScalerModel({X: [float(q[p]) for p in ref_probs]}, output=name.split("_")[1])
+        else:
+            raise ValueError(f"unknown scaler {name!r}")
+    return models
+
+
+def _unit(spread):
+    """The divisor of a linear scaler: 1 for a zero spread."""
+    return None if spread is None else (1.0 if spread == 0 else float(spread))
 
 
 def _with_scaled(df: DataFrame, model) -> DataFrame:
@@ -148,33 +174,47 @@ def _with_scaled(df: DataFrame, model) -> DataFrame:
     return model.transform(copy, [f"{X}_scaled"])
 
 
+def _scaled_ends(spark: SparkSession, model, lo: float, hi: float) -> tuple[float, float]:
+    """Image of the original minimum and maximum under a monotone scaler.
+
+    Linear maps are evaluated with the same double arithmetic the projection
+    uses; the uniform quantile map sends the ends to 0 and 1; other maps are
+    applied to a two-row table by the same expression as the rows.
+    """
+    if isinstance(model, LinearScalerModel):
+        c, k = model.centre[X], model.scale[X]
+        return (lo - c) / k, (hi - c) / k
+    if model.output == "uniform":
+        return 0.0, 1.0
+    ends = spark.range(2).select(F.when(F.col("id") == 0, F.lit(lo)).otherwise(F.lit(hi)).cast("double").alias(X))
+    vals = [r[0] for r in _with_scaled(ends, model).select(f"{X}_scaled").collect()]
+    return min(vals), max(vals)
+
+
 def scaling_effect(spark: SparkSession, source_dir: str, scalers=("minmax", "standard", "robust", "quantile_uniform"), bins: int = 25) -> DataFrame:
     """For each scaler: bill histograms before and after scaling, and the
     mean scaled value in each original bin."""
     df = checks(spark, source_dir).select(X)
     rows = df.where(clean_double(df, X).isNotNull())
+    models = _fit_scalers(rows, list(scalers))
     o_lo, o_hi = ex._raw_ranges(rows, [X])[X]
     parts = []
     for name in scalers:
-        model = _fit_scaler(rows, name)
-        parts.append(_scaling_bins(_with_scaled(rows, model), model, name, (o_lo, o_hi), bins))
+        model = models[name]
+        s_lo, s_hi = _scaled_ends(spark, model, o_lo, o_hi)
+        parts.append(_scaling_bins(_with_scaled(rows, model), name, (o_lo, o_hi), (s_lo, s_hi), bins))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _scaling_bins(scaled: DataFrame, model, name: str, o_range, bins: int) -> DataFrame:
+def _scaling_bins(scaled: DataFrame, name: str, o_range, s_range, bins: int) -> DataFrame:
     """Original and scaled histograms and the mean scaled value per original
-    bin, in one pass over the rows.  Every scaler here is monotone, so the
-    scaled range is the image of the original minimum and maximum, mapped by
-    the same expression on a two-row table."""
+    bin, in one pass over the rows."""
     spark = scaled.sparkSession
-    o_lo, o_hi = o_range
-    ends = spark.range(2).select(F.when(F.col("id") == 0, F.lit(o_lo)).otherwise(F.lit(o_hi)).cast("double").alias(X))
-    s_vals = [r[0] for r in _with_scaled(ends, model).select(f"{X}_scaled").collect()]
-    o_span = ex.bin_range(o_lo, o_hi)
-    s_span = ex.bin_range(min(s_vals), max(s_vals))
+    o_span = ex.bin_range(*o_range)
+    s_span = ex.bin_range(*s_range)
     s = F.col(f"{X}_scaled")
     both = F.array(
         F.struct(F.lit("orig").alias("axis"), ex.bin_index(F.col(X), *o_span, bins).alias("bin"), s.alias("s")),

@@ -166,6 +166,11 @@ def test_meal_scaling_jobs(spark, src):
     for row in eff:
         if row["scaler"] in ("minmax", "standard", "robust"):
             assert row["orig_count"] == row["scaled_count"]
+    n_bills = read_table(spark, src, "meal_checks").where("total_bill IS NOT NULL").count()
+    for scaler in ("minmax", "standard", "robust", "quantile_uniform"):
+        rows = [r for r in eff if r["scaler"] == scaler]
+        assert len(rows) == 25
+        assert sum(r["orig_count"] for r in rows) == n_bills == sum(r["scaled_count"] for r in rows)
 
 
 def test_car_jobs(spark, src):
