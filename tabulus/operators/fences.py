@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double, ref
 from tabulus.session import materialize_small
-from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, choose_method, exact_quantiles
+from tabulus.operators.quantiles import PROB, VALUE, _null_safe_join, choose_method, exact_quantiles
 
 
 def iqr_fence(
@@ -73,4 +73,4 @@ def iqr_fence(
     return out
 
 
-__all__ = ["iqr_fence", "COLUMN"]
+__all__ = ["iqr_fence"]

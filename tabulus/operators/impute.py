@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulus.functions.columns import clean_value, ref
+from tabulus.functions.columns import clean_value
 
 
 def mode_values(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
@@ -74,4 +74,4 @@ def impute_from(df: DataFrame, cols: Sequence[str], fit_rows) -> tuple[DataFrame
     return model.transform(df), model
 
 
-__all__ = ["ModeImputerModel", "fit_mode_imputer", "impute_from", "impute_mode", "mode_values", "ref"]
+__all__ = ["ModeImputerModel", "fit_mode_imputer", "impute_from", "impute_mode", "mode_values"]

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulus.functions.columns import clean_double, clean_value, is_missing, is_numeric, numeric_columns, ref
-from tabulus.operators.quantiles import COLUMN, PROB, VALUE, _null_safe_join, exact_quantiles, long_values
+from tabulus.functions.columns import clean_value, is_missing, is_numeric, numeric_columns, ref
+from tabulus.operators.quantiles import COLUMN, PROB, VALUE, exact_quantiles, long_values
 from tabulus.operators.ranking import row_number_within
 from tabulus.session import literal_table
 
@@ -216,5 +216,4 @@ __all__ = [
     "profile_table",
     "table_info",
     "value_counts",
-    "_null_safe_join",
 ]

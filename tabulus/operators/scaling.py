@@ -50,12 +50,6 @@ class LinearScalerModel:
             return F.lit(None).cast("double")
         return nan_to_null(x) * F.lit(scale) + F.lit(centre)
 
-    def inverse(self, df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-        """Return scaled columns to original units: ``{output: scaled input}``
-        where the scaled input was made from the column ``output`` names... see
-        :meth:`inverse_columns` for an explicit mapping."""
-        return df.withColumns({out: self.inverse_expr(ref(src), out) for out, src in mapping.items()})
-
     def inverse_columns(self, df: DataFrame, spec: dict[str, tuple[str, str]]) -> DataFrame:
         """``{output: (scaled column, fitted column)}`` back to original units."""
         return df.withColumns({out: self.inverse_expr(ref(src), fit) for out, (src, fit) in spec.items()})

@@ -29,7 +29,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabulus.functions.columns import quote, ref
 from tabulus.session import literal_table, materialize_small

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulus.functions.columns import amount_per_year, clean_double, log10_positive, nan_to_null
+from tabulus.functions.columns import amount_per_year, clean_double, log10_positive
 from tabulus.operators import explore as ex
 from tabulus.operators import profile as pr
 from tabulus.operators.correlation import corr_matrix, corr_t_stats
@@ -203,5 +203,3 @@ def approx_split(spark: SparkSession, source_dir: str, seed: int = 123) -> DataF
     df = parcels(spark, source_dir).select(*KEYS)
     return hash_split(df, KEYS, (("test", 0.20), ("validate", 0.24), ("train", 0.56)), seed=seed)
 
-
-__all__ = ["nan_to_null"]

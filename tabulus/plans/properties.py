@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulus.functions.columns import amount_per_year, clean_double, nan_to_null
+from tabulus.functions.columns import amount_per_year, nan_to_null
 from tabulus.operators import explore as ex
 from tabulus.operators.correlation import pair_stats, subset_correlations
 from tabulus.operators.fences import iqr_fence
@@ -351,9 +351,3 @@ def explore_properties_report(spark: SparkSession, source_dir: str) -> DataFrame
     train = train.select(*KEYS, *cols).persist()
     return to_long(explore_tables(train, cols))
 
-
-__all__ = [
-    "acquire_properties",
-    "build_extract",
-    "clean_double",
-]
