@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import nan_to_null, ref
+from tabulus.operators.regression import complete_rows, fit_lasso, fit_line, fit_tweedie
 
 SAME_TOLERANCE = 1e-12
 
@@ -179,3 +180,47 @@ def with_predictions(df: DataFrame, y: str, yhat_expr: Column, baseline: Column)
             "residual_baseline_sq": F.col("residual_baseline") * F.col("residual_baseline"),
         }
     )
+
+
+def error_report_wide(scores: DataFrame) -> DataFrame:
+    """The error report with baseline values in their own column: model rows
+    carry ``model_error``, baseline rows ``baseline_error``, stacked by name."""
+    c = F.col
+    model = scores.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("metric"), c(m).alias("model_error"), (c(m) - c(b)).alias("error_delta"))
+                    for n, m, b in (("SSE", "sse", "baseline_sse"), ("MSE", "mse", "baseline_mse"), ("RMSE", "rmse", "baseline_rmse"))
+                ]
+            )
+        )
+    )
+    base = scores.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(f"{n}_baseline").alias("metric"), c(b).alias("baseline_error")) for n, b in (("SSE", "baseline_sse"), ("MSE", "baseline_mse"), ("RMSE", "baseline_rmse"))]
+            )
+        )
+    )
+    return model.unionByName(base, allowMissingColumns=True)
+
+
+def fit_and_report(df: DataFrame, x: str, y: str, estimator: str = "ols", alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """Fit ``y`` on ``x`` with the chosen estimator on the same rows and return
+    the error report and the significance report.
+
+    ``estimator`` is 'ols', 'lasso' or 'tweedie' (power 0, penalty ``alpha``).
+    Rows with either value missing are left out of the fit and the scores.
+    """
+    rows = complete_rows(df, [x, y])
+    if estimator == "ols":
+        model = fit_line(rows, x, y)
+    elif estimator == "lasso":
+        model = fit_lasso(rows, [x], y, alpha=alpha)
+    elif estimator == "tweedie":
+        model = fit_tweedie(rows, [x], y, power=0.0, alpha=alpha)
+    else:
+        raise ValueError(f"unknown estimator {estimator!r}")
+    scores = score(rows.withColumn("_yhat", model.predict_expr(rows)), y, "_yhat")
+    return error_report(scores), significance_report(scores)

@@ -31,7 +31,9 @@ from tabulus.operators.regression import (
 )
 from tabulus.operators.scaling import scale_splits
 from tabulus.operators.selection import f_scores, kbest_table, rfe_ranking
+from tabulus.operators import tables as table_ops
 from tabulus.operators.splits import exact_split, take_sample
+from tabulus.operators.tables import mark_categorical
 from tabulus.session import materialize_small, shared_dir
 from tabulus.sources.cache import cached_extract
 from tabulus.sources.csv import read_csv, write_csv
@@ -98,24 +100,9 @@ def acquire_properties(spark: SparkSession, source_dir: str, path: str | None =
     return cached_extract(spark, target, build, refresh=refresh)
 
 
-def mark_categorical(df: DataFrame, cols) -> DataFrame:
-    """Mark code columns so feature lists skip them; values are unchanged."""
-    out = df
-    for c in cols:
-        out = out.withMetadata(c, {**df.schema[c].metadata, "role": "categorical"})
-    return out
-
-
 def feature_columns(df: DataFrame, target: str, exclude=()) -> list[str]:
     """Numeric columns that are neither the target, a key, nor marked categorical."""
-    skip = set(exclude) | {target, *KEYS}
-    out = []
-    for f in df.schema.fields:
-        if f.name in skip or f.metadata.get("role") == "categorical":
-            continue
-        if isinstance(f.dataType, T.NumericType):
-            out.append(f.name)
-    return out
+    return table_ops.feature_columns(df, target, KEYS, exclude)
 
 
 def prepare(extract: DataFrame, as_of_year: int | None = AS_OF_YEAR, fence_cols=MEASURES, k: float = 1.5) -> DataFrame:

@@ -191,3 +191,20 @@ def test_f_score_ranking_rules(spark):
     assert scores["weak2"]["rank"] == 2 and scores["weak"]["rank"] == 3
     best = [r["feature"] for r in select_k_best(f_scores(df, ["perfect", "weak", "const", "weak2"], "y"), 2).collect()]
     assert best == ["perfect", "weak2"]
+
+
+def test_fit_and_report_and_wide_layout(spark):
+    from tabulus.operators.metrics import error_report_wide, fit_and_report
+
+    df = _xy(spark, [1, 2, 3, 4, 5, None], [2, 4, 5, 4, 5, 9])
+    errors, significance = fit_and_report(df, "x", "y")
+    er = {r["metric"]: r["model_error"] for r in errors.collect()}
+    assert er["SSE"] == pytest.approx(2.4) and er["SSE_baseline"] == pytest.approx(6.0)
+    sig = {r["metric"]: r["model_significance"] for r in significance.collect()}
+    assert sig["R^2"] == pytest.approx(0.6)
+    lasso_errors, _ = fit_and_report(df, "x", "y", estimator="lasso", alpha=0.1)
+    assert {r["metric"]: r["model_error"] for r in lasso_errors.collect()}["SSE"] >= 2.4
+    s = score(df.withColumn("yhat", F.lit(2.2) + F.lit(0.6) * F.col("x")), "y", "yhat")
+    wide = {r["metric"]: r for r in error_report_wide(s).collect()}
+    assert wide["SSE"]["baseline_error"] is None and wide["SSE_baseline"]["baseline_error"] == pytest.approx(6.0)
+    assert wide["SSE_baseline"]["model_error"] is None

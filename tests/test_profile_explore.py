@@ -143,3 +143,15 @@ def test_pair_tables(spark):
     sections = {r["section"] for r in joint.collect()}
     assert sections == {"joint", "x_marginal", "y_marginal"}
     assert joint.where("section = 'x_marginal'").agg(F.sum("count")).first()[0] == 30
+
+
+def test_table_helpers(spark):
+    from tabulus.operators.tables import apply_selection, feature_target, mark_categorical, select_numeric
+
+    # Made-up rows: a key, a code, two measures, a label and a target.
+    df = spark.createDataFrame([(1, 7.0, 1.0, 2.0, "a", 3.0)], "id long, code double, m1 double, `m.2` double, s string, y double")
+    df = mark_categorical(df, ["code"])
+    assert select_numeric(df, exclude=["id"]).columns == ["m1", "m.2", "y"]
+    assert feature_target(df, "y", keys=["id"]).columns == ["id", "m1", "m.2", "y"]
+    sel = spark.createDataFrame([("m1", False), ("m.2", True)], "feature string, selected boolean")
+    assert apply_selection(df, sel, keys=["id"], keep=["y"]).columns == ["id", "m.2", "y"]
