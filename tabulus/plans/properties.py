@@ -252,7 +252,7 @@ def county_models(spark: SparkSession, source_dir: str, seed: int = SEED) -> Dat
 def estimator_comparison(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """Least squares, lasso (alpha 1) and Tweedie power 0 (ridge, alpha 1)
     fitted on train and scored on every split."""
-    df = complete_rows(wrangle_features_target(spark, source_dir, seed), FEATURES).persist()
+    df = complete_rows(wrangle_features_target(spark, source_dir, seed), FEATURES)
     train = df.where(F.col("split") == "train")
     models = {
         "ols": fit_ols(train, FEATURES, TARGET),
@@ -299,9 +299,9 @@ def rfe_properties(spark: SparkSession, source_dir: str, keep: int = 2) -> DataF
 def explore_tables(df: DataFrame, features, bins: int = 10) -> dict[str, DataFrame]:
     """Every table behind the exploration figures, from one persisted input,
     one feature classification and one correlation pass."""
-    kinds = classify_features(df, features).persist()
+    kinds = materialize_small(classify_features(df, features))
     kind_map = {r["feature"]: r["kind"] for r in kinds.collect()}
-    pairs = pair_stats(df, features).persist()
+    pairs = materialize_small(pair_stats(df, features))
     cat = [f for f in features if kind_map[f] == "categorical"]
     quant = [f for f in features if kind_map[f] == "quantitative"]
     cq = [(c, q) for c in cat for q in quant]
@@ -335,6 +335,6 @@ def explore_properties_report(spark: SparkSession, source_dir: str) -> DataFrame
     """All exploration tables over the prepared train rows, as one long table."""
     train = wrangle_properties(spark, source_dir).where(F.col("split") == "train")
     cols = ["bedrooms", "bathrooms", "area", "tax_value", "yearly_tax"]
-    train = train.select(*KEYS, *cols).persist()
+    train = train.select(*KEYS, *cols)
     return to_long(explore_tables(train, cols))
 

@@ -21,3 +21,20 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     assert len(got) == len(want)
     problems = diff(got, want)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("accuracy", [50, 400])
+def test_banded_quantiles_match_reference_sql(spark, data_dir, accuracy):
+    """The scalable exact plan, forced with a coarse sketch so that the bands
+    hold only part of each county's rows, gives the interpolated quartiles."""
+    from tabulus.operators.quantiles import exact_quantiles
+    from tabulus.sources.tables import read_table
+
+    source = os.path.join(data_dir, "sf0.001")
+    parcels = read_table(spark, source, "parcels")
+    q = exact_quantiles(
+        parcels, ["taxvaluedollarcnt", "calculatedfinishedsquarefeet"], [0.25, 0.5, 0.75], by=["fips"], method="banded", accuracy=accuracy
+    ).select("fips", "column_name", "prob", "value")
+    got = [tuple(r) for r in q.collect()]
+    want = duck(source).execute(reference_sql("column_quantiles")).fetchall()
+    assert not diff(got, want)
