@@ -16,10 +16,11 @@ Ranking is done without a global sort or a one-partition window:
 2. A bucket lying wholly inside one split labels all its rows at once through
    a join with the bucket table, with no shuffle of the rows themselves.
 3. Only the few buckets holding a cut (at most two per stratum) are ranked row
-   by row.  Copies are counted first, so even a group of copies holding a
-   large share of the table is one row in that window; when such a group
-   straddles a cut its copies are regenerated in bounded chunks with the exact
-   number for each side.
+   by row, cut again by the next hash bits into sub-buckets with offsets of
+   their own so each ranking window stays small.  Copies are counted first, so
+   even a group of copies holding a large share of the table is one row in
+   that window; when such a group straddles a cut its copies are regenerated
+   in bounded chunks with the exact number for each side.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from tabulus.functions.columns import quote, ref
 from tabulus.session import literal_table, materialize_small
 from tabulus.operators.quantiles import _null_safe_join
 
-_H, _B, _CNT, _OFF, _N, _M = "_h", "_bkt", "_cnt", "_off", "_n", "_m"
+_H, _B, _S, _CNT, _OFF, _N, _M = "_h", "_bkt", "_sub", "_cnt", "_off", "_n", "_m"
 _CHUNK = 10000
 
 
@@ -98,6 +99,7 @@ def rank_split(
     by: Sequence[str] = (),
     bucket_bits: int = 14,
     out_col: str = "split",
+    sub_bits: int = 12,
 ) -> DataFrame:
     """Assign each row of ``df`` to one of ``names`` by its seeded rank.
 
@@ -132,14 +134,25 @@ def rank_split(
     located = _null_safe_join(base, buckets, [*by, _B])
     whole = located.where(F.col("_label").isNotNull()).select(*[ref(c) for c in cols], F.col("_label").alias(out_col))
 
-    # Rows of the buckets that hold a cut: rank distinct contents.
-    cut_rows = located.where(F.col("_label").isNull())
-    group = _unique([*by, _B, _OFF, *bound_cols, _H, *keys])
+    # Rows of the buckets that hold a cut: rank distinct contents.  The next
+    # hash bits cut each such bucket into sub-buckets with offsets of their
+    # own, so no ranking window holds more than about
+    # n / 2**(bucket_bits + sub_bits) rows however large the table is.
+    cut_rows = located.where(F.col("_label").isNull()).withColumn(
+        _S, F.shiftrightunsigned(F.shiftleft(F.col(_H), bucket_bits), 64 - sub_bits)
+    )
+    group = _unique([*by, _B, _OFF, *bound_cols, _S, _H, *keys])
     contents = cut_rows.groupBy(*[ref(g) for g in group]).agg(
         F.count(F.lit(1)).alias(_M), F.first(F.struct(*[ref(c) for c in cols])).alias("_row")
     )
-    order = Window.partitionBy(*by, _B).orderBy(_H, *[ref(k) for k in keys]).rowsBetween(Window.unboundedPreceding, 0)
-    end = F.col(_OFF) + F.sum(_M).over(order)
+    subs = contents.groupBy(*by, _B, _OFF, _S).agg(F.sum(_M).alias("_sm"))
+    earlier = Window.partitionBy(*by, _B).orderBy(_S).rowsBetween(Window.unboundedPreceding, -1)
+    subs = subs.withColumn("_soff", F.col(_OFF) + F.coalesce(F.sum("_sm").over(earlier), F.lit(0))).select(
+        *by, _B, _S, "_soff"
+    )
+    contents = _null_safe_join(contents, subs, _unique([*by, _B, _S]))
+    order = Window.partitionBy(*by, _B, _S).orderBy(_H, *[ref(k) for k in keys]).rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_soff") + F.sum(_M).over(order)
     ranked = contents.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col(_M))
     ranked = ranked.withColumn("_clabel", _label_for(F.col("_start"), F.col("_end"), bounds, names))
 

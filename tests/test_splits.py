@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tabulus.operators.splits import (
     exact_split,
     hash_split,
+    rank_split,
+    sequential_sizes,
     split_sizes,
     stratified_quotas,
     stratified_split,
@@ -109,3 +111,14 @@ def test_take_sample_is_repeatable_subset(spark):
     # Not the first keys in storage order.
     assert a != sorted(map(tuple, df.limit(50).collect()))
     assert take_sample(df, ["k"], 5000).count() == 1000
+
+
+def test_assignment_does_not_depend_on_bucketing(spark):
+    # Ranks come from the hash order alone, so any bucket and sub-bucket
+    # resolution must give the same rows in each split.
+    rows = [(7, "hot")] * 300 + [(i, f"v{i % 11}") for i in range(1000, 1700)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    ref_rows = sorted(map(tuple, exact_split(df, ["k"], (0.2, 0.3), bucket_bits=14).collect()))
+    for bits, sub in ((1, 1), (2, 3), (6, 12)):
+        got = rank_split(df, ["k"], ("test", "validate", "train"), lambda n, _t: sequential_sizes(n, (0.2, 0.3)), bucket_bits=bits, sub_bits=sub)
+        assert sorted(map(tuple, got.collect())) == ref_rows
