@@ -99,13 +99,15 @@ def rank_split(
     by: Sequence[str] = (),
     bucket_bits: int = 14,
     out_col: str = "split",
-    sub_bits: int = 12,
+    sub_bits: int | None = None,
 ) -> DataFrame:
     """Assign each row of ``df`` to one of ``names`` by its seeded rank.
 
     ``cut_sizes(n_col, table)`` returns the sizes of all splits but the last
     as columns over a per-stratum table holding ``_n`` (rows in the stratum)
-    and the ``by`` columns.  The last split takes the rest.
+    and the ``by`` columns.  The last split takes the rest.  ``sub_bits``
+    fixes the number of sub-bucket bits inside cut buckets; by default it is
+    chosen from the largest cut bucket.
     """
     by = list(by)
     cols = df.columns
@@ -127,9 +129,15 @@ def rank_split(
     bounds = [F.col(c) for c in bound_cols]
     buckets = buckets.withColumn(
         "_label", _label_for(F.col(_OFF), F.col(_OFF) + F.col(_CNT), bounds, names)
-    ).select(*by, _B, _OFF, "_label", *bound_cols)
+    ).select(*by, _B, _OFF, _CNT, "_label", *bound_cols)
     # Every branch below joins this table; save it once (strata x buckets rows).
     buckets = materialize_small(buckets)
+    if sub_bits is None:
+        # Sub-buckets only where a cut bucket is large: aim at about 2**16
+        # rows per ranking window, read from the saved bucket counts.
+        widest = buckets.where(F.col("_label").isNull()).agg(F.max(_CNT)).first()[0] or 0
+        sub_bits = min(64 - bucket_bits, max(0, math.ceil(math.log2(max(widest, 1) / 65536.0))))
+    buckets = buckets.drop(_CNT)
 
     located = _null_safe_join(base, buckets, [*by, _B])
     whole = located.where(F.col("_label").isNotNull()).select(*[ref(c) for c in cols], F.col("_label").alias(out_col))
@@ -138,19 +146,21 @@ def rank_split(
     # hash bits cut each such bucket into sub-buckets with offsets of their
     # own, so no ranking window holds more than about
     # n / 2**(bucket_bits + sub_bits) rows however large the table is.
-    cut_rows = located.where(F.col("_label").isNull()).withColumn(
-        _S, F.shiftrightunsigned(F.shiftleft(F.col(_H), bucket_bits), 64 - sub_bits)
-    )
+    sub_of = F.shiftrightunsigned(F.shiftleft(F.col(_H), bucket_bits), 64 - sub_bits) if sub_bits else F.lit(0).cast("long")
+    cut_rows = located.where(F.col("_label").isNull()).withColumn(_S, sub_of)
     group = _unique([*by, _B, _OFF, *bound_cols, _S, _H, *keys])
     contents = cut_rows.groupBy(*[ref(g) for g in group]).agg(
         F.count(F.lit(1)).alias(_M), F.first(F.struct(*[ref(c) for c in cols])).alias("_row")
     )
-    subs = contents.groupBy(*by, _B, _OFF, _S).agg(F.sum(_M).alias("_sm"))
-    earlier = Window.partitionBy(*by, _B).orderBy(_S).rowsBetween(Window.unboundedPreceding, -1)
-    subs = subs.withColumn("_soff", F.col(_OFF) + F.coalesce(F.sum("_sm").over(earlier), F.lit(0))).select(
-        *by, _B, _S, "_soff"
-    )
-    contents = _null_safe_join(contents, subs, _unique([*by, _B, _S]))
+    if sub_bits:
+        subs = contents.groupBy(*by, _B, _OFF, _S).agg(F.sum(_M).alias("_sm"))
+        earlier = Window.partitionBy(*by, _B).orderBy(_S).rowsBetween(Window.unboundedPreceding, -1)
+        subs = subs.withColumn("_soff", F.col(_OFF) + F.coalesce(F.sum("_sm").over(earlier), F.lit(0))).select(
+            *by, _B, _S, "_soff"
+        )
+        contents = _null_safe_join(contents, subs, _unique([*by, _B, _S]))
+    else:
+        contents = contents.withColumn("_soff", F.col(_OFF))
     order = Window.partitionBy(*by, _B, _S).orderBy(_H, *[ref(k) for k in keys]).rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("_soff") + F.sum(_M).over(order)
     ranked = contents.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col(_M))

@@ -122,3 +122,10 @@ def test_assignment_does_not_depend_on_bucketing(spark):
     for bits, sub in ((1, 1), (2, 3), (6, 12)):
         got = rank_split(df, ["k"], ("test", "validate", "train"), lambda n, _t: sequential_sizes(n, (0.2, 0.3)), bucket_bits=bits, sub_bits=sub)
         assert sorted(map(tuple, got.collect())) == ref_rows
+
+
+def test_adaptive_sub_buckets_match(spark):
+    df = spark.range(3000).select((F.col("id") * 48271).alias("k"))
+    auto = sorted(map(tuple, rank_split(df, ["k"], ("test", "train"), lambda n, _t: sequential_sizes(n, (0.3,)), bucket_bits=1).collect()))
+    fixed = sorted(map(tuple, rank_split(df, ["k"], ("test", "train"), lambda n, _t: sequential_sizes(n, (0.3,)), bucket_bits=1, sub_bits=5).collect()))
+    assert auto == fixed
