@@ -25,6 +25,7 @@ def cached_extract(
     build: Callable[[], DataFrame],
     refresh: bool = False,
     fmt: str = "parquet",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Return the extract saved at ``path``, building and saving it if needed.
 
@@ -32,10 +33,15 @@ def cached_extract(
     asked for.  The result is always read back from storage, so callers see
     the same rows on the first and every later run and the query lineage ends
     at the saved files.
+
+    The extract is written as ``partitions`` balanced files (by default
+    ``spark.sql.shuffle.partitions``), so every later job reads it with that
+    many parallel tasks whatever the layout of the source it came from.
     """
     if refresh or not is_complete(spark, path):
         df = build()
-        writer = df.write.mode("overwrite").format(fmt)
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(n).write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
         writer.save(path)
