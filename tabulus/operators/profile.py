@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulus.functions.columns import clean_value, is_missing, is_numeric, numeric_columns, ref
-from tabulus.operators.quantiles import COLUMN, PROB, VALUE, exact_quantiles, long_values
+from tabulus.operators.quantiles import COLUMN, PROB, VALUE, choose_method, exact_quantiles, long_values
 from tabulus.operators.ranking import row_number_within
 from tabulus.session import literal_table
 
@@ -113,20 +113,30 @@ def value_counts(df: DataFrame, cols: Sequence[str] | None = None, dropna: bool
 def describe_range(df: DataFrame, cols: Sequence[str] | None = None, method: str = "auto") -> DataFrame:
     """Per numeric column: count, mean, sample std, min, quartiles, max, range.
 
-    Moments come from one aggregate; the quartiles from the exact quantile
-    operator.  Statistics of a column without values are NULL.
+    Columns are stacked and aggregated by name.  When every column is of
+    moderate cardinality the moments and the exact quartiles come from one
+    grouped aggregate; otherwise the quartiles use the scalable banded plan.
+    Statistics of a column without values are NULL.
     """
     cols = list(cols or numeric_columns(df))
     v = F.col(VALUE)
-    moments = long_values(df, cols).groupBy(COLUMN).agg(
+    moments = [
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
-    )
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], method=method)
-    wide = q.groupBy(COLUMN).agg(
-        *[F.first(F.when(F.col(PROB) == p, F.col(VALUE)), ignorenulls=True).alias(name)
-          for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
-    )
-    out = moments.join(wide, COLUMN, "left")
+    ]
+    if method == "auto":
+        method = choose_method(df, cols)
+    long = long_values(df, cols)
+    if method == "percentile":
+        # Moments and quartiles in one grouped aggregate: a single pass.
+        agg = long.groupBy(COLUMN).agg(*moments, F.percentile(v, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)])).alias("_q"))
+        out = agg.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
+    else:
+        q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], method=method)
+        wide = q.groupBy(COLUMN).agg(
+            *[F.first(F.when(F.col(PROB) == p, F.col(VALUE)), ignorenulls=True).alias(name)
+              for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
+        )
+        out = long.groupBy(COLUMN).agg(*moments).join(wide, COLUMN, "left")
     return out.select(
         COLUMN, "count", "mean", "std", "min", "p25", "p50", "p75", "max", (F.col("max") - F.col("min")).alias("range")
     )
