@@ -49,6 +49,7 @@ def _scores(df: DataFrame) -> tuple[DataFrame, object]:
 
 
 def mpg_regression_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error sums of the mileage line against the mean baseline."""
     s, m = _scores(cars(spark, source_dir))
     return s.select(
         "n",
@@ -67,6 +68,7 @@ def mpg_regression_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SSE, MSE and RMSE of the mileage line beside the mean baseline's."""
     s, _ = _scores(cars(spark, source_dir))
     return comparison_rows(s)
 
@@ -80,11 +82,13 @@ def r2_by_year(spark: SparkSession, source_dir: str, fit_year: int = 1999) -> Da
 
 
 def split_stratified(spark: SparkSession, source_dir: str, seed: int = 123) -> DataFrame:
+    """80/20 split keeping each vehicle class's share."""
     df = cars(spark, source_dir).select("vehicle_id", "class")
     return stratified_split(df, ["vehicle_id"], "class", test_size=0.2, seed=seed)
 
 
 def mileage_k_best(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
+    """The two car measures with the highest F-scores against highway mileage."""
     scores = f_scores(cars(spark, source_dir), ["displ", "year", "cyl", "cty"], Y)
     return select_k_best(scores, k).select("feature", "f_score", "position")
 
@@ -96,6 +100,7 @@ def _kinds_pairs(df: DataFrame):
 
 
 def car_feature_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ordered pair of car measures with kinds, pair size and correlation."""
     df = cars(spark, source_dir)
     kinds, pairs = _kinds_pairs(df)
     return ex.feature_pairs(kinds, pairs, MEASURES)
@@ -108,16 +113,19 @@ def cat_quant_pairs(df: DataFrame) -> list[tuple[str, str]]:
 
 
 def pair_level_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantitative values per level of each categorical car measure."""
     df = cars(spark, source_dir)
     return ex.pair_level_stats(df, cat_quant_pairs(df))
 
 
 def pair_regressions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line and confidence-band terms for each categorical-by-quantitative car pair."""
     df = cars(spark, source_dir)
     return ex.pair_regressions(df, cat_quant_pairs(df))
 
 
 def pair_joint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Joint and marginal counts, densities and fit for each categorical-by-quantitative car pair."""
     df = cars(spark, source_dir)
     return ex.pair_joint(df, cat_quant_pairs(df))
 

@@ -23,15 +23,18 @@ def districts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ols_multi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares coefficients of fertility on the five indicators."""
     df = districts(spark, source_dir)
     return fit_ols(df, INDICATORS, TARGET).coefficients(spark)
 
 
 def split_train_test(spark: SparkSession, source_dir: str, seed: int = 123) -> DataFrame:
+    """Exact 80/20 split of the districts."""
     return train_test_split(districts(spark, source_dir).select("district_id"), ["district_id"], 0.2, seed=seed)
 
 
 def split_three_way(spark: SparkSession, source_dir: str, seed: int = 123) -> DataFrame:
+    """Exact 56/24/20 split of the districts."""
     return exact_split(districts(spark, source_dir).select("district_id"), ["district_id"], (0.2, 0.3), seed=seed)
 
 
@@ -49,19 +52,23 @@ def kbest_table(train: DataFrame, k: int = 3) -> DataFrame:
 
 
 def district_kbest(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """F-scores of the indicators on the train split, with the three best marked."""
     return kbest_table(_train(spark, source_dir), k)
 
 
 def district_rfe(spark: SparkSession, source_dir: str, keep: int = 3) -> DataFrame:
+    """Recursive elimination on the train split, keeping three indicators."""
     return rfe_ranking(_train(spark, source_dir, complete=True), INDICATORS, TARGET, keep=keep)
 
 
 def full_rfe_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full elimination ranking of the indicators on all complete rows."""
     df = complete_rows(districts(spark, source_dir), [*INDICATORS, TARGET])
     return rfe_ranking(df, INDICATORS, TARGET, keep=1)
 
 
 def district_compare_selectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """K-best and elimination choices side by side, one row per indicator."""
     kb = kbest_table(_train(spark, source_dir), 3)
     rfe = rfe_ranking(_train(spark, source_dir, complete=True), INDICATORS, TARGET, keep=3)
     return compare_selectors(kb, rfe)
@@ -73,14 +80,17 @@ def _scaled(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
 
 
 def scale_minmax(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Indicators min-max scaled to the unit range."""
     return _scaled(spark, source_dir, "minmax")
 
 
 def scale_standard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Indicators standardised by mean and population std."""
     return _scaled(spark, source_dir, "standard")
 
 
 def scale_robust(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Indicators centred on the median and divided by the IQR."""
     return _scaled(spark, source_dir, "robust")
 
 
@@ -91,18 +101,22 @@ def _quantile(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
 
 
 def scale_quantile_uniform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agriculture and education mapped through their own distribution to [0, 1]."""
     return _quantile(spark, source_dir, "uniform")
 
 
 def scale_quantile_normal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agriculture and education mapped to standard normal scores."""
     return _quantile(spark, source_dir, "normal")
 
 
 def polynomial_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Degree-2 terms of agriculture, education and infant mortality."""
     df = districts(spark, source_dir)
     terms = polynomial_terms({"a": F.col("agriculture"), "e": F.col("education"), "m": F.col("infant_mortality")})
     return df.select("district_id", *terms)
 
 
 def district_subset_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation entries for every subset of two or more indicators."""
     return subset_correlations(districts(spark, source_dir), [TARGET, *INDICATORS])

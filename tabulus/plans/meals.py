@@ -34,15 +34,18 @@ def checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency and rank of every value of every check column, missing included."""
     return value_counts(checks(spark, source_dir))
 
 
 def tip_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tip share of the bill and bill per person, two places, halves to even."""
     df = checks(spark, source_dir)
     return df.select("check_id", ratio(F.col(Y), F.col(X), 2).alias("tip_pct"), ratio(F.col(X), F.col("size"), 2).alias("price_per_person"))
 
 
 def label_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """0/1 indicators for smoker, dinner and female payer from exact labels."""
     df = checks(spark, source_dir)
     return df.select(
         "check_id",
@@ -65,6 +68,7 @@ def tip_predictions(df: DataFrame) -> DataFrame:
 
 
 def prediction_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every complete check with the tip line's prediction, mean baseline and residuals."""
     out = tip_predictions(checks(spark, source_dir))
     return out.select(
         "check_id", X, Y, "yhat", "yhat_baseline", "residual", "residual_sq", "residual_baseline", "residual_baseline_sq"
@@ -78,19 +82,23 @@ def _tip_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tip_error_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SSE, MSE and RMSE of the tip line and of the mean baseline."""
     return error_report(_tip_scores(spark, source_dir))
 
 
 def tip_significance_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ESS, TSS and explained-share R-squared of the tip line and of the mean baseline."""
     return significance_report(_tip_scores(spark, source_dir))
 
 
 def lasso_fit(spark: SparkSession, source_dir: str, alpha: float = 1.0) -> DataFrame:
+    """L1-penalised line of tip on bill."""
     m = fit_lasso(checks(spark, source_dir), [X], Y, alpha=alpha)
     return literal_table(spark, [(float(alpha), m.coef[0], m.intercept, m.n)], "alpha double, slope double, intercept double, n bigint")
 
 
 def tweedie_fit(spark: SparkSession, source_dir: str, powers=(0.0, 1.5), alpha: float = 1.0) -> DataFrame:
+    """Tweedie fits of tip on bill: identity link at power 0, log link above."""
     df = checks(spark, source_dir)
     rows = []
     for p in powers:
@@ -106,10 +114,12 @@ def tip_residual_profile(spark: SparkSession, source_dir: str, bins: int = 20) -
 
 
 def bill_density(spark: SparkSession, source_dir: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of the check total on a 200-point grid."""
     return ex.kde_grid(checks(spark, source_dir), X, points=points)
 
 
 def bill_tip_histograms(spark: SparkSession, source_dir: str, bins: int = 25) -> DataFrame:
+    """25-bin histograms of bill and tip on shared edges."""
     return ex.histogram(checks(spark, source_dir), [X, Y], bins=bins, shared=True)
 
 

@@ -47,22 +47,27 @@ def parcels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, position and non-missing count of every parcel column, with the table's shape."""
     return pr.table_info(parcels(spark, source_dir))
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values (NULL or NaN) per parcel column."""
     return pr.null_counts(parcels(spark, source_dir))
 
 
 def distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct non-missing values per parcel column."""
     return pr.distinct_counts(parcels(spark, source_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values per parcel column from HyperLogLog sketches, in one pass."""
     return pr.distinct_counts(parcels(spark, source_dir), approx=True)
 
 
 def describe_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, quartiles, max and range per numeric parcel column."""
     return pr.describe_range(parcels(spark, source_dir))
 
 
@@ -84,46 +89,56 @@ def approx_column_quantiles(spark: SparkSession, source_dir: str, probs=(0.25, 0
 
 
 def fence_outliers(spark: SparkSession, source_dir: str, cols=FENCE_COLUMNS, k: float = 1.5) -> DataFrame:
+    """Parcel records inside strict 1.5 IQR fences on area, value and lot size, applied in turn."""
     return iqr_fence(parcels(spark, source_dir), list(cols), k=k)
 
 
 def yearly_tax(spark: SparkSession, source_dir: str, as_of_year: int | None = 2024) -> DataFrame:
+    """Assessed value per year of building age for every record, halves to even."""
     df = parcels(spark, source_dir)
     return df.select(*KEYS, amount_per_year(F.col(VALUE), F.col("yearbuilt"), as_of_year).alias("yearly_tax"))
 
 
 def impute_build_year_bedrooms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build year and bedrooms with missing values filled by each column's mode."""
     df = parcels(spark, source_dir).select(*KEYS, "yearbuilt", "bedroomcnt")
     return impute_mode(df, ["yearbuilt", "bedroomcnt"])
 
 
 def log10_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base-10 logarithms of value and lot size, NULL where not positive."""
     df = parcels(spark, source_dir)
     return df.select(*KEYS, log10_positive(F.col(VALUE)).alias("log_value"), log10_positive(F.col("lotsizesquarefeet")).alias("log_lot"))
 
 
 def value_f_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Univariate F-score and rank of each measure against assessed value."""
     feats = ["bedroomcnt", "bathroomcnt", AREA, "yearbuilt", "taxamount", "lotsizesquarefeet"]
     return f_scores(parcels(spark, source_dir), feats, VALUE).select("feature", "n", "r", "f_score", "perfect", "rank")
 
 
 def measure_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairwise-complete Pearson correlation of every ordered pair of measures."""
     return corr_matrix(parcels(spark, source_dir), MEASURES)
 
 
 def measure_t_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation t statistic of every unordered pair of measures."""
     return corr_t_stats(parcels(spark, source_dir), MEASURES)
 
 
 def measure_histograms(spark: SparkSession, source_dir: str, bins: int = 5) -> DataFrame:
+    """Five-bin histograms of the measures, each over its own range."""
     return ex.histogram(parcels(spark, source_dir), HIST_COLUMNS, bins=bins)
 
 
 def measure_boxes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-plot statistics of the measures: quartiles, whiskers and counts beyond them."""
     return ex.box_stats(parcels(spark, source_dir), HIST_COLUMNS)
 
 
 def measure_pair_grid(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
+    """Ten-bin pair counts for the lower triangle of the measures."""
     return ex.pair_grid(parcels(spark, source_dir), GRID_COLUMNS, bins=bins)
 
 
@@ -139,11 +154,13 @@ def _county_scores(df: DataFrame) -> DataFrame:
 
 
 def regression_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per county: in-sample error sums of the value-on-area line."""
     s = _county_scores(parcels(spark, source_dir))
     return s.select("fips", "n", "sse", "ess", "tss", "mse", "rmse")
 
 
 def baseline_mean_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per county: errors of predicting the mean assessed value."""
     df = parcels(spark, source_dir)
     y = clean_double(df, VALUE)
     agg = df.select("fips", y.alias("y")).where(F.col("y").isNotNull()).groupBy("fips").agg(
@@ -155,14 +172,17 @@ def baseline_mean_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def county_better_than_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per county: whether the value-on-area line beats the mean, as a label and a flag."""
     return better_than_baseline(_county_scores(parcels(spark, source_dir)), by=["fips"])
 
 
 def explained_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per county: explained-variance score of the value-on-area line."""
     return _county_scores(parcels(spark, source_dir)).select("fips", "n", "explained_variance")
 
 
 def value_power_transform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yeo-Johnson transform of assessed value at its best lambda, standardised."""
     df = parcels(spark, source_dir).select(*KEYS, VALUE)
     out, lam = power_transform(df, VALUE)
     return out.select(*KEYS, F.lit(lam).alias("lambda"), "transformed")
@@ -200,6 +220,7 @@ def zip_value_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_split(spark: SparkSession, source_dir: str, seed: int = 123) -> DataFrame:
+    """Shuffle-free train / validate / test labels from a seeded hash, approximate sizes."""
     df = parcels(spark, source_dir).select(*KEYS)
     return hash_split(df, KEYS, (("test", 0.20), ("validate", 0.24), ("train", 0.56)), seed=seed)
 

@@ -144,6 +144,7 @@ def features_target(df: DataFrame, target: str = TARGET) -> DataFrame:
 
 
 def wrangle_features_target(spark: SparkSession, source_dir: str, seed: int = SEED, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Split prepared rows reduced to keys, numeric non-code features, the value target and the split."""
     return features_target(wrangle_properties(spark, source_dir, seed, as_of_year))
 
 
@@ -170,6 +171,7 @@ def take_train_sample(spark: SparkSession, source_dir: str, n: int = 5000, salt:
 
 
 def classify_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categorical (at most 8 distinct values) or quantitative, per numeric column of the extract."""
     return classify_features(acquire_properties(spark, source_dir), MEASURES)
 
 
@@ -284,11 +286,13 @@ def property_value_model(spark: SparkSession, source_dir: str, seed: int = SEED)
 
 
 def kbest_properties(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
+    """F-scores of the property features on the train split, with the two best marked."""
     train = wrangle_features_target(spark, source_dir).where(F.col("split") == "train")
     return kbest_table(f_scores(train, FEATURES, TARGET), k)
 
 
 def rfe_properties(spark: SparkSession, source_dir: str, keep: int = 2) -> DataFrame:
+    """Recursive elimination on standardised train features, keeping two for assessed value."""
     train = complete_rows(wrangle_features_target(spark, source_dir).where(F.col("split") == "train"), [*FEATURES, TARGET])
     return rfe_ranking(train, FEATURES, TARGET, keep=keep)
 

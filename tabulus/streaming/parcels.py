@@ -133,4 +133,5 @@ def latest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_intake_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running row and missing-value counts per county and month from the record stream."""
     return latest_table(spark, run_intake_profile(spark, source_dir))
