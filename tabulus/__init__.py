@@ -10,4 +10,8 @@ models) is a handful of numbers per column that comes back to the driver from
 one aggregate and is applied again as plain column expressions.
 """
 
+# Part of the key of every saved stage table: a new version never reuses a
+# table written by code that may have computed it differently.
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 
+import tabulus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,7 +87,7 @@ def build_extract(parcels: DataFrame, landuse: DataFrame, labels=SINGLE_FAMILY_L
 
 def extract_path(spark: SparkSession, source_dir: str, stage: str = "properties", *params) -> str:
     """Where a saved stage of the workflow lives for one source and parameters."""
-    key = "|".join([source_dir.rstrip("/"), *[str(p) for p in params]])
+    key = "|".join([tabulus.__version__, source_dir.rstrip("/"), *[str(p) for p in params]])
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/extracts/{stage}-{digest}"
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 
+import tabulus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def score_rows(df: DataFrame, slope: float, intercept: float) -> DataFrame:
 
 
 def _job_dir(spark: SparkSession, name: str, *parts) -> str:
-    digest = hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join([tabulus.__version__, *[str(p) for p in parts]]).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/streams/{name}-{digest}"
 
 
