@@ -39,11 +39,12 @@ def split_three_way(spark: SparkSession, source_dir: str, seed: int = 123) -> Da
 
 
 def _train(spark: SparkSession, source_dir: str, seed: int = 123, complete: bool = False) -> DataFrame:
-    df = districts(spark, source_dir)
-    if complete:
-        df = complete_rows(df, [*INDICATORS, TARGET])
-    split = train_test_split(df, ["district_id"], 0.2, seed=seed)
-    return split.where(F.col("split") == "train")
+    """Train rows of the 80/20 split of all districts; with ``complete`` only
+    those with every indicator and the target present.  Both selectors see
+    the same split."""
+    split = train_test_split(districts(spark, source_dir), ["district_id"], 0.2, seed=seed)
+    train = split.where(F.col("split") == "train")
+    return complete_rows(train, [*INDICATORS, TARGET]) if complete else train
 
 
 def kbest_table(train: DataFrame, k: int = 3) -> DataFrame:

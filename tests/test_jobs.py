@@ -213,3 +213,11 @@ def test_district_quantile_maps(spark, src):
     nrm = run(spark, src, "scale_quantile_normal").agg(F.min("agriculture"), F.max("agriculture")).first()
     assert nrm[0] == pytest.approx(-5.199337582, abs=1e-6) and nrm[1] == pytest.approx(5.199337582, abs=1e-6)
     assert run(spark, src, "profile_table").count() > 0
+
+
+def test_selectors_share_one_split(spark, src):
+    from tabulus.plans import districts
+
+    everything = districts._train(spark, src)
+    complete = districts._train(spark, src, complete=True)
+    assert complete.select("district_id").exceptAll(everything.select("district_id")).count() == 0
