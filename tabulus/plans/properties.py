@@ -36,7 +36,7 @@ from tabulus.operators.selection import f_scores, kbest_table, rfe_ranking
 from tabulus.operators import tables as table_ops
 from tabulus.operators.splits import exact_split, take_sample
 from tabulus.operators.tables import mark_categorical
-from tabulus.session import materialize_small, shared_dir
+from tabulus.session import materialize_small, scratch_path, shared_dir
 from tabulus.sources.cache import cached_extract
 from tabulus.sources.csv import read_csv, write_csv
 from tabulus.sources.tables import read_table
@@ -178,10 +178,14 @@ def classify_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_csv_roundtrip(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
-    """Write the extract as a headed CSV folder and read it back with its schema."""
+    """Write the extract as a headed CSV folder and read it back with its schema.
+
+    Without ``path`` each run writes to a new folder below the shared folder;
+    an existing ``path`` is never overwritten.
+    """
     extract = acquire_properties(spark, source_dir)
-    target = path or f"{shared_dir(spark)}/csv/properties-{hashlib.sha1(source_dir.encode()).hexdigest()[:16]}"
-    write_csv(extract, target, mode="overwrite")
+    target = path or scratch_path(spark, "csv/properties")
+    write_csv(extract, target)
     return read_csv(spark, target, EXTRACT_SCHEMA)
 
 

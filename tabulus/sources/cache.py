@@ -2,21 +2,44 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulus.session import path_exists
+RUN_PREFIX = "run-"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """An extract is complete when its writer committed it (``_SUCCESS``).
+    """Whether a writer committed ``path`` (Spark writes ``_SUCCESS`` last).
 
     Spark's file committer writes parts under a temporary folder and writes
     the marker only after every task has committed, so a run stopped half-way
     leaves no marker and is never taken as a finished extract.
     """
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    jvm, hpath, fs = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+
+
+def latest_complete(spark: SparkSession, path: str) -> str | None:
+    """The newest committed build below ``path``, or None."""
+    jvm, hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    builds = []
+    for status in fs.listStatus(hpath):
+        p = status.getPath()
+        if status.isDirectory() and p.getName().startswith(RUN_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+                builds.append(p.toString())
+    return sorted(builds)[-1] if builds else None
 
 
 def cached_extract(
@@ -27,30 +50,34 @@ def cached_extract(
     fmt: str = "parquet",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Return the extract saved at ``path``, building and saving it if needed.
+    """Return the extract saved below ``path``, building and saving it if needed.
 
-    ``build`` is called only when there is no complete extract or a refresh is
-    asked for.  The result is always read back from storage, so callers see
-    the same rows on the first and every later run and the query lineage ends
-    at the saved files.
+    Each build is written to its own ``run-<time>-<id>`` folder below
+    ``path`` and nothing is ever deleted: readers take the newest folder with
+    a completion marker, so an interrupted build is simply ignored and a
+    refresh adds a newer build beside the old one.  ``build`` is called only
+    when there is no committed build or a refresh is asked for.  The result is
+    always read back from storage, so the query lineage ends at the saved
+    files.
 
     The extract is written as ``partitions`` balanced files (by default
     ``spark.sql.shuffle.partitions``), so every later job reads it with that
     many parallel tasks whatever the layout of the source it came from.
     """
-    if refresh or not is_complete(spark, path):
+    found = None if refresh else latest_complete(spark, path)
+    schema = None
+    if found is None:
         df = build()
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = df.repartition(n).write.mode("overwrite").format(fmt)
+        found = f"{path.rstrip('/')}/{RUN_PREFIX}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        writer = df.repartition(n).write.mode("errorifexists").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
-        writer.save(path)
+        writer.save(found)
         schema = df.schema
-    else:
-        schema = None
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(found)

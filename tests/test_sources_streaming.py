@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tabulus.sources.cache import cached_extract, is_complete
+from tabulus.sources.cache import cached_extract, latest_complete
 from tabulus.sources.csv import read_csv, write_csv
 from tabulus.sources.tables import PARCELS, read_table
 from tabulus.streaming.parcels import (
@@ -34,19 +34,23 @@ def test_cache_is_reused_until_refresh(spark):
         return spark.range(5).withColumn("v", F.col("id") * 2)
 
     first = cached_extract(spark, path, build)
-    assert is_complete(spark, path) and first.count() == 5
+    assert latest_complete(spark, path) is not None and first.count() == 5
     cached_extract(spark, path, build)
     assert len(calls) == 1
+    builds_before = latest_complete(spark, path)
     cached_extract(spark, path, build, refresh=True)
     assert len(calls) == 2
+    # A refresh adds a newer build and leaves the earlier one in place.
+    assert latest_complete(spark, path) != builds_before and os.path.isdir(builds_before.replace("file:", ""))
 
 
 def test_incomplete_extract_is_rebuilt(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="cache-"), "extract")
-    # A folder with parts but no completion marker, as a stopped write leaves.
-    spark.range(3).write.parquet(path)
-    os.remove(os.path.join(path, "_SUCCESS"))
-    assert not is_complete(spark, path)
+    # A build folder with parts but no completion marker, as a stopped write leaves.
+    stopped = os.path.join(path, "run-99999999999999-stopped")
+    spark.range(3).write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert latest_complete(spark, path) is None
     out = cached_extract(spark, path, lambda: spark.range(7))
     assert out.count() == 7
 
