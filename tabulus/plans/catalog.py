@@ -102,5 +102,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "scale_quantile_uniform": districts.scale_quantile_uniform,
         "scale_quantile_normal": districts.scale_quantile_normal,
         "polynomial_features": districts.polynomial_features,
+        "polynomial_fit": districts.polynomial_fit,
         "subset_correlations": districts.district_subset_correlations,
 }

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tabulus.functions.columns import polynomial_terms
 from tabulus.operators.correlation import subset_correlations
+from tabulus.operators.metrics import score
 from tabulus.operators.regression import complete_rows, fit_ols
 from tabulus.operators.scaling import fit_linear_scaler, fit_quantile_scaler
 from tabulus.operators.selection import compare_selectors, f_scores, rfe_ranking
 from tabulus.operators.splits import exact_split, train_test_split
+from tabulus.session import literal_table
 from tabulus.sources.tables import read_table
 
 TARGET = "fertility"
@@ -121,3 +123,23 @@ def polynomial_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def district_subset_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation entries for every subset of two or more indicators."""
     return subset_correlations(districts(spark, source_dir), [TARGET, *INDICATORS])
+
+
+def polynomial_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least squares of fertility on the degree-2 terms of agriculture,
+    education and infant mortality, beside the plain linear fit on the same
+    complete rows: does the curvature earn its six extra terms?"""
+    df = districts(spark, source_dir)
+    terms = polynomial_terms({"a": F.col("agriculture"), "e": F.col("education"), "m": F.col("infant_mortality")})
+    wide = df.select(F.col(TARGET).cast("double").alias(TARGET), *terms)
+    linear = ["a", "e", "m"]
+    degree2 = [c for c in wide.columns if c != TARGET]
+    rows = complete_rows(wide, [*degree2, TARGET])
+    results = []
+    for name, feats in (("linear", linear), ("degree2", degree2)):
+        model = fit_ols(rows, feats, TARGET)
+        s = score(rows.withColumn("_yhat", model.predict_expr(rows)), TARGET, "_yhat").first()
+        results.append((name, len(feats), int(s["n"] or 0), s["sse"], s["rmse"], s["r2_standard"]))
+    return literal_table(
+        spark, results, "model string, terms int, n bigint, sse double, rmse double, r2 double"
+    )

@@ -221,3 +221,18 @@ def test_selectors_share_one_split(spark, src):
     everything = districts._train(spark, src)
     complete = districts._train(spark, src, complete=True)
     assert complete.select("district_id").exceptAll(everything.select("district_id")).count() == 0
+
+
+def test_polynomial_fit_matches_lstsq(spark, src):
+    rows = read_table(spark, src, "districts").select("fertility", "agriculture", "education", "infant_mortality").dropna().collect()
+    y = np.array([r[0] for r in rows])
+    a, e, m = (np.array([float(r[i]) for r in rows]) for i in (1, 2, 3))
+    lin = np.column_stack([a, e, m])
+    quad = np.column_stack([a, e, m, a * a, e * e, m * m, a * e, a * m, e * m])
+    got = {r["model"]: r for r in run(spark, src, "polynomial_fit").collect()}
+    for name, X in (("linear", lin), ("degree2", quad)):
+        A = np.column_stack([np.ones(len(y)), X])
+        resid = y - A @ np.linalg.lstsq(A, y, rcond=None)[0]
+        assert got[name]["n"] == len(y) and got[name]["terms"] == X.shape[1]
+        assert got[name]["sse"] == pytest.approx(resid @ resid, rel=1e-6)
+    assert got["degree2"]["sse"] <= got["linear"]["sse"] * (1 + 1e-9)
