@@ -93,19 +93,22 @@ def _has_bit(mask: Column, k: Column) -> Column:
     return mask.bitwiseAND(F.pow(F.lit(2), k).cast("int")) != 0
 
 
-def subset_correlations(df: DataFrame, cols: Sequence[str], min_size: int = 2, max_columns: int = 16) -> DataFrame:
+def subset_correlations(
+    df: DataFrame, cols: Sequence[str], min_size: int = 2, max_columns: int = 16, pairs: DataFrame | None = None
+) -> DataFrame:
     """Correlation entries for every subset of at least ``min_size`` columns.
 
     The pairwise matrix is computed once; each ordered pair is then repeated
     for every subset that contains both of its columns.  Subsets are named
     by their members joined with ',' in ``cols`` order.  The number of
     subsets is ``2^p - p - 1``, so ``p`` is capped at ``max_columns``.
+    ``pairs`` may pass an already computed :func:`pair_stats` table of ``cols``.
     """
     cols = list(cols)
     p = len(cols)
     if p > max_columns:
         raise ValueError(f"{p} columns give {2**p} subsets; at most {max_columns} columns are allowed")
-    pairs = pair_stats(df, cols)
+    pairs = pair_stats(df, cols) if pairs is None else pairs
     names = F.array(*[F.lit(c) for c in cols])
     masks = F.filter(
         F.sequence(F.lit(0), F.lit((1 << p) - 1)),

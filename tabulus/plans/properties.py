@@ -319,7 +319,7 @@ def explore_tables(df: DataFrame, features, bins: int = 10) -> dict[str, DataFra
         "kinds": kinds,
         "histogram": ex.histogram(df, features, bins=bins),
         "feature_pairs": ex.feature_pairs(kinds, pairs, features),
-        "subset_correlations": subset_correlations(df, features),
+        "subset_correlations": subset_correlations(df, features, pairs=pairs),
         "pair_grid": ex.pair_grid(df, quant, bins=bins) if quant else None,
     }
     if cq:
