@@ -52,7 +52,7 @@ def cached_extract(
 ) -> DataFrame:
     """Return the extract saved below ``path``, building and saving it if needed.
 
-    Each build is written to its own ``run-<time>-<id>`` folder below
+    Each build is written to its own ``run-<nanoseconds>-<id>`` folder below
     ``path`` and nothing is ever deleted: readers take the newest folder with
     a completion marker, so an interrupted build is simply ignored and a
     refresh adds a newer build beside the old one.  ``build`` is called only
@@ -69,7 +69,8 @@ def cached_extract(
     if found is None:
         df = build()
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        found = f"{path.rstrip('/')}/{RUN_PREFIX}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        # Zero-padded nanoseconds keep later builds sorting after earlier ones.
+        found = f"{path.rstrip('/')}/{RUN_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         writer = df.repartition(n).write.mode("errorifexists").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)

@@ -47,7 +47,7 @@ def test_cache_is_reused_until_refresh(spark):
 def test_incomplete_extract_is_rebuilt(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="cache-"), "extract")
     # A build folder with parts but no completion marker, as a stopped write leaves.
-    stopped = os.path.join(path, "run-99999999999999-stopped")
+    stopped = os.path.join(path, "run-99999999999999999999-stopped")
     spark.range(3).write.parquet(stopped)
     os.remove(os.path.join(stopped, "_SUCCESS"))
     assert latest_complete(spark, path) is None
