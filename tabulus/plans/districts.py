@@ -3,13 +3,14 @@ feature selection and the subset correlation tables."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import polynomial_terms
 from tabulus.operators.correlation import subset_correlations
-from tabulus.operators.metrics import score
-from tabulus.operators.regression import complete_rows, fit_ols
+from tabulus.operators.regression import complete_rows, fit_ols, moments, ols_from_moments
 from tabulus.operators.scaling import fit_linear_scaler, fit_quantile_scaler
 from tabulus.operators.selection import compare_selectors, f_scores, rfe_ranking
 from tabulus.operators.splits import exact_split, train_test_split
@@ -128,18 +129,25 @@ def district_subset_correlations(spark: SparkSession, source_dir: str) -> DataFr
 def polynomial_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least squares of fertility on the degree-2 terms of agriculture,
     education and infant mortality, beside the plain linear fit on the same
-    complete rows: does the curvature earn its six extra terms?"""
+    complete rows: does the curvature earn its six extra terms?
+
+    One covariance aggregate of all nine terms and the target serves both
+    models: the linear fit uses its first three rows and columns, and each
+    model's error sum follows from the moments (``SSE = n (var(y) - w.c)``
+    at the least-squares solution), so the rows are read once.
+    """
     df = districts(spark, source_dir)
     terms = polynomial_terms({"a": F.col("agriculture"), "e": F.col("education"), "m": F.col("infant_mortality")})
     wide = df.select(F.col(TARGET).cast("double").alias(TARGET), *terms)
-    linear = ["a", "e", "m"]
     degree2 = [c for c in wide.columns if c != TARGET]
-    rows = complete_rows(wide, [*degree2, TARGET])
+    mom = moments(wide, degree2, TARGET)
     results = []
-    for name, feats in (("linear", linear), ("degree2", degree2)):
-        model = fit_ols(rows, feats, TARGET)
-        s = score(rows.withColumn("_yhat", model.predict_expr(rows)), TARGET, "_yhat").first()
-        results.append((name, len(feats), int(s["n"] or 0), s["sse"], s["rmse"], s["r2_standard"]))
+    for name, idx in (("linear", [0, 1, 2]), ("degree2", list(range(len(degree2))))):
+        w, _ = ols_from_moments(mom, idx)
+        sse = max(mom.n * (mom.var_y - float(w @ mom.cov_xy[idx])), 0.0) if mom.n else None
+        rmse = math.sqrt(sse / mom.n) if mom.n else None
+        r2 = 1.0 - sse / (mom.n * mom.var_y) if mom.n and mom.var_y > 0 else None
+        results.append((name, len(idx), mom.n, sse, rmse, r2))
     return literal_table(
         spark, results, "model string, terms int, n bigint, sse double, rmse double, r2 double"
     )
