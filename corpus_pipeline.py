@@ -33,7 +33,8 @@ def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     and goes.
     """
     cleaned = without_repeated_lines(docs, min_documents=10, keep_first=True)
-    return cleaned.where((F.col("_n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_n_dropped")
+    left = cleaned.where((F.col("_n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_n_dropped")
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
