@@ -12,7 +12,7 @@ No bucket is turned into all of its pairs.  Every member is first compared
 with its bucket's smallest id, which joins most copies into one component.
 Only members of buckets that still hold several components are compared with
 each other, inside tasks that each hold two bounded blocks of a bucket, and
-only surviving pairs between different components leave those tasks.
+only verified links between different components leave those tasks.
 """
 
 from __future__ import annotations
@@ -128,21 +128,37 @@ def _pair_filter(least: np.ndarray):
     return run
 
 
-def _cross_pairs(rows, least: np.ndarray) -> list[tuple]:
-    """Surviving pairs between the two blocks of one task with different labels."""
-    _, _, first, second, block, ids, labels, signs = rows
+def overlap_reaches(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets reach a Jaccard similarity of ``percent`` / 100."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _cross_links(rows, least: np.ndarray, percent: int) -> list[tuple]:
+    """Verified links between the two blocks of one task that join components.
+
+    Two components already joined here are not compared again, and a pair that
+    shares several bands is left to the bucket of its first one.
+    """
+    _, _, band, first, second, block, ids, labels, signs, sets = rows
+    labels = np.unique(labels, return_inverse=True)[1]
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
     found = []
     for k in left:
         other = right[labels[right] != labels[k]]
         if first[0] == second[0]:
             other = other[other > k]
-        keep = other[surviving_pairs(signs, signs, (np.full(len(other), k), other), least)]
-        found += [(min(ids[k], ids[j]), max(ids[k], ids[j])) for j in keep]
+        other = other[surviving_pairs(signs, signs, (np.full(len(other), k), other), least)]
+        same = (signs[other] == signs[k]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+        for j in other[same.argmax(axis=1) == band[0]]:
+            if labels[j] != labels[k] and overlap_reaches(sets[k], sets[j], percent):
+                found.append((min(ids[k], ids[j]), max(ids[k], ids[j])))
+                labels[labels == labels[j]] = labels[k]
     return found
 
 
-def _block_pairs(least: np.ndarray):
+def _block_links(least: np.ndarray, percent: int):
     """Walk rows sorted by bucket and block pair; hold one block pair at a time."""
 
     def run(batches):
@@ -152,8 +168,8 @@ def _block_pairs(least: np.ndarray):
                 continue
             columns = None
             if pdf is not None:
-                columns = [pdf[c].to_numpy() for c in ("bucket", "task", "first", "second", "block", "id", "label")]
-                columns.append(_matrix(pdf["sign"]))
+                columns = [pdf[c].to_numpy() for c in ("bucket", "task", "band", "first", "second", "block", "id", "label")]
+                columns += [_matrix(pdf["sign"]), pdf["shingles"].to_numpy()]
                 empty = pdf[["id", "label"]].iloc[:0].set_axis(["a", "b"], axis=1)
             if held is not None and columns is not None:
                 columns = [np.concatenate(c) for c in zip(held, columns)]
@@ -165,27 +181,31 @@ def _block_pairs(least: np.ndarray):
             edges = [0, *cuts, *([len(columns[0])] if pdf is None else [])]
             found = []
             for lo, hi in zip(edges, edges[1:]):
-                found += _cross_pairs([c[lo:hi] for c in columns], least)
+                found += _cross_links([c[lo:hi] for c in columns], least, percent)
             held = [c[edges[-1] :] for c in columns]
             yield type(empty)(found, columns=["a", "b"]) if found else empty
 
     return run
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The ``(a, b)`` pairs whose full shingle sets reach ``similarity``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("shuffle_hash")
+def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``(id, shingles)`` of the documents in ``ids``, read from their texts."""
     kind = docs.schema["id"].dataType.simpleString()
-    sets = docs.join(wanted, "id", "left_semi").mapInArrow(_set_rows(words), f"id {kind}, shingles array<bigint>")
+    chosen = docs.join(ids.distinct().hint("shuffle_hash"), "id", "left_semi")
+    sets = chosen.mapInArrow(_set_rows(words), f"id {kind}, shingles array<bigint>")
     # A repeated id keeps one of its texts.
-    sets = sets.groupBy("id").agg(F.max("shingles").alias("shingles")).checkpoint()
+    return sets.groupBy("id").agg(F.max("shingles").alias("shingles")).checkpoint()
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``(a, b)`` pairs whose full shingle sets reach ``percent`` / 100."""
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     shared = F.size(F.array_intersect("x", "y"))
     both = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
     )
-    percent = round(similarity * 100)
     return both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
 
 
@@ -235,7 +255,7 @@ def near_duplicates(
     shared_dir(spark)
     docs = df.select(ref(id_col).alias("id"), ref(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    least = least_matches(similarity, miss)
+    least, percent = least_matches(similarity, miss), round(similarity * 100)
     signed = docs.mapInArrow(_signature_rows(words), f"id {kind}, n bigint, print binary, sign binary").checkpoint()
     known = signed.where("id is not null and n > 0")
     classes = known.groupBy("n", "print").agg(F.min("id").alias("id"), F.first("sign").alias("sign")).checkpoint()
@@ -244,7 +264,7 @@ def near_duplicates(
         return F.struct(F.lit(k).alias("band"), F.substring("sign", 4 * BAND_ROWS * k + 1, 4 * BAND_ROWS).alias("key"))
 
     members = classes.select("id", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("at")).select(
-        "id", F.xxhash64("at.band", "at.key").alias("bucket")
+        "id", "at.band", F.xxhash64("at.band", "at.key").alias("bucket")
     )
     buckets = members.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("size")).where("size > 1")
     shared = members.join(buckets, "bucket").checkpoint()
@@ -257,29 +277,29 @@ def near_duplicates(
         .mapInPandas(_pair_filter(least), f"a {kind}, b {kind}")
         .checkpoint()
     )
-    links = _verified(docs, first, words, similarity).checkpoint()
+    links = _verified(docs, first, words, percent).checkpoint()
 
     label = F.coalesce("label", "id").alias("label")
-    labelled = shared.join(components(links), "id", "left").select("id", "bucket", "size", label)
+    labelled = shared.join(components(links), "id", "left").select("id", "bucket", "band", "size", label)
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    rest = (
-        labelled.join(mixed.select("bucket"), "bucket", "left_semi")
-        .join(signs, "id")
+    rest = labelled.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
+    joined = (
+        rest.join(signs, "id")
+        .join(_sets(docs, rest.select("id"), words), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("first", F.least("block", "other"))
         .withColumn("second", F.greatest("block", "other"))
         .withColumn("task", F.col("first") * blocks + F.col("second"))
-        .select("id", "label", "sign", "bucket", "task", "block", "first", "second")
+        .drop("size", "other")
         .repartition("bucket", "task")
         .sortWithinPartitions("bucket", "task")
-        .mapInPandas(_block_pairs(least), f"a {kind}, b {kind}")
-        .distinct()
+        .mapInPandas(_block_links(least, percent), f"a {kind}, b {kind}")
         .checkpoint()
     )
     twins = known.join(classes.select("n", "print", F.col("id").alias("twin")), ["n", "print"]).select("id", "twin")
-    found = components(links.union(_verified(docs, rest, words, similarity)))
+    found = components(links.union(joined))
     placed = (
         twins.join(found.withColumnRenamed("id", "twin"), "twin", "left")
         .groupBy("id")
