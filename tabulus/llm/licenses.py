@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import ref
+from tabulus.llm.expressions import bind
 
 #: SPDX name and wording of common notices; "proprietary" has no SPDX name.
 TEMPLATES = [
@@ -85,7 +86,8 @@ def find_licenses(
 ) -> DataFrame:
     """``(id_col, line, license, dice)`` of each notice, lines counted from 0.
 
-    ``line`` is NULL where a text of several lines is one notice as a whole.
+    ``line`` is NULL where no line matches but a text of several lines does as
+    a whole.
     A line matches its closest template; ties go to the later name.  NULL,
     empty and one-word texts match nothing; repeated rows give repeated results.
     """
@@ -98,10 +100,14 @@ def find_licenses(
     units = F.filter(F.concat(lines, whole), lambda u: F.length(u["text"]) <= longest)
 
     def matched(unit):
-        best = F.transform(F.array(word_pairs(unit["text"])), lambda pairs: closest(pairs, known, least))[0]
+        best = bind(word_pairs(unit["text"]), lambda pairs: closest(pairs, known, least))
         return F.struct(unit["line"].alias("line"), best.alias("best"))
 
-    found = F.filter(F.transform(units, matched), lambda u: u["best"].isNotNull())
+    def own_lines(found):
+        on_lines = F.size(F.filter(found, lambda u: u["line"].isNotNull()))
+        return F.when(on_lines > 0, F.slice(found, 1, on_lines)).otherwise(found)
+
+    found = bind(F.filter(F.transform(units, matched), lambda u: u["best"].isNotNull()), own_lines)
     rows = df.select(ref(id_col).alias(id_col), F.explode(found).alias("found"))
     return rows.select(id_col, "found.line", "found.best.license", "found.best.dice")
 

@@ -14,12 +14,11 @@ counts by alphabet, length class and p-value.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import ref
+from tabulus.llm.expressions import bind
 
 #: Kind, pattern, the group whose length counts and its least length.
 KNOWN = [
@@ -73,11 +72,6 @@ def normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _chi_squared(t: Column) -> Column:
     """Tail probability of uniform use of the alphabet, cut into equal cells."""
 
@@ -190,7 +184,7 @@ def rejection_limits(strings: DataFrame, rate: float) -> dict[tuple[str, int], f
     return limits
 
 
-def find_secrets(df: DataFrame, text_col: str = "text", rate: float = 0.05) -> DataFrame:
+def find_secrets(df: DataFrame, text_col: str = "text", rate: float = 0.01) -> DataFrame:
     """``df`` with ``secrets``: ``array<struct<start, end, kind, value>>`` by start.
 
     Spans of known forms are always there.  A string of no known form is added
