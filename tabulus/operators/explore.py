@@ -115,7 +115,9 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10, shared: bool =
 def box_stats(df: DataFrame, cols: Sequence[str], whisker: float = 1.5, method: str = "auto") -> DataFrame:
     """Quartiles, inclusive whiskers at ``whisker * IQR`` and the counts beyond them."""
     cols = list(cols)
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], method=method)
+    found = exact_quantiles(df, cols, [0.25, 0.5, 0.75], method=method)
+    # Three numbers per column: as constants they need no join with the rows.
+    q = literal_table(df.sparkSession, [tuple(r) for r in found.select(COLUMN, PROB, VALUE).collect()], f"{COLUMN} string, {PROB} double, {VALUE} double")
     wide = q.groupBy(COLUMN).agg(
         *[F.first(F.when(F.col(PROB) == p, F.col(VALUE)), ignorenulls=True).alias(n)
           for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
@@ -127,7 +129,9 @@ def box_stats(df: DataFrame, cols: Sequence[str], whisker: float = 1.5, method:
     )
     long = long_values(df, cols).where(F.col(VALUE).isNotNull())
     v = F.col(VALUE)
-    tails = long.join(wide, COLUMN).groupBy(COLUMN).agg(
+    fences = {r[COLUMN]: (r["_flo"], r["_fhi"]) for r in wide.collect()}
+    low, high = (F.create_map(*[F.lit(x) for c in cols for x in (c, fences[c][k])])[F.col(COLUMN)] for k in (0, 1))
+    tails = long.select(COLUMN, VALUE, low.alias("_flo"), high.alias("_fhi")).groupBy(COLUMN).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(v >= F.col("_flo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_fhi"), v)).alias("whisker_high"),

@@ -82,6 +82,33 @@ def score(
     return out
 
 
+def line_scores(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """In-sample :func:`score` of lines, from their own moments.
+
+    ``fits`` comes from ``line_fit``; the rows behind it are not read again.
+    """
+    n = F.col("n").cast("double")
+    left = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
+    share = F.try_divide(left, F.when(F.col("syy") != 0, F.col("syy")))
+    ess = F.col("slope") * F.col("slope") * F.col("sxx")
+    return fits.where("n > 0").select(
+        *by,
+        "n",
+        left.alias("sse"),
+        ess.alias("ess"),
+        F.col("syy").alias("tss"),
+        (left / n).alias("mse"),
+        F.sqrt(left / n).alias("rmse"),
+        F.try_divide(ess, F.when(F.col("syy") != 0, F.col("syy"))).alias("r2_explained"),
+        (1 - share).alias("r2_standard"),
+        (1 - share).alias("explained_variance"),
+        F.col("syy").alias("baseline_sse"),
+        (F.col("syy") / n).alias("baseline_mse"),
+        F.sqrt(F.col("syy") / n).alias("baseline_rmse"),
+        "ybar",
+    )
+
+
 def verdict(model_error: Column, baseline_error: Column) -> Column:
     """'Better than baseline', 'Same as baseline' (equal within a relative
     1e-12, since distributed sums differ in their last bits) or 'Worse than

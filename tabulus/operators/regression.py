@@ -33,17 +33,16 @@ class LinearModel:
     n: int
 
     def predict_expr(self, df: DataFrame) -> Column:
-        expr = F.lit(float(self.intercept))
+        expr = F.lit(self.intercept).cast("double")
         for f, b in zip(self.features, self.coef):
-            expr = expr + F.lit(float(b)) * clean_double(df, f)
+            expr = expr + F.lit(b).cast("double") * clean_double(df, f)
         return expr
 
     def transform(self, df: DataFrame, out_col: str = "yhat") -> DataFrame:
         return df.withColumn(out_col, self.predict_expr(df))
 
     def coefficients(self, spark) -> DataFrame:
-        rows = [("intercept", float(self.intercept), int(self.n))]
-        rows += [(f, float(b), int(self.n)) for f, b in zip(self.features, self.coef)]
+        rows = [(f, b, int(self.n)) for f, b in [("intercept", self.intercept), *zip(self.features, self.coef)]]
         return literal_table(spark, rows, "term string, coefficient double, n bigint")
 
 
@@ -53,14 +52,15 @@ class LinearModel:
 def line_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` over complete rows, per group.
 
-    Returns ``(by..., n, slope, intercept, xbar, ybar, sxx, syy, sxy)``; slope
-    and intercept are NULL when ``x`` is constant.
+    Returns ``(by..., n, slope, intercept, xbar, ybar, sxx, syy, sxy)``.  A
+    constant ``x`` explains nothing: the line is then level at the mean of
+    ``y``.  Without complete rows slope and intercept are NULL.
     """
     xv, yv = clean_double(df, x), clean_double(df, y)
     return df.groupBy(*[ref(b) for b in by]).agg(
         F.regr_count(yv, xv).alias("n"),
-        F.regr_slope(yv, xv).alias("slope"),
-        F.regr_intercept(yv, xv).alias("intercept"),
+        F.coalesce(F.regr_slope(yv, xv), F.regr_avgy(yv, xv) * 0).alias("slope"),
+        F.coalesce(F.regr_intercept(yv, xv), F.regr_avgy(yv, xv)).alias("intercept"),
         F.regr_avgx(yv, xv).alias("xbar"),
         F.regr_avgy(yv, xv).alias("ybar"),
         F.regr_sxx(yv, xv).alias("sxx"),
@@ -140,10 +140,25 @@ def _subset(m: Moments, idx: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.
 
 def ols_from_moments(m: Moments, idx: Sequence[int] | None = None) -> tuple[np.ndarray, float]:
     """Least squares with an intercept on the features ``idx``; minimum-norm
-    solution when the features are collinear."""
+    solution when the features are collinear.
+
+    Collinearity is judged on the correlation matrix, so a feature's unit of
+    measure never decides whether it takes part.
+    """
     idx = list(range(len(m.features))) if idx is None else list(idx)
     cxx, cxy, mx = _subset(m, idx)
-    w = np.linalg.pinv(cxx, rcond=1e-12, hermitian=True) @ cxy if len(idx) else np.zeros(0)
+    if not idx:
+        return np.zeros(0), float(m.mean_y)
+    spread = np.sqrt(np.diag(cxx))
+    spread = np.where(spread > 0, spread, 1.0)
+    sizes, axes = np.linalg.eigh(cxx / np.outer(spread, spread))
+    used = sizes > 1e-12 * max(1.0, sizes[-1])
+    w = axes[:, used] @ ((axes[:, used].T @ (cxy / spread)) / sizes[used]) / spread
+    if not used.all():
+        # Moving along these directions changes no prediction: take the part of
+        # the solution that is at right angles to them.
+        idle, _ = np.linalg.qr(axes[:, ~used] / spread[:, None])
+        w = w - idle @ (idle.T @ w)
     return w, float(m.mean_y - mx @ w)
 
 

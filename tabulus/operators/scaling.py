@@ -194,6 +194,22 @@ class QuantileScalerModel:
         )
 
 
+def settle_run_ends(values: list[float], n: int) -> list[float]:
+    """Undo rounding where a reference point falls on a whole position.
+
+    Quantiles of ``n`` values are read at position ``p * (n - 1)``.  Rounding
+    can put a whole position a hair below or above, which mixes in a trace of
+    the next value and would cut the end off a run of equal reference points.
+    """
+    out, last = list(values), len(values) - 1
+    for j in range(1, last):
+        whole, rest = divmod(j * (n - 1), last)
+        beside = j + (1 if j / last * (n - 1) < whole else -1)
+        if not rest and j / last * (n - 1) != whole and math.isclose(values[j], values[beside], rel_tol=1e-12):
+            out[j] = values[beside]
+    return out
+
+
 def fit_quantile_scaler(
     df: DataFrame, cols: Sequence[str], n_quantiles: int = 1000, output: str = "uniform", method: str = "auto"
 ) -> QuantileScalerModel:
@@ -201,19 +217,19 @@ def fit_quantile_scaler(
     cols = list(cols)
     counts = df.agg(*[F.count(clean_double(df, c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     refs: dict[str, list[float]] = {}
-    by_m: dict[int, list[str]] = {}
+    by_n: dict[int, list[str]] = {}
     for i, c in enumerate(cols):
-        m = min(n_quantiles, counts[f"n{i}"])
-        if m == 0:
-            refs[c] = []
+        if counts[f"n{i}"]:
+            by_n.setdefault(counts[f"n{i}"], []).append(c)
         else:
-            by_m.setdefault(m, []).append(c)
-    # Columns with the same number of reference points share one quantile job.
-    for m, group in by_m.items():
+            refs[c] = []
+    # Columns with the same number of values share one quantile job.
+    for n, group in by_n.items():
+        m = min(n_quantiles, n)
         probs = [0.5] if m == 1 else [j / (m - 1) for j in range(m)]
         table = quantile_table(df, group, probs, method=method)
         for c in group:
-            refs[c] = [float(v) for v in table[c]]
+            refs[c] = settle_run_ends([float(v) for v in table[c]], n)
     return QuantileScalerModel(refs, output=output)
 
 

@@ -16,7 +16,7 @@ from tabulus.operators import profile as pr
 from tabulus.operators.correlation import corr_matrix, corr_t_stats
 from tabulus.operators.fences import iqr_fence
 from tabulus.operators.impute import impute_mode
-from tabulus.operators.metrics import better_than_baseline, score
+from tabulus.operators.metrics import better_than_baseline, line_scores
 from tabulus.operators.quantiles import approx_quantiles, exact_quantiles
 from tabulus.operators.regression import line_fit
 from tabulus.operators.scaling import power_transform
@@ -144,13 +144,7 @@ def measure_pair_grid(spark: SparkSession, source_dir: str, bins: int = 10) -> D
 
 def _county_scores(df: DataFrame) -> DataFrame:
     """Per county: least-squares line of value on area, scored in sample."""
-    x, y = clean_double(df, AREA), clean_double(df, VALUE)
-    rows = df.select("fips", x.alias("x"), y.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    fits = line_fit(rows, "x", "y", by=["fips"]).select("fips", "slope", "intercept")
-    joined = rows.alias("r").join(fits.alias("f"), F.col("r.fips").eqNullSafe(F.col("f.fips"))).select(
-        "r.fips", "r.x", "r.y", (F.col("f.intercept") + F.col("f.slope") * F.col("r.x")).alias("yhat")
-    )
-    return score(joined, "y", "yhat", by=["fips"])
+    return line_scores(line_fit(df, AREA, VALUE, by=["fips"]), by=["fips"])
 
 
 def regression_errors(spark: SparkSession, source_dir: str) -> DataFrame:

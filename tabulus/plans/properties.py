@@ -37,7 +37,7 @@ from tabulus.operators import tables as table_ops
 from tabulus.operators.splits import exact_split, take_sample
 from tabulus.operators.tables import mark_categorical
 from tabulus.session import materialize_small, scratch_path, shared_dir
-from tabulus.sources.cache import cached_extract
+from tabulus.sources.cache import cached_extract, latest_complete
 from tabulus.sources.csv import read_csv, write_csv
 from tabulus.sources.tables import read_table
 
@@ -116,27 +116,38 @@ def prepare(extract: DataFrame, as_of_year: int | None = AS_OF_YEAR, fence_cols=
     return filled.withColumn("yearly_tax", amount_per_year(F.col("tax_value"), F.col("year_built"), as_of_year))
 
 
+def prepared_path(spark: SparkSession, source_dir: str, as_of_year: int, refresh: bool = False) -> tuple[DataFrame, str]:
+    """The extract and where its prepared table lives.
+
+    The extract's own build is part of the path, so a renewed extract never
+    meets a table prepared from an older one.
+    """
+    extract = acquire_properties(spark, source_dir, refresh=refresh)
+    return extract, extract_path(spark, source_dir, "prepared", as_of_year, latest_complete(spark, extract_path(spark, source_dir)))
+
+
 def prepare_properties(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF_YEAR, refresh: bool = False) -> DataFrame:
-    """The prepared table, saved once per source and year and then reused.
+    """The prepared table, saved once per extract and year and then reused.
 
     Preparation runs one quantile job per fenced column in sequence; saving
     its result lets every later job start from a committed table instead of
     repeating the chain.
     """
-    path = extract_path(spark, source_dir, "prepared", as_of_year)
-    return cached_extract(spark, path, lambda: prepare(acquire_properties(spark, source_dir), as_of_year), refresh=refresh)
+    extract, path = prepared_path(spark, source_dir, as_of_year, refresh)
+    return cached_extract(spark, path, lambda: prepare(extract, as_of_year))
 
 
 def wrangle_properties(
     spark: SparkSession, source_dir: str, seed: int = SEED, as_of_year: int = AS_OF_YEAR, refresh: bool = False
 ) -> DataFrame:
-    """Prepared rows split 56/24/20 with exact sizes, saved once per seed."""
-    path = extract_path(spark, source_dir, "wrangled", seed, as_of_year)
+    """Prepared rows split 56/24/20 with exact sizes, saved once per prepared table and seed.
 
-    def build() -> DataFrame:
-        return exact_split(prepare_properties(spark, source_dir, as_of_year, refresh), KEYS, (0.2, 0.3), seed=seed)
-
-    return cached_extract(spark, path, build, refresh=refresh)
+    ``refresh`` renews the extract and with it every later stage.
+    """
+    prepared = prepare_properties(spark, source_dir, as_of_year, refresh)
+    _, source = prepared_path(spark, source_dir, as_of_year)
+    path = extract_path(spark, source_dir, "wrangled", seed, latest_complete(spark, source))
+    return cached_extract(spark, path, lambda: exact_split(prepared, KEYS, (0.2, 0.3), seed=seed))
 
 
 def features_target(df: DataFrame, target: str = TARGET) -> DataFrame:
@@ -329,12 +340,16 @@ def explore_tables(df: DataFrame, features, bins: int = 10) -> dict[str, DataFra
     return {k: v for k, v in tables.items() if v is not None}
 
 
+#: Leading columns that tell the rows of a table apart, where four do not.
+KEY_COLUMNS = {"pair_joint": 5}
+
+
 def to_long(tables: dict[str, DataFrame]) -> DataFrame:
     """Stack named tables as ``(table, row_key, statistic, value)`` text cells."""
     out = None
     for name, t in tables.items():
         cols = t.columns
-        key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols[: min(4, len(cols))]])
+        key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols[: KEY_COLUMNS.get(name, 4)]])
         cells = F.array(*[F.struct(F.lit(c).alias("statistic"), F.col(c).cast("string").alias("value")) for c in cols])
         part = t.select(F.lit(name).alias("table"), key.alias("row_key"), F.inline(cells))
         out = part if out is None else out.unionByName(part)

@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 
 from tabulus.functions.columns import is_missing, nan_to_null
 from tabulus.session import shared_dir
-from tabulus.sources.tables import PARCELS
+from tabulus.sources.tables import PARCELS, table_path
 
 AREA = "calculatedfinishedsquarefeet"
 VALUE = "taxvaluedollarcnt"
 
 
-def parcel_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parcel files of ``source_dir`` as an unbounded stream, oldest file first."""
-    return (
-        spark.readStream.schema(PARCELS)
-        .option("pathGlobFilter", "parcels*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+def parcel_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The parcel table of ``source_dir`` as an unbounded stream.
+
+    A table stored as a folder is streamed part by part as parts arrive; a
+    single file is matched by its exact name.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, "parcels"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(PARCELS)
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", path.getName()).parquet(source_dir)
 
 
 def score_rows(df: DataFrame, slope: float, intercept: float) -> DataFrame:
@@ -85,7 +89,7 @@ def intake_counts(df: DataFrame) -> DataFrame:
     No watermark: a late row is counted in its own month however late it
     arrives; the state is one row per (county, month).
     """
-    month = F.date_trunc("month", F.col("recorded_at")).cast("timestamp_ntz")
+    month = F.make_date(F.year("recorded_at"), F.month("recorded_at"), F.lit(1)).cast("timestamp_ntz")
     return df.groupBy(F.col("fips"), month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(is_missing(df, AREA)).alias("n_missing_area"),
