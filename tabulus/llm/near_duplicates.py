@@ -34,6 +34,7 @@ BANDS = 25
 BAND_ROWS = 5
 HASHES = BANDS * BAND_ROWS
 BLOCK = 1000
+LINKS_PER_TASK = 200_000
 
 _SCALE = np.random.default_rng(7).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -213,10 +214,15 @@ def components(edges: DataFrame) -> DataFrame:
     """``(id, label)``: the smallest id reachable from each id in ``edges (a, b)``.
 
     Labels spread along the edges and then jump to their label's label, so
-    chains shorten by half each time.
+    chains shorten by half each time.  The tables hold a few numbers a row and
+    are shuffled in every step, so each is first gathered into partitions of
+    about ``LINKS_PER_TASK`` rows; otherwise most of the disk would go to tiny
+    shuffle files.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).checkpoint()
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, 2 * edges.count() // LINKS_PER_TASK)
+    both = edges.select("a", "b").union(edges.select("b", "a")).coalesce(tasks).checkpoint()
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("a"), F.min("b")).alias("label")).checkpoint()
+    labels = labels.coalesce(tasks)
     while True:
         near = (
             both.join(labels.select(F.col("id").alias("a"), "label"), "a")
@@ -229,6 +235,7 @@ def components(edges: DataFrame) -> DataFrame:
             spread.join(heads, "label", "left")
             .select("id", "was", F.least("label", "head").alias("label"))
             .checkpoint()
+            .coalesce(tasks)
         )
         if labels.where(F.col("was") != F.col("label")).isEmpty():
             return labels.select("id", "label")
