@@ -88,37 +88,27 @@ def corr_t_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return p.select("x", "y", "n", "r", t_statistic(F.col("r"), F.col("n")).alias("t"))
 
 
-def _has_bit(mask: Column, k: Column) -> Column:
-    """Whether bit ``k`` of ``mask`` is set (``k`` may be a column)."""
-    return mask.bitwiseAND(F.pow(F.lit(2), k).cast("int")) != 0
-
-
-def subset_correlations(
-    df: DataFrame, cols: Sequence[str], min_size: int = 2, max_columns: int = 16, pairs: DataFrame | None = None
-) -> DataFrame:
+def subset_correlations(df: DataFrame, cols: Sequence[str], min_size: int = 2, pairs: DataFrame | None = None) -> DataFrame:
     """Correlation entries for every subset of at least ``min_size`` columns.
 
-    The pairwise matrix is computed once; each ordered pair is then repeated
-    for every subset that contains both of its columns.  Subsets are named
-    by their members joined with ',' in ``cols`` order.  The number of
-    subsets is ``2^p - p - 1``, so ``p`` is capped at ``max_columns``.
+    The pairwise matrix is computed once; each subset then takes the entries of
+    its own columns.  Subsets are named by their members joined with ',' in
+    ``cols`` order.  There are ``2^p - p - 1`` of them, numbered by Spark over
+    many tasks; each number's bits say which columns belong.
     ``pairs`` may pass an already computed :func:`pair_stats` table of ``cols``.
     """
     cols = list(cols)
-    p = len(cols)
-    if p > max_columns:
-        raise ValueError(f"{p} columns give {2**p} subsets; at most {max_columns} columns are allowed")
     pairs = pair_stats(df, cols) if pairs is None else pairs
     names = F.array(*[F.lit(c) for c in cols])
-    masks = F.filter(
-        F.sequence(F.lit(0), F.lit((1 << p) - 1)),
-        lambda m: (F.bit_count(m) >= min_size) & _has_bit(m, F.col("i")) & _has_bit(m, F.col("j")),
-    )
-    exploded = pairs.select("x", "y", "r", F.explode(masks).alias("_mask"))
-    members = F.filter(names, lambda _name, k: _has_bit(F.col("_mask"), k))
-    return exploded.select(
-        F.array_join(members, ",").alias("subset"),
-        F.bit_count("_mask").cast("int").alias("size"),
+    places = F.array(*[F.lit(k) for k in range(len(cols))])
+    subsets = df.sparkSession.range(1 << len(cols)).where(F.bit_count("id") >= min_size)
+    members = subsets.select(F.filter(places, lambda k: F.getbit("id", k) == 1).alias("_members"))
+    entries = members.select("_members", F.explode("_members").alias("i")).select("_members", "i", F.explode("_members").alias("j"))
+    # One row per pair of columns, whatever the size of the table.
+    found = entries.join(F.broadcast(pairs.select("i", "j", "x", "y", "r")), ["i", "j"])
+    return found.select(
+        F.array_join(F.transform("_members", lambda k: names[k]), ",").alias("subset"),
+        F.size("_members").alias("size"),
         "x",
         "y",
         "r",

@@ -112,10 +112,10 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10, shared: bool =
 # ---------------------------------------------------------------- box
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], whisker: float = 1.5, method: str = "auto") -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str], whisker: float = 1.5) -> DataFrame:
     """Quartiles, inclusive whiskers at ``whisker * IQR`` and the counts beyond them."""
     cols = list(cols)
-    found = exact_quantiles(df, cols, [0.25, 0.5, 0.75], method=method)
+    found = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     # Three numbers per column: as constants they need no join with the rows.
     q = literal_table(df.sparkSession, [tuple(r) for r in found.select(COLUMN, PROB, VALUE).collect()], f"{COLUMN} string, {PROB} double, {VALUE} double")
     wide = q.groupBy(COLUMN).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double, ref
 from tabulus.session import materialize_small
-from tabulus.operators.quantiles import PROB, VALUE, _null_safe_join, choose_method, exact_quantiles
+from tabulus.operators.quantiles import PROB, VALUE, _null_safe_join, exact_quantiles
 
 
 def iqr_fence(
@@ -18,7 +18,6 @@ def iqr_fence(
     cols: Sequence[str],
     k: float = 1.5,
     by: Sequence[str] = (),
-    method: str = "auto",
 ) -> DataFrame:
     """Keep rows with ``q1 - k*iqr < x < q3 + k*iqr`` for each column in turn.
 
@@ -34,14 +33,10 @@ def iqr_fence(
     """
     out = df
     by = list(by)
-    if method == "auto":
-        # One distinct-count pass over the input decides the plan for every
-        # step, since fencing only removes values.
-        method = choose_method(df, list(cols), by)
     for c in cols:
         x = clean_double(out, c)
         if not by:
-            rows = exact_quantiles(out, [c], [0.25, 0.75], method=method).collect()
+            rows = exact_quantiles(out, [c], [0.25, 0.75]).collect()
             q = {float(r[PROB]): r[VALUE] for r in rows}
             q1, q3 = q.get(0.25), q.get(0.75)
             if q1 is None or q3 is None:
@@ -57,7 +52,7 @@ def iqr_fence(
             raw = ref(c)
             out = out.where((raw > F.lit(lo)) & (raw < F.lit(hi)))
         else:
-            q = exact_quantiles(out, [c], [0.25, 0.75], by=by, method=method)
+            q = exact_quantiles(out, [c], [0.25, 0.75], by=by)
             bounds = q.groupBy(*by).agg(
                 F.first(F.when(F.col(PROB) == 0.25, F.col(VALUE)), ignorenulls=True).alias("_q1"),
                 F.first(F.when(F.col(PROB) == 0.75, F.col(VALUE)), ignorenulls=True).alias("_q3"),

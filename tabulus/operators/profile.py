@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulus.functions.columns import clean_value, is_missing, is_numeric, numeric_columns, ref
-from tabulus.operators.quantiles import COLUMN, PROB, VALUE, choose_method, exact_quantiles, long_values
+from tabulus.operators.quantiles import COLUMN, PROB, VALUE, exact_quantiles, long_values
 from tabulus.operators.ranking import row_number_within
 from tabulus.session import literal_table
 
@@ -110,33 +110,21 @@ def value_counts(df: DataFrame, cols: Sequence[str] | None = None, dropna: bool
     )
 
 
-def describe_range(df: DataFrame, cols: Sequence[str] | None = None, method: str = "auto") -> DataFrame:
+def describe_range(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, quartiles, max, range.
 
-    Columns are stacked and aggregated by name.  When every column is of
-    moderate cardinality the moments and the exact quartiles come from one
-    grouped aggregate; otherwise the quartiles use the scalable banded plan.
-    Statistics of a column without values are NULL.
+    Columns are stacked and aggregated by name; the exact quartiles are found
+    apart and joined to that one row per column.  Statistics of a column without values are NULL.
     """
     cols = list(cols or numeric_columns(df))
     v = F.col(VALUE)
     moments = [
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
     ]
-    if method == "auto":
-        method = choose_method(df, cols)
-    long = long_values(df, cols)
-    if method == "percentile":
-        # Moments and quartiles in one grouped aggregate: a single pass.
-        agg = long.groupBy(COLUMN).agg(*moments, F.percentile(v, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)])).alias("_q"))
-        out = agg.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
-    else:
-        q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], method=method)
-        wide = q.groupBy(COLUMN).agg(
-            *[F.first(F.when(F.col(PROB) == p, F.col(VALUE)), ignorenulls=True).alias(name)
-              for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
-        )
-        out = long.groupBy(COLUMN).agg(*moments).join(wide, COLUMN, "left")
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy(COLUMN).agg(
+        *[F.max(F.when(F.col(PROB) == p, F.col(VALUE))).alias(name) for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
+    )
+    out = long_values(df, cols).groupBy(COLUMN).agg(*moments).join(quartiles, COLUMN, "left")
     return out.select(
         COLUMN, "count", "mean", "std", "min", "p25", "p50", "p75", "max", (F.col("max") - F.col("min")).alias("range")
     )
@@ -165,13 +153,12 @@ def profile_table(df: DataFrame, value_count_cols: Sequence[str] | None = None)
     """Shape and types, missing counts, value counts and the numeric summary.
 
     Returned as named DataFrames: ``info`` (one row per column with type,
-    non-missing and missing counts and the shape), ``value_counts`` and
-    ``summary`` (describe_range of the numeric columns).
+    non-missing and missing counts and the shape), ``value_counts`` (of every
+    column unless some are named) and ``summary`` (describe_range of the
+    numeric columns).
     """
     info = table_info(df).join(null_counts(df), "column_name")
-    vc_cols = list(value_count_cols) if value_count_cols is not None else [
-        f.name for f in df.schema.fields if not is_numeric(f.dataType)
-    ]
+    vc_cols = df.columns if value_count_cols is None else list(value_count_cols)
     return {
         "info": info,
         "value_counts": value_counts(df, vc_cols) if vc_cols else None,
@@ -181,7 +168,10 @@ def profile_table(df: DataFrame, value_count_cols: Sequence[str] | None = None)
 
 def profile_long(df: DataFrame) -> DataFrame:
     """The profile as one long table ``(section, column_name, statistic, value)``
-    so that it can be stored or compared as a single DataFrame."""
+    so that it can be stored or compared as a single DataFrame.
+
+    A value's count is the statistic ``count:<value>``; missing values are
+    counted as ``missing``, apart from a text that reads NULL."""
     p = profile_table(df)
     info = p["info"]
     info_long = info.select(
@@ -210,7 +200,7 @@ def profile_long(df: DataFrame) -> DataFrame:
         vc = p["value_counts"].select(
             F.lit("value_counts").alias("section"),
             "column_name",
-            F.concat(F.lit("count:"), F.coalesce(F.col("value"), F.lit("NULL"))).alias("statistic"),
+            F.coalesce(F.concat(F.lit("count:"), F.col("value")), F.lit("missing")).alias("statistic"),
             F.col("count").cast("string").alias("value"),
         )
         out = out.unionByName(vc)

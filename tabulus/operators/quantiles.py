@@ -4,24 +4,11 @@ Exact quantiles interpolate linearly between order statistics: the value at
 ``p`` is the one at 0-based position ``p * (n - 1)`` of the sorted non-missing
 values (quartiles of 1, 2, 3, 4 are 1.75 and 3.25).  NULL and NaN are skipped.
 
-Two exact plans are offered.
-
-``percentile``
-    Spark's ``percentile`` aggregate.  One pass, partially aggregated, but
-    the final merge of a group keeps every distinct value of that group in
-    one task, so it suits columns with moderate cardinality.
-
-``banded``
-    Scales to groups of any size.  A first pass computes ``n`` and a
-    quantile sketch (``percentile_approx``) per group; the sketch brackets
-    each wanted rank inside a narrow value band holding about ``6 n /
-    accuracy`` rows.  A second pass counts the rows below each band and
-    counts the distinct values inside it; a window over those few band
-    values finds the exact order statistics.  No task holds more than one
-    band of one group.
-
-``auto`` (the default) chooses ``percentile`` when every group has at most
-``ndv_limit`` distinct values by a HyperLogLog estimate, else ``banded``.
+One plan serves every size.  The distinct values of each group are counted,
+sorted into slices by range, and numbered by running counts: inside each slice,
+plus the counts of the slices before it.  The few values that hold a wanted rank
+are then picked.  A group with many values is spread over many slices, and a
+value with many rows is one count, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -32,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double, ref
+from tabulus.session import shared_dir
 
 COLUMN = "column_name"
 VALUE = "value"
@@ -55,133 +43,74 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    joined = left.join(renamed, cond, how) if cond else left.crossJoin(renamed)
-    return joined.drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def _probs_array(probs: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(p)) for p in probs])
 
 
-def _percentile_plan(long: DataFrame, probs: Sequence[float], by: Sequence[str]) -> DataFrame:
-    keys = [*by, COLUMN]
-    agg = long.groupBy(*keys).agg(F.percentile(VALUE, _probs_array(probs)).alias("_q"))
-    return agg.select(
-        *keys,
-        F.posexplode(F.coalesce("_q", F.array_repeat(F.lit(None).cast("double"), len(probs)))).alias("_i", VALUE),
-    ).select(*keys, F.element_at(_probs_array(probs), F.col("_i") + 1).alias(PROB), VALUE)
+def _position(prob: Column, n: Column) -> Column:
+    return prob * (n - F.lit(1)).cast("double")
 
 
-def _sketch_stats(long: DataFrame, probs: Sequence[float], by: Sequence[str], accuracy: int) -> DataFrame:
-    eps = 3.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - eps), min(1.0, p + eps)]
-    return long.groupBy(*by, COLUMN).agg(
-        F.count(VALUE).alias("_n"),
-        F.percentile_approx(VALUE, _probs_array(edges), accuracy).alias("_edges"),
-    )
-
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Linearly interpolated quantiles as ``(by..., column_name, prob, value)``.
 
-def _banded_plan(
-    long: DataFrame, stats: DataFrame, probs: Sequence[float], by: Sequence[str], accuracy: int
-) -> DataFrame:
+    One row per group, column and distinct probability; ``value`` is NULL when
+    the group has no non-missing values of that column.  The counted values are
+    checkpointed, so that a lost executor cannot move the edges of the slices.
+    """
+    spark = df.sparkSession
     keys = [*by, COLUMN]
-    n = F.col("_n")
-    # Small groups are ranked whole: their band is the full value range.
-    whole = n < F.lit(4 * accuracy)
-    bands = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (n - F.lit(1)).cast("double")
-        k1 = F.floor(pos) + F.lit(1)
-        bands.append(
-            F.struct(
-                F.lit(float(p)).alias("p"),
-                F.when(whole, F.lit(float("-inf"))).otherwise(F.col("_edges")[2 * i]).alias("lo"),
-                F.when(whole, F.lit(float("inf"))).otherwise(F.col("_edges")[2 * i + 1]).alias("hi"),
-                k1.alias("k1"),
-                F.least(k1 + F.lit(1), n).alias("k2"),
-                (pos - F.floor(pos)).alias("frac"),
-            )
-        )
-    band_table = stats.where(n > 0).select(*keys, F.array(*bands).alias("_bands"))
-    rows = _null_safe_join(long.where(F.col(VALUE).isNotNull()), band_table, keys)
-    b = F.col("_b")
-    exploded = rows.select(*keys, VALUE, F.explode("_bands").alias("_b")).select(
-        *keys,
-        b["p"].alias(PROB),
-        b["k1"].alias("_k1"),
-        b["k2"].alias("_k2"),
-        b["frac"].alias("_frac"),
-        F.when((F.col(VALUE) >= b["lo"]) & (F.col(VALUE) <= b["hi"]), F.col(VALUE)).alias("_bv"),
-        (F.col(VALUE) < b["lo"]).alias("_below"),
-    )
-    group = [*keys, PROB, "_k1", "_k2", "_frac"]
-    counted = exploded.groupBy(*group, "_bv").agg(
-        F.count(F.lit(1)).alias("_m"), F.count_if("_below").alias("_nb")
-    )
-    part = Window.partitionBy(*group)
-    running = part.orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("_below_total", F.sum("_nb").over(part)).withColumn(
-        "_cum", F.col("_below_total") + F.sum(F.when(F.col("_bv").isNotNull(), F.col("_m")).otherwise(0)).over(running)
-    )
-    inband = F.col("_bv").isNotNull()
-    picked = ranked.groupBy(*group).agg(
-        F.min(F.when(inband & (F.col("_cum") >= F.col("_k1")), F.col("_bv"))).alias("_v1"),
-        F.min(F.when(inband & (F.col("_cum") >= F.col("_k2")), F.col("_bv"))).alias("_v2"),
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    # NULL keeps its row, with a count of 0, so that empty groups still appear.
+    counted = long_values(df, cols, by).groupBy(*keys, VALUE).agg(F.count(VALUE).alias("_m"))
+    counted = counted.repartitionByRange(slices, *keys, VALUE).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (
+        counted.groupBy("_slice", *keys)
+        .agg(F.sum("_m").alias("_k"))
+        .withColumns({"_n": F.sum("_k").over(group), "_from": F.coalesce(F.sum("_k").over(earlier), F.lit(0))})
     )
-    values = picked.select(
-        *keys, PROB, (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias(VALUE)
-    )
-    # Groups with no values still get one NULL row per probability.
-    grid = stats.select(*keys, F.explode(_probs_array(probs)).alias(PROB))
-    return _null_safe_join(grid, values, [*keys, PROB], "left")
-
-
-NDV_LIMIT = 1 << 20
-
 
-def choose_method(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), ndv_limit: int = NDV_LIMIT) -> str:
-    """'percentile' when every group of every column has at most ``ndv_limit``
-    distinct values (HyperLogLog estimate, one pass), else 'banded'.
+    def ranks(p: Column) -> Column:
+        at = _position(p, F.col("_n"))
+        return F.struct(p.alias(PROB), F.floor(at).alias("lo"), F.ceil(at).alias("hi"))
 
-    Filtering rows never adds distinct values, so a choice made on a table
-    also holds for any subset of it.
-    """
-    if df.count() <= ndv_limit:
-        # No group can hold more distinct values than the table has rows; a
-        # plain scan's count is answered from file metadata.
-        return "percentile"
-    long = long_values(df, cols, by)
-    widest = (
-        long.groupBy(*by, COLUMN).agg(F.approx_count_distinct(VALUE).alias("_ndv")).agg(F.max("_ndv")).first()[0]
+    here = F.filter(
+        F.transform(_probs_array(probs), ranks),
+        lambda r: (r["hi"] >= F.col("_from")) & (r["lo"] < F.col("_from") + F.col("_k")),
     )
-    return "percentile" if widest is None or widest <= ndv_limit else "banded"
-
-
-def exact_quantiles(
-    df: DataFrame,
-    cols: Sequence[str],
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    method: str = "auto",
-    accuracy: int = 10000,
-    ndv_limit: int = NDV_LIMIT,
-) -> DataFrame:
-    """Linearly interpolated quantiles as ``(by..., column_name, prob, value)``.
-
-    One row per group, column and probability; ``value`` is NULL when the
-    group has no non-missing values of that column.
-    """
-    by = list(by)
-    if method == "auto":
-        method = choose_method(df, cols, by, ndv_limit)
-    long = long_values(df, cols, by)
-    if method == "percentile":
-        return _percentile_plan(long, probs, by)
-    if method != "banded":
-        raise ValueError(f"unknown quantile method {method!r}")
-    return _banded_plan(long, _sketch_stats(long, probs, by, accuracy), probs, by, accuracy)
+    wanted = sizes.select("_slice", *keys, "_from", here.alias("_wanted")).where(F.size("_wanted") > 0)
+    before = Window.partitionBy("_slice", *keys).orderBy(VALUE).rowsBetween(Window.unboundedPreceding, -1)
+    placed = _null_safe_join(
+        counted.withColumn("_before", F.coalesce(F.sum("_m").over(before), F.lit(0))), wanted, ["_slice", *keys]
+    ).withColumn("_start", F.col("_from") + F.col("_before"))
+
+    def held(rank: Column) -> Column:
+        return (rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_m"))
+
+    found = placed.select(
+        *keys, VALUE, "_start", "_m", F.explode(F.filter("_wanted", lambda r: held(r["lo"]) | held(r["hi"]))).alias("_r")
+    ).select(
+        *keys,
+        F.col("_r")[PROB].alias(PROB),
+        F.lit(None).cast("long").alias("_n"),
+        F.when(held(F.col("_r.lo")), F.col(VALUE)).alias("_lo"),
+        F.when(held(F.col("_r.hi")), F.col(VALUE)).alias("_hi"),
+    )
+    none = F.lit(None).cast("double")
+    every = sizes.where("_from = 0").select(
+        *keys, F.explode(_probs_array(probs)).alias(PROB), "_n", none.alias("_lo"), none.alias("_hi")
+    )
+    ends = found.union(every).groupBy(*keys, PROB).agg(*[F.max(c).alias(c) for c in ("_n", "_lo", "_hi")])
+    at = _position(F.col(PROB), F.col("_n"))
+    between = (F.ceil(at) - at) * F.col("_lo") + (at - F.floor(at)) * F.col("_hi")
+    return ends.select(*keys, PROB, F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(between).alias(VALUE))
 
 
 def approx_quantiles(
@@ -204,16 +133,16 @@ def approx_quantiles(
     ).select(*keys, F.element_at(_probs_array(probs), F.col("_i") + 1).alias(PROB), VALUE)
 
 
-def quantile_values(df: DataFrame, col: str, probs: Sequence[float], method: str = "auto") -> list[float | None]:
+def quantile_values(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """Quantiles of one column over the whole table, returned to the driver."""
-    rows = exact_quantiles(df, [col], probs, method=method).collect()
+    rows = exact_quantiles(df, [col], probs).collect()
     by_prob = {float(r[PROB]): r[VALUE] for r in rows}
     return [by_prob.get(float(p)) for p in probs]
 
 
-def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float], method: str = "auto") -> dict[str, list]:
+def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Quantiles of several columns over the whole table, as ``{column: [values]}``."""
-    rows = exact_quantiles(df, cols, probs, method=method).collect()
+    rows = exact_quantiles(df, cols, probs).collect()
     out = {c: [None] * len(probs) for c in cols}
     index = {float(p): i for i, p in enumerate(probs)}
     for r in rows:

@@ -66,7 +66,7 @@ def _nonzero(v: float | None) -> float | None:
     return 1.0 if v == 0 or math.isnan(v) else float(v)
 
 
-def fit_linear_scaler(df: DataFrame, cols: Sequence[str], kind: str = "standard", method: str = "auto") -> LinearScalerModel:
+def fit_linear_scaler(df: DataFrame, cols: Sequence[str], kind: str = "standard") -> LinearScalerModel:
     """Fit a min-max, standard (population std) or robust (median / IQR) scaler."""
     cols = list(cols)
     if kind == "minmax":
@@ -88,7 +88,7 @@ def fit_linear_scaler(df: DataFrame, cols: Sequence[str], kind: str = "standard"
         centre = {c: r[f"m{i}"] for i, c in enumerate(cols)}
         scale = {c: _nonzero(r[f"s{i}"]) for i, c in enumerate(cols)}
     elif kind == "robust":
-        q = quantile_table(df, cols, [0.25, 0.5, 0.75], method=method)
+        q = quantile_table(df, cols, [0.25, 0.5, 0.75])
         centre = {c: q[c][1] for c in cols}
         scale = {c: _nonzero(None if q[c][0] is None else q[c][2] - q[c][0]) for c in cols}
     else:
@@ -211,7 +211,7 @@ def settle_run_ends(values: list[float], n: int) -> list[float]:
 
 
 def fit_quantile_scaler(
-    df: DataFrame, cols: Sequence[str], n_quantiles: int = 1000, output: str = "uniform", method: str = "auto"
+    df: DataFrame, cols: Sequence[str], n_quantiles: int = 1000, output: str = "uniform"
 ) -> QuantileScalerModel:
     """Fit ``min(n_quantiles, n)`` reference quantiles per column over all rows."""
     cols = list(cols)
@@ -227,7 +227,7 @@ def fit_quantile_scaler(
     for n, group in by_n.items():
         m = min(n_quantiles, n)
         probs = [0.5] if m == 1 else [j / (m - 1) for j in range(m)]
-        table = quantile_table(df, group, probs, method=method)
+        table = quantile_table(df, group, probs)
         for c in group:
             refs[c] = settle_run_ends([float(v) for v in table[c]], n)
     return QuantileScalerModel(refs, output=output)

@@ -83,6 +83,14 @@ def test_profile_long_sections(odd):
     assert sections == {"info", "summary", "value_counts"}
 
 
+def test_profile_long_counts_every_column(spark):
+    df = spark.createDataFrame([("NULL", 1.5), (None, 1.5), ("a", None)], "g string, x double")
+    counts = {(r["column_name"], r["statistic"]): r["value"] for r in profile_long(df).where("section = 'value_counts'").collect()}
+    assert counts == {
+        ("g", "count:NULL"): "1", ("g", "missing"): "1", ("g", "count:a"): "1", ("x", "count:1.5"): "2", ("x", "missing"): "1"
+    }
+
+
 def test_histogram_edges(spark):
     df = spark.createDataFrame([(float(v),) for v in range(11)], "x double")
     assert [r["count"] for r in ex.histogram(df, ["x"], bins=5).orderBy("bin").collect()] == [2, 2, 2, 2, 3]

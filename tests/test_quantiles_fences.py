@@ -12,8 +12,7 @@ from tabulus.operators.quantiles import approx_quantiles, exact_quantiles, quant
 
 def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double")
-    for method in ("percentile", "banded", "auto"):
-        assert quantile_values(df, "x", [0.25, 0.75], method=method) == [1.75, 3.25]
+    assert quantile_values(df, "x", [0.25, 0.75]) == [1.75, 3.25]
 
 
 def test_missing_and_nan_are_skipped(spark):
@@ -23,20 +22,20 @@ def test_missing_and_nan_are_skipped(spark):
 
 def test_empty_group_gives_null(spark):
     df = spark.createDataFrame([("a", None), ("b", 1.0)], "g string, x double")
-    rows = {r["g"]: r["value"] for r in exact_quantiles(df, ["x"], [0.5], by=["g"], method="banded").collect()}
+    rows = {r["g"]: r["value"] for r in exact_quantiles(df, ["x"], [0.5], by=["g"]).collect()}
     assert rows == {"a": None, "b": 1.0}
 
 
-@pytest.mark.parametrize("method", ["banded", "percentile"])
-def test_grouped_quantiles_match_numpy(spark, method):
+@pytest.mark.parametrize("probs", [[0.0, 0.1, 0.25, 0.5, 0.9, 0.999, 1.0], [i / 999 for i in range(1000)]])
+def test_grouped_quantiles_match_numpy(spark, probs):
     rng = np.random.default_rng(7)
     vals = rng.integers(0, 5000, 30000).astype(float)
     groups = rng.integers(0, 3, 30000)
     # One group holds most rows, as a hot key would.
     groups[:20000] = 0
     df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)], "g int, x double")
-    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.999, 1.0]
-    got = exact_quantiles(df, ["x"], probs, by=["g"], method=method, accuracy=500).collect()
+    got = exact_quantiles(df, ["x"], probs, by=["g"]).collect()
+    assert len(got) == 3 * len(probs)
     for r in got:
         want = np.quantile(vals[groups == r["g"]], r["prob"])
         assert r["value"] == pytest.approx(want, rel=1e-12)
