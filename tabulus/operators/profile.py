@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulus.functions.columns import clean_value, is_missing, is_numeric, numeric_columns, ref
+from tabulus.functions.columns import clean_double, clean_value, is_missing, is_numeric, numeric_columns, ref
 from tabulus.operators.quantiles import COLUMN, PROB, VALUE, exact_quantiles, long_values
 from tabulus.operators.ranking import row_number_within
 from tabulus.session import literal_table
@@ -149,6 +149,42 @@ def feature_kinds(df: DataFrame, cols: Sequence[str], max_distinct: int = CATEGO
     return {r["feature"]: r["kind"] for r in classify_features(df, cols, max_distinct).collect()}
 
 
+def value_drift(df: DataFrame, new: Column) -> DataFrame:
+    """How far each column's values moved between the old rows and the ``new`` ones.
+
+    ``drift`` is half the summed difference of the values' shares, missing
+    counted as one more value: 0 for equal distributions, 1 for disjoint ones,
+    NULL if either side has no rows.
+    """
+    values = []
+    for f in df.schema.fields:
+        # Adding 0.0 turns -0.0 into 0.0, which would read differently as text.
+        v = clean_double(df, f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else ref(f.name)
+        values.append(F.struct(F.lit(f.name).alias("column_name"), v.cast("string").alias("value")))
+    counted = (
+        df.select(new.alias("_new"), F.explode(F.array(*values)).alias("_v"))
+        .groupBy("_v.column_name", "_v.value")
+        .agg(F.count_if(~F.col("_new")).alias("old"), F.count_if("_new").alias("new"))
+    )
+    rows = df.agg(F.count_if(~new).alias("old"), F.count_if(new).alias("new")).first()
+    share = {k: F.col(k) / F.lit(rows[k] or None).cast("double") for k in ("old", "new")}
+    known = F.col("value").isNotNull()
+    counts = {
+        "missing_old": F.sum(F.when(~known, F.col("old"))),
+        "missing_new": F.sum(F.when(~known, F.col("new"))),
+        "distinct_old": F.count_if(known & (F.col("old") > 0)),
+        "distinct_new": F.count_if(known & (F.col("new") > 0)),
+        "unseen": F.count_if(known & (F.col("old") == 0)),
+    }
+    moved = counted.groupBy("column_name").agg(
+        *[c.alias(name) for name, c in counts.items()], (F.sum(F.abs(share["old"] - share["new"])) / 2).alias("drift")
+    )
+    names = literal_table(df.sparkSession, [(c,) for c in df.columns], "column_name string")
+    return names.join(moved, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "drift"
+    )
+
+
 def profile_table(df: DataFrame, value_count_cols: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Shape and types, missing counts, value counts and the numeric summary.
 
@@ -216,4 +252,5 @@ __all__ = [
     "profile_table",
     "table_info",
     "value_counts",
+    "value_drift",
 ]

@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "approx_distinct_counts": parcels.approx_distinct_counts,
         "describe_range": parcels.describe_range,
         "profile_table": parcels.profile_table,
+        "column_drift": parcels.column_drift,
         "column_quantiles": parcels.column_quantiles,
         "approx_quantiles": parcels.approx_column_quantiles,
         "fence_outliers": parcels.fence_outliers,

@@ -72,10 +72,16 @@ def describe_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shape, types, missing counts, text value counts and numeric summary."""
+    """Shape, types, missing counts, value counts and numeric summary."""
     return pr.profile_long(parcels(spark, source_dir))
 
 
+def column_drift(spark: SparkSession, source_dir: str, since: str = "2017-01-01 00:00:00") -> DataFrame:
+    """How far every parcel column moved at the turn of the year, to tell whether an old model still fits."""
+    df = parcels(spark, source_dir)
+    return pr.value_drift(df, F.col("recorded_at") >= F.lit(since).cast(df.schema["recorded_at"].dataType))
+
+
 def column_quantiles(spark: SparkSession, source_dir: str, probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Exact quartiles of value and area per county."""
     q = exact_quantiles(parcels(spark, source_dir), [VALUE, AREA], list(probs), by=["fips"])

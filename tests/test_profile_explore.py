@@ -12,6 +12,7 @@ from tabulus.operators.profile import (
     distinct_counts,
     null_counts,
     profile_long,
+    value_drift,
     table_info,
     value_counts,
 )
@@ -91,6 +92,14 @@ def test_profile_long_counts_every_column(spark):
     }
 
 
+def test_value_drift(spark):
+    rows = [("NULL", 0.0, False), (None, -0.0, False), ("a", float("nan"), True), ("NULL", 0.0, True)]
+    df = spark.createDataFrame(rows, "g string, x double, late boolean")
+    got = {r[0]: tuple(r)[1:] for r in value_drift(df, F.col("late")).collect()}
+    assert got == {"g": (1, 0, 1, 2, 1, 0.5), "x": (0, 1, 1, 1, 0, 0.5), "late": (0, 0, 1, 1, 1, 1.0)}
+    assert [tuple(r)[1:] for r in value_drift(df.limit(0), F.col("late")).collect()] == [(0, 0, 0, 0, 0, None)] * 3
+
+
 def test_histogram_edges(spark):
     df = spark.createDataFrame([(float(v),) for v in range(11)], "x double")
     assert [r["count"] for r in ex.histogram(df, ["x"], bins=5).orderBy("bin").collect()] == [2, 2, 2, 2, 3]
