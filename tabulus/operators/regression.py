@@ -12,8 +12,8 @@ Hessian) reaches the driver, where a small dense solve finishes the job.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -89,6 +89,29 @@ class Moments:
     cov_xy: np.ndarray
     var_y: float
 
+    def subset(self, idx: Sequence[int]) -> Moments:
+        """The moments of some of the features, in the order of ``idx``."""
+        idx = list(idx)
+        return replace(
+            self,
+            features=[self.features[i] for i in idx],
+            mean_x=self.mean_x[idx],
+            cov_xx=self.cov_xx[np.ix_(idx, idx)],
+            cov_xy=self.cov_xy[idx],
+        )
+
+    def spreads(self) -> np.ndarray:
+        """Population standard deviation per feature; 1 for a constant one."""
+        spread = np.sqrt(np.clip(np.diag(self.cov_xx), 0.0, None))
+        return np.where(spread > 0, spread, 1.0)
+
+    def standardized(self) -> Moments:
+        """The moments after scaling every feature to mean 0 and deviation 1."""
+        s = self.spreads()
+        return replace(
+            self, mean_x=np.zeros(len(s)), cov_xx=self.cov_xx / np.outer(s, s), cov_xy=self.cov_xy / s
+        )
+
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cond = F.lit(True)
@@ -133,39 +156,35 @@ def moments(df: DataFrame, features: Sequence[str], target: str) -> Moments:
     return Moments(features, n, mean[:p], float(mean[p]), cov[:p, :p], cov[:p, p].copy(), float(cov[p, p]))
 
 
-def _subset(m: Moments, idx: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    idx = list(idx)
-    return m.cov_xx[np.ix_(idx, idx)], m.cov_xy[idx], m.mean_x[idx]
+def linear_model(m: Moments, solve: Callable[[Moments], tuple[np.ndarray, float]]) -> LinearModel:
+    """The fit that ``solve`` makes of moments already at hand."""
+    w, b = solve(m)
+    return LinearModel(list(m.features), [float(v) for v in w], float(b), m.n)
 
 
-def ols_from_moments(m: Moments, idx: Sequence[int] | None = None) -> tuple[np.ndarray, float]:
-    """Least squares with an intercept on the features ``idx``; minimum-norm
-    solution when the features are collinear.
+def ols_from_moments(m: Moments) -> tuple[np.ndarray, float]:
+    """Least squares with an intercept; minimum-norm solution when the
+    features are collinear.
 
     Collinearity is judged on the correlation matrix, so a feature's unit of
     measure never decides whether it takes part.
     """
-    idx = list(range(len(m.features))) if idx is None else list(idx)
-    cxx, cxy, mx = _subset(m, idx)
-    if not idx:
+    if not m.features:
         return np.zeros(0), float(m.mean_y)
-    spread = np.sqrt(np.diag(cxx))
-    spread = np.where(spread > 0, spread, 1.0)
-    sizes, axes = np.linalg.eigh(cxx / np.outer(spread, spread))
+    spread = m.spreads()
+    sizes, axes = np.linalg.eigh(m.cov_xx / np.outer(spread, spread))
     used = sizes > 1e-12 * max(1.0, sizes[-1])
-    w = axes[:, used] @ ((axes[:, used].T @ (cxy / spread)) / sizes[used]) / spread
+    w = axes[:, used] @ ((axes[:, used].T @ (m.cov_xy / spread)) / sizes[used]) / spread
     if not used.all():
         # Moving along these directions changes no prediction: take the part of
         # the solution that is at right angles to them.
         idle, _ = np.linalg.qr(axes[:, ~used] / spread[:, None])
         w = w - idle @ (idle.T @ w)
-    return w, float(m.mean_y - mx @ w)
+    return w, float(m.mean_y - m.mean_x @ w)
 
 
 def fit_ols(df: DataFrame, features: Sequence[str], target: str) -> LinearModel:
-    m = moments(df, features, target)
-    w, b = ols_from_moments(m)
-    return LinearModel(list(features), [float(v) for v in w], b, m.n)
+    return linear_model(moments(df, features, target), ols_from_moments)
 
 
 def ridge_from_moments(m: Moments, alpha: float) -> tuple[np.ndarray, float]:
@@ -197,15 +216,11 @@ def lasso_from_moments(m: Moments, alpha: float, tol: float = 1e-12, max_iter: i
 
 
 def fit_lasso(df: DataFrame, features: Sequence[str], target: str, alpha: float = 1.0) -> LinearModel:
-    m = moments(df, features, target)
-    w, b = lasso_from_moments(m, alpha)
-    return LinearModel(list(features), [float(v) for v in w], b, m.n)
+    return linear_model(moments(df, features, target), lambda m: lasso_from_moments(m, alpha))
 
 
 def fit_ridge(df: DataFrame, features: Sequence[str], target: str, alpha: float = 1.0) -> LinearModel:
-    m = moments(df, features, target)
-    w, b = ridge_from_moments(m, alpha)
-    return LinearModel(list(features), [float(v) for v in w], b, m.n)
+    return linear_model(moments(df, features, target), lambda m: ridge_from_moments(m, alpha))
 
 
 # ---------------------------------------------------------------- Tweedie
@@ -213,12 +228,15 @@ def fit_ridge(df: DataFrame, features: Sequence[str], target: str, alpha: float
 
 @dataclass
 class TweedieModel:
+    """A fitted mean; ``deviance`` is the mean unit deviance over the fitted rows."""
+
     features: list[str]
     coef: list[float]
     intercept: float
     n: int
     power: float
     alpha: float
+    deviance: float | None = None
 
     def predict_expr(self, df: DataFrame) -> Column:
         eta = F.lit(float(self.intercept))
@@ -227,91 +245,128 @@ class TweedieModel:
         return eta if self.power == 0 else F.exp(eta)
 
 
+def unit_deviance(y: Column, mu: Column, power: float) -> Column:
+    """Tweedie unit deviance of positive ``y`` for ``power >= 1``."""
+    if power == 1:
+        return 2.0 * (y * F.log(y / mu) - y + mu)
+    if power == 2:
+        return 2.0 * (F.log(mu / y) + y / mu - 1.0)
+    return 2.0 * (
+        F.pow(y, F.lit(2.0 - power)) / ((1 - power) * (2 - power))
+        - y * F.pow(mu, F.lit(1.0 - power)) / (1 - power)
+        + F.pow(mu, F.lit(2.0 - power)) / (2 - power)
+    )
+
+
+def _newton_step(gradient: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The Newton step where the surface is convex, else the scoring step.
+
+    Above power 2 the observed Hessian can have negative directions far from
+    the optimum; its expectation never has.  Directions without any curvature
+    (constant or collinear features) are left alone.
+    """
+    lowest = np.linalg.eigvalsh(observed)[0]
+    h = observed if lowest > -1e-9 * np.abs(observed).max() else expected
+    return np.linalg.lstsq(h, gradient, rcond=1e-12)[0]
+
+
 def fit_tweedie(
     df: DataFrame,
     features: Sequence[str],
     target: str,
     power: float = 0.0,
     alpha: float = 1.0,
-    tol: float = 1e-10,
+    tol: float = 1e-6,
     max_iter: int = 100,
 ) -> TweedieModel:
     """Minimise ``(1 / 2n) sum d_p(y, mu) + alpha / 2 * |w|^2``.
 
     Power 0 is the normal family with an identity link: ridge, solved from one
-    covariance aggregate.  For ``1 <= power < 2`` the link is log and rows need
-    ``y > 0`` for ``power >= 1``; the fit runs damped Newton steps, each
-    one aggregate of the gradient and Hessian over the rows.
+    covariance aggregate.  From power 1 (Poisson) over 2 (gamma) to 3 (inverse
+    Gaussian) and beyond the link is log and only rows with ``y > 0`` count.
+    That fit runs damped Newton steps, each one aggregate over the rows, on
+    standardised features and a target divided by its mean, so that neither
+    units nor offsets decide how well it converges.
     """
     features = list(features)
     if power == 0:
         m = moments(df, features, target)
         w, b = ridge_from_moments(m, alpha)
         return TweedieModel(features, [float(v) for v in w], b, m.n, power, alpha)
-    if not (1.0 <= power < 2.0):
-        raise ValueError("log-link Tweedie fits support 1 <= power < 2")
+    if power < 1.0:
+        raise ValueError("a Tweedie power is 0 or at least 1")
     rows = complete_rows(df, [*features, target])
     rows = rows.where(clean_double(rows, target) > 0)
-    xs = [clean_double(rows, f) for f in features]
-    y = clean_double(rows, target)
     p = len(features)
-    base = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("my")).first()
+    raw = [clean_double(rows, f) for f in features]
+    base = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(clean_double(rows, target)).alias("my"),
+        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(raw)],
+        *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(raw)],
+    ).first()
     n = int(base["n"])
     if n == 0:
         return TweedieModel(features, [0.0] * p, float("nan"), 0, power, alpha)
-    beta = np.zeros(p + 1)
-    beta[0] = math.log(base["my"])
-    design = [F.lit(1.0)] + xs
-
-    def objective_and_derivs(b: np.ndarray, with_derivs: bool = True):
+    unit = base["my"]
+    centre = np.array([base[f"m{i}"] for i in range(p)])
+    spread = np.array([base[f"s{i}"] or 1.0 for i in range(p)])
+    y = clean_double(rows, target) / F.lit(unit)
+    design = [F.lit(1.0)] + [(x - F.lit(float(c))) / F.lit(float(s)) for x, c, s in zip(raw, centre, spread)]
+    # The penalty of the stated problem, in the units of the scaled one.
+    penalty = np.concatenate([[0.0], alpha * unit ** (power - 2.0) / spread**2])
+    pairs = [(i, j) for i in range(p + 1) for j in range(i, p + 1)]
+
+    def measure(b: np.ndarray):
+        """Objective, gradient, observed and expected Hessian, deviance."""
         eta = F.lit(float(b[0]))
-        for j in range(p):
-            eta = eta + F.lit(float(b[j + 1])) * xs[j]
-        mu = F.exp(eta)
-        if power == 1.0:
-            dev = 2.0 * (F.when(y > 0, y * F.log(y / mu)).otherwise(0.0) - y + mu)
-        else:
-            dev = 2.0 * (
-                F.pow(y, 2.0 - power) / ((1 - power) * (2 - power))
-                - y * F.pow(mu, 1.0 - power) / (1 - power)
-                + F.pow(mu, 2.0 - power) / (2 - power)
-            )
-        aggs = [F.avg(dev).alias("dev")]
-        if with_derivs:
-            r_ = F.pow(mu, 1.0 - power) * (mu - y)
-            wgt = (2.0 - power) * F.pow(mu, 2.0 - power) - (1.0 - power) * y * F.pow(mu, 1.0 - power)
-            for i in range(p + 1):
-                aggs.append(F.avg(design[i] * r_).alias(f"g{i}"))
-                for j in range(i, p + 1):
-                    aggs.append(F.avg(design[i] * design[j] * wgt).alias(f"h{i}_{j}"))
-        r = rows.agg(*aggs).first()
-        obj = 0.5 * r["dev"] + 0.5 * alpha * float(b[1:] @ b[1:])
-        if not with_derivs:
-            return obj, None, None
-        g = np.array([r[f"g{i}"] for i in range(p + 1)])
-        g[1:] += alpha * b[1:]
-        h = np.zeros((p + 1, p + 1))
-        for i in range(p + 1):
-            for j in range(i, p + 1):
-                h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-        h[1:, 1:] += alpha * np.eye(p)
-        return obj, g, h
-
-    obj, g, h = objective_and_derivs(beta)
+        for x, c in zip(design[1:], b[1:]):
+            eta = eta + F.lit(float(c)) * x
+        point = rows.select(y.alias("y"), F.exp(eta).alias("mu"), *[x.alias(f"x{i}") for i, x in enumerate(design)])
+        low = F.pow("mu", F.lit(1.0 - power))
+        high = low * F.col("mu")
+        point = point.select(
+            "*",
+            unit_deviance(F.col("y"), F.col("mu"), power).alias("dev"),
+            (high - low * F.col("y")).alias("slope"),
+            ((2.0 - power) * high - (1.0 - power) * F.col("y") * low).alias("observed"),
+            high.alias("expected"),
+        )
+        r = point.agg(
+            F.avg("dev").alias("dev"),
+            *[F.avg(F.col(f"x{i}") * F.col("slope")).alias(f"g{i}") for i in range(p + 1)],
+            *[
+                F.avg(F.col(f"x{i}") * F.col(f"x{j}") * F.col(kind)).alias(f"{kind}{i}_{j}")
+                for kind in ("observed", "expected")
+                for i, j in pairs
+            ],
+        ).first()
+        hessians = []
+        for kind in ("observed", "expected"):
+            h = np.diag(penalty)
+            for i, j in pairs:
+                h[i, j] += r[f"{kind}{i}_{j}"]
+                h[j, i] = h[i, j]
+            hessians.append(h)
+        gradient = np.array([r[f"g{i}"] for i in range(p + 1)]) + penalty * b
+        return 0.5 * r["dev"] + 0.5 * float(penalty @ b**2), gradient, *hessians, r["dev"]
+
+    beta = np.zeros(p + 1)
+    objective, *slopes, deviance = measure(beta)
     for _ in range(max_iter):
-        step = np.linalg.solve(h, g)
-        t = 1.0
-        # One aggregate per trial point gives the objective and the next
-        # gradient and Hessian together; halve the step until it descends.
+        step = _newton_step(*slopes)
+        # Each trial point also yields the next derivatives; halve the step
+        # until the objective descends, up to the rounding of its sum.
         while True:
-            cand = beta - t * step
-            new_obj, new_g, new_h = objective_and_derivs(cand)
-            if new_obj <= obj or t < 1e-8:
+            trial = beta - step
+            trial_objective, *trial_slopes, trial_deviance = measure(trial)
+            moved = float(np.max(np.abs(step)))
+            if trial_objective <= objective + 1e-12 * abs(objective) or not moved >= tol:
                 break
-            t /= 2.0
-        moved = float(np.max(np.abs(cand - beta)))
-        improvement = obj - new_obj
-        beta, obj, g, h = cand, new_obj, new_g, new_h
-        if moved < 1e-10 * (1 + float(np.max(np.abs(beta)))) or abs(improvement) <= tol * max(1.0, abs(obj)) * 1e-3:
+            step = step / 2.0
+        beta, objective, slopes, deviance = trial, trial_objective, trial_slopes, trial_deviance
+        if not moved >= tol:
             break
-    return TweedieModel(features, [float(v) for v in beta[1:]], float(beta[0]), n, power, alpha)
+    w = beta[1:] / spread
+    intercept = float(beta[0] + math.log(unit) - centre @ w)
+    return TweedieModel(features, [float(v) for v in w], intercept, n, power, alpha, deviance * unit ** (2.0 - power))

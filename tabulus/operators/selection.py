@@ -9,7 +9,7 @@ number of rounds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double
 from tabulus.operators.correlation import pearson
-from tabulus.operators.regression import moments, ols_from_moments
+from tabulus.operators.regression import Moments, moments, ols_from_moments
 from tabulus.session import literal_table
 
 PERFECT_TOLERANCE = 1e-12
 
+#: Coefficients and intercept of a linear fit to given moments.
+Solver = Callable[[Moments], tuple[np.ndarray, float]]
+
 
 def f_scores(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """``(feature, position, n, r, f_score, perfect, rank)`` per feature.
@@ -68,29 +71,32 @@ def kbest_table(scores: DataFrame, k: int) -> DataFrame:
     )
 
 
-def rfe_order(df: DataFrame, features: Sequence[str], target: str, standardize: bool = True) -> list[str]:
+def elimination_order(m: Moments, solve: Solver = ols_from_moments) -> list[int]:
+    """Positions of the features in elimination order, last survivor last.
+
+    Each round fits the remaining features with ``solve`` and removes the one
+    with the smallest absolute coefficient (the earlier column on a tie).
+    """
+    remaining = list(range(len(m.features)))
+    order: list[int] = []
+    while remaining:
+        w, _ = solve(m.subset(remaining))
+        order.append(remaining.pop(int(np.argmin(np.abs(w)))))
+    return order
+
+
+def rfe_order(
+    df: DataFrame, features: Sequence[str], target: str, standardize: bool = True, solve: Solver = ols_from_moments
+) -> list[str]:
     """Features in elimination order, last survivor last.
 
-    Each round fits least squares with an intercept on the remaining
-    features and removes the one with the smallest absolute coefficient
-    (the earlier column on a tie).  With ``standardize`` the coefficients are
-    those of features scaled by their population std, which is what ranks
-    features measured in different units fairly.
+    ``solve`` is the estimator that judges them: least squares, or a lasso or
+    ridge fit of given strength.  With ``standardize`` the features are first
+    scaled by their population deviation, which is what ranks features
+    measured in different units fairly.
     """
-    features = list(features)
     m = moments(df, features, target)
-    scale = np.sqrt(np.clip(np.diag(m.cov_xx), 0.0, None)) if standardize else np.ones(len(features))
-    scale = np.where(scale > 0, scale, 1.0)
-    remaining = list(range(len(features)))
-    order: list[str] = []
-    while len(remaining) > 1:
-        w, _ = ols_from_moments(m, remaining)
-        size = np.abs(w * scale[remaining])
-        drop_pos = int(np.argmin(size))  # argmin keeps the earliest on ties
-        order.append(features[remaining[drop_pos]])
-        remaining.pop(drop_pos)
-    order.append(features[remaining[0]])
-    return order
+    return [m.features[i] for i in elimination_order(m.standardized() if standardize else m, solve)]
 
 
 def rfe_ranking(df: DataFrame, features: Sequence[str], target: str, keep: int = 1, standardize: bool = True) -> DataFrame:

@@ -253,19 +253,21 @@ def stratified_split(
     names: Sequence[str] = ("test", "train"),
     bucket_bits: int = 10,
     out_col: str = "split",
+    min_rows: int = 2,
 ) -> DataFrame:
     """Train / test split that keeps each stratum's share.
 
     Overall ``n_test = ceil(test_size * n)``; quotas per stratum follow
     :func:`stratified_quotas`.  Only the per-stratum counts (one row per
-    class) come to the driver.  A stratum with a single row is an error.
+    class) come to the driver.  A stratum of fewer than ``min_rows`` rows is an
+    error; with 1 a single row goes wherever its quota puts it.
     """
     counts = {r[0]: r[1] for r in df.groupBy(ref(stratum)).count().collect()}
     if None in counts:
         raise ValueError(f"stratum column {stratum!r} has missing values")
-    small = [c for c, m in counts.items() if m < 2]
+    small = [c for c, m in counts.items() if m < min_rows]
     if small:
-        raise ValueError(f"strata with a single row cannot be split: {small[:5]}")
+        raise ValueError(f"strata with fewer than {min_rows} rows cannot be split: {small[:5]}")
     n = sum(counts.values())
     quotas = stratified_quotas(counts, math.ceil(float(test_size) * n))
     spark = df.sparkSession

@@ -6,6 +6,8 @@ The usual model is ``hwy = a + b * displ`` over rows where both are present.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,20 @@ from tabulus.operators.correlation import pair_stats
 from tabulus.operators.metrics import baseline_comparison as comparison_rows
 from tabulus.operators.metrics import score
 from tabulus.operators.profile import classify_features
-from tabulus.operators.regression import complete_rows, fit_line, line_fit
-from tabulus.operators.selection import f_scores, select_k_best
+from tabulus.operators.regression import (
+    complete_rows,
+    fit_line,
+    lasso_from_moments,
+    line_fit,
+    linear_model,
+    moments,
+    ols_from_moments,
+    ridge_from_moments,
+)
+from tabulus.operators.selection import elimination_order, f_scores, select_k_best
 from tabulus.operators.splits import stratified_split
+from tabulus.operators.tables import apply_selection
+from tabulus.session import literal_table
 from tabulus.sources.tables import read_table
 
 X, Y = "displ", "hwy"
@@ -142,3 +155,46 @@ def fit_curve(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.lit(fit["intercept"]) + F.lit(fit["slope"]) * F.col(X)).alias("yhat"),
         F.lit(fit["ybar"]).cast("double").alias("yhat_baseline"),
     )
+
+
+#: Ways to fit mileage; a Tweedie fit of power 0 is a ridge fit.
+ESTIMATORS = {
+    "ols": ols_from_moments,
+    "lasso": partial(lasso_from_moments, alpha=1.0),
+    "tweedie": partial(ridge_from_moments, alpha=1.0),
+}
+
+
+def mileage_feature_models(spark: SparkSession, source_dir: str, keep: int = 2, seed: int = 123) -> DataFrame:
+    """Does the choice of estimator change which features explain mileage?
+
+    The split keeps each mileage's share in train and test.  Each estimator
+    eliminates standardised features on train until ``keep`` are left, is
+    fitted again on a table reduced to those, and is scored on both splits.
+    One covariance matrix of the train rows serves every fit.
+    """
+    features = ["displ", "year", "cyl", "cty"]
+    rows = complete_rows(cars(spark, source_dir), [*features, Y])
+    split = stratified_split(rows, ["vehicle_id"], Y, seed=seed, min_rows=1).select(*features, Y, "split")
+    m = moments(split.where(F.col("split") == "train"), features, Y)
+    spread = m.spreads()
+    out = None
+    for name, solve in ESTIMATORS.items():
+        chosen = sorted(elimination_order(m.standardized(), solve)[-keep:])
+        kept = [features[i] for i in chosen]
+        selection = literal_table(spark, [(f, f in kept) for f in features], "feature string, selected boolean")
+        reduced = apply_selection(split, selection, keep=[Y, "split"])
+        model = linear_model(m.standardized().subset(chosen), solve)
+        model.coef = [w / float(spread[i]) for w, i in zip(model.coef, chosen)]
+        model.intercept -= sum(w * float(m.mean_x[i]) for w, i in zip(model.coef, chosen))
+        scored = score(reduced.withColumn("yhat", model.predict_expr(reduced)), Y, "yhat", by=["split"]).select(
+            F.lit(name).alias("estimator"),
+            "split",
+            "n",
+            F.array(*[F.lit(f) for f in kept]).alias("features"),
+            "rmse",
+            "baseline_rmse",
+            (F.col("rmse") < F.col("baseline_rmse")).alias("better"),
+        )
+        out = scored if out is None else out.unionByName(scored)
+    return out

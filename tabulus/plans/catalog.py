@@ -31,6 +31,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "property_value_model": properties.property_value_model,
         "kbest_properties": properties.kbest_properties,
         "rfe_properties": properties.rfe_properties,
+        "skewed_value_models": properties.skewed_value_models,
+        "predict_new_roll": properties.predict_new_roll,
         "explore_properties_report": properties.explore_properties_report,
         # raw parcel records
         "table_info": parcels.table_info,
@@ -40,6 +42,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "describe_range": parcels.describe_range,
         "profile_table": parcels.profile_table,
         "column_drift": parcels.column_drift,
+        "lot_value_model": parcels.lot_value_model,
         "column_quantiles": parcels.column_quantiles,
         "approx_quantiles": parcels.approx_column_quantiles,
         "fence_outliers": parcels.fence_outliers,
@@ -88,6 +91,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "pair_level_stats": cars.pair_level_stats,
         "pair_regressions": cars.pair_regressions,
         "pair_joint": cars.pair_joint,
+        "mileage_feature_models": cars.mileage_feature_models,
         "fit_curve": cars.fit_curve,
         # districts
         "ols_multi": districts.ols_multi,

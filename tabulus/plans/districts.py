@@ -143,7 +143,7 @@ def polynomial_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     mom = moments(wide, degree2, TARGET)
     results = []
     for name, idx in (("linear", [0, 1, 2]), ("degree2", list(range(len(degree2))))):
-        w, _ = ols_from_moments(mom, idx)
+        w, _ = ols_from_moments(mom.subset(idx))
         sse = max(mom.n * (mom.var_y - float(w @ mom.cov_xy[idx])), 0.0) if mom.n else None
         rmse = math.sqrt(sse / mom.n) if mom.n else None
         r2 = 1.0 - sse / (mom.n * mom.var_y) if mom.n and mom.var_y > 0 else None

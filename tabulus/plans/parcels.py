@@ -7,21 +7,23 @@ with its declared schema.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulus.functions.columns import amount_per_year, clean_double, log10_positive
+from tabulus.functions.columns import amount_per_year, clean_double, log10_positive, nan_to_null
 from tabulus.operators import explore as ex
 from tabulus.operators import profile as pr
 from tabulus.operators.correlation import corr_matrix, corr_t_stats
 from tabulus.operators.fences import iqr_fence
 from tabulus.operators.impute import impute_mode
 from tabulus.operators.metrics import better_than_baseline, line_scores
-from tabulus.operators.quantiles import approx_quantiles, exact_quantiles
-from tabulus.operators.regression import line_fit
+from tabulus.operators.quantiles import _null_safe_join, approx_quantiles, exact_quantiles
+from tabulus.operators.regression import Moments, line_fit, ols_from_moments
 from tabulus.operators.scaling import power_transform
 from tabulus.operators.selection import f_scores
-from tabulus.operators.splits import hash_split
+from tabulus.operators.splits import exact_split, hash_split
 from tabulus.sources.tables import read_table
 
 KEYS = ["parcel_id", "recorded_at"]
@@ -224,3 +226,62 @@ def approx_split(spark: SparkSession, source_dir: str, seed: int = 123) -> DataF
     df = parcels(spark, source_dir).select(*KEYS)
     return hash_split(df, KEYS, (("test", 0.20), ("validate", 0.24), ("train", 0.56)), seed=seed)
 
+
+def _fit_county(splits: pd.DataFrame) -> pd.DataFrame:
+    """Fit one county on its train moments and score each of its splits.
+
+    ``splits`` has one row of moments per split, so it never holds more than
+    two rows.  The errors follow from the moments as well.
+    """
+    out = splits[["fips", "split", "n"]].copy()
+    out["baseline_rmse"] = np.sqrt(splits["vyy"])
+    train = splits[splits["split"] == "train"]
+    if train.empty:
+        return out.assign(intercept=np.nan, area_slope=np.nan, lot_slope=np.nan, rmse=np.nan)
+
+    def read(r) -> Moments:
+        cov = np.array([[r.v11, r.v12], [r.v12, r.v22]])
+        return Moments(["area", "lot"], int(r.n), np.array([r.m1, r.m2]), r.my, cov, np.array([r.c1, r.c2]), r.vyy)
+
+    w, b = ols_from_moments(read(train.iloc[0]))
+    errors = []
+    for r in splits.itertuples():
+        m = read(r)
+        if r.split == "train":
+            left = m.var_y - max(float(w @ m.cov_xy), 0.0)
+        else:
+            left = m.var_y - 2 * w @ m.cov_xy + w @ m.cov_xx @ w + (m.mean_y - b - m.mean_x @ w) ** 2
+        errors.append(np.sqrt(max(float(left), 0.0)))
+    return out.assign(intercept=b, area_slope=w[0], lot_slope=w[1], rmse=errors)
+
+
+def lot_value_model(spark: SparkSession, source_dir: str, seed: int = 123) -> DataFrame:
+    """Does lot size help to explain assessed value, county by county?
+
+    Outliers in area, lot size and value are fenced within each county, a
+    fifth of the rest is held out, and value is fitted on area and lot size.
+    Rows are read into one set of moments per county and split; fits and
+    errors come from those.  ``n_missing_lot`` tells how many of the county's
+    records had no lot size to use.
+    """
+    lot = "lotsizesquarefeet"
+    df = parcels(spark, source_dir).select(*KEYS, *[nan_to_null(F.col(c)).alias(c) for c in ("fips", AREA, lot, VALUE)])
+    split = exact_split(iqr_fence(df, [AREA, lot, VALUE], by=["fips"]), KEYS, (0.2,), ("test", "train"), seed=seed, by=["fips"])
+    x1, x2, y = F.col(AREA), F.col(lot), F.col(VALUE)
+    moments = split.groupBy("fips", "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(a) for c, a in ((x1, "m1"), (x2, "m2"), (y, "my"))],
+        *[
+            F.covar_pop(a, b).alias(name)
+            for a, b, name in ((x1, x1, "v11"), (x1, x2, "v12"), (x2, x2, "v22"), (x1, y, "c1"), (x2, y, "c2"), (y, y, "vyy"))
+        ],
+    )
+    fits = moments.groupBy("fips").applyInPandas(
+        _fit_county,
+        "fips double, split string, n bigint, intercept double, area_slope double, lot_slope double, rmse double, baseline_rmse double",
+    )
+    missing = df.groupBy("fips").agg(F.count_if(F.col(lot).isNull()).alias("n_missing_lot"))
+    return _null_safe_join(fits, missing, ["fips"]).select(
+        "fips", "split", "n", "n_missing_lot", "intercept", "area_slope", "lot_slope", "rmse", "baseline_rmse",
+        (F.col("rmse") < F.col("baseline_rmse")).alias("better"),
+    )

@@ -9,6 +9,7 @@ and repeatable, and the modelling jobs fit on train only.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 
 import tabulus
@@ -21,22 +22,26 @@ from tabulus.functions.columns import amount_per_year, nan_to_null
 from tabulus.operators import explore as ex
 from tabulus.operators.correlation import pair_stats, subset_correlations
 from tabulus.operators.fences import iqr_fence
-from tabulus.operators.impute import fit_mode_imputer
+from tabulus.operators.impute import fit_mode_imputer, mode_values
 from tabulus.operators.metrics import score
 from tabulus.operators.profile import classify_features
 from tabulus.operators.regression import (
     complete_rows,
-    fit_lasso,
     fit_ols,
     fit_tweedie,
+    lasso_from_moments,
     line_fit,
+    linear_model,
+    moments,
+    ols_from_moments,
+    ridge_from_moments,
 )
 from tabulus.operators.scaling import scale_splits
 from tabulus.operators.selection import f_scores, kbest_table, rfe_ranking
 from tabulus.operators import tables as table_ops
 from tabulus.operators.splits import exact_split, take_sample
 from tabulus.operators.tables import mark_categorical
-from tabulus.session import materialize_small, scratch_path, shared_dir
+from tabulus.session import literal_table, materialize_small, scratch_path, shared_dir
 from tabulus.sources.cache import cached_extract, latest_complete
 from tabulus.sources.csv import read_csv, write_csv
 from tabulus.sources.tables import read_table
@@ -272,11 +277,11 @@ def estimator_comparison(spark: SparkSession, source_dir: str, seed: int = SEED)
     """Least squares, lasso (alpha 1) and Tweedie power 0 (ridge, alpha 1)
     fitted on train and scored on every split."""
     df = complete_rows(wrangle_features_target(spark, source_dir, seed), FEATURES)
-    train = df.where(F.col("split") == "train")
+    m = moments(df.where(F.col("split") == "train"), FEATURES, TARGET)
     models = {
-        "ols": fit_ols(train, FEATURES, TARGET),
-        "lasso": fit_lasso(train, FEATURES, TARGET, alpha=1.0),
-        "tweedie": fit_tweedie(train, FEATURES, TARGET, power=0.0, alpha=1.0),
+        "ols": linear_model(m, ols_from_moments),
+        "lasso": linear_model(m, lambda m: lasso_from_moments(m, alpha=1.0)),
+        "tweedie": linear_model(m, lambda m: ridge_from_moments(m, alpha=1.0)),
     }
     parts = []
     for name, m in models.items():
@@ -314,6 +319,66 @@ def rfe_properties(spark: SparkSession, source_dir: str, keep: int = 2) -> DataF
     return rfe_ranking(train, FEATURES, TARGET, keep=keep)
 
 
+def skewed_value_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gamma and inverse-Gaussian regressions of assessed value.
+
+    Value is positive and has a long right tail, so its spread grows with its
+    mean; both families allow for that, the second more strongly.
+    ``yearly_tax`` is left out because it is made from the value itself.
+    """
+    features = ["bedrooms", "bathrooms", "area"]
+    df = complete_rows(prepare_properties(spark, source_dir), [*features, TARGET]).where(F.col(TARGET) > 0)
+    out = None
+    for power in (2.0, 3.0):
+        m = fit_tweedie(df, features, TARGET, power=power, alpha=0.0)
+        scored = score(df.withColumn("yhat", m.predict_expr(df)), TARGET, "yhat").select(
+            F.lit(power).alias("power"),
+            "n",
+            F.lit(m.intercept).alias("intercept"),
+            *[F.lit(b).alias(f"b_{f}") for f, b in zip(m.features, m.coef)],
+            F.lit(m.deviance).cast("double").alias("deviance"),
+            "rmse",
+            "baseline_rmse",
+            (F.col("rmse") < F.col("baseline_rmse")).alias("better"),
+        )
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def fit_roll_model(old: DataFrame, features) -> DataFrame:
+    """What a value model learns from a closed roll, as a table to be saved:
+    ``(term, coefficient, fill)``, ``fill`` standing in for a missing feature.
+    """
+    kept = iqr_fence(old, [*features, TARGET])
+    fill = mode_values(kept, features)
+    m = fit_ols(kept, features, TARGET)
+    rows = [("intercept", m.intercept, None), *[(f, b, fill[f]) for f, b in zip(m.features, m.coef)]]
+    rows = rows if m.n else [(term, None, None) for term, _, _ in rows]
+    return literal_table(old.sparkSession, rows, "term string, coefficient double, fill double")
+
+
+def predict_new_roll(
+    spark: SparkSession, source_dir: str, start: datetime.datetime = datetime.datetime(2017, 1, 1)
+) -> DataFrame:
+    """Values of the records from ``start`` on, predicted from the older ones.
+
+    The model is saved once per extract and day, and predictions only read
+    the saved numbers: new records never change what was learned, and none is
+    left out for missing or extreme measures.
+    """
+    features = ["bedrooms", "bathrooms", "area"]
+    extract = acquire_properties(spark, source_dir)
+    is_new = F.col("recorded_at") >= F.lit(start).cast("timestamp_ntz")
+    build = latest_complete(spark, extract_path(spark, source_dir))
+    path = extract_path(spark, source_dir, "roll-model", start.isoformat(), build)
+    saved = cached_extract(spark, path, lambda: fit_roll_model(extract.where(~is_new), features), partitions=1)
+    model = {r["term"]: r for r in saved.collect()}
+    yhat = F.lit(model["intercept"]["coefficient"]).cast("double")
+    for f in features:
+        yhat = yhat + F.lit(model[f]["coefficient"]).cast("double") * F.coalesce(F.col(f), F.lit(model[f]["fill"]).cast("double"))
+    return extract.where(is_new).select(*KEYS, TARGET, yhat.alias("yhat")).withColumn("residual", F.col("yhat") - F.col(TARGET))
+
+
 # ---------------------------------------------------------------- exploration
 
 
