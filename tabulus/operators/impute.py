@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabulus.functions.columns import clean_value
 
@@ -16,17 +17,22 @@ def mode_values(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
 
     Counted as ``(column, value) -> count`` with map-side combining, so a hot
     value costs one partial count per task, and reduced to one winner per
-    column by ordering on ``(count desc, value asc)`` inside ``max_by``.
+    column by ordering on ``(count desc, value asc)`` inside ``min_by``.
     The driver receives one value per column.
     """
-    pairs = [F.struct(F.lit(c).alias("c"), clean_value(df, c).cast("string").alias("s"),
-                      clean_value(df, c).cast("double").alias("d")) for c in cols]
+    numeric = {c for c in cols if isinstance(df.schema[c].dataType, T.NumericType)}
+    pairs = [
+        F.struct(
+            F.lit(c).alias("c"),
+            clean_value(df, c).cast("string").alias("s"),
+            (clean_value(df, c) if c in numeric else F.lit(None)).cast("double").alias("d"),
+        )
+        for c in cols
+    ]
     long = df.select(F.explode(F.array(*pairs)).alias("kv")).select("kv.*").where(F.col("s").isNotNull())
     counts = long.groupBy("c", "d", "s").agg(F.count(F.lit(1)).alias("n"))
-    # Highest count first, then the smallest value: encode as a sortable struct.
-    best = counts.groupBy("c").agg(
-        F.max_by(F.struct("d", "s"), F.struct(F.col("n"), -F.col("d"))).alias("w")
-    )
+    # Highest count first, then the smallest value: numbers by size, text by its code points.
+    best = counts.groupBy("c").agg(F.min_by(F.struct("d", "s"), F.struct(-F.col("n"), F.col("d"), F.col("s"))).alias("w"))
     found = {r["c"]: r["w"] for r in best.collect()}
     out: dict[str, object] = {}
     for c in cols:

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabulus.operators.impute import impute_mode
 from tabulus.operators.regression import fit_line, fit_ols
 from tabulus.operators.scaling import fit_quantile_scaler
 from tabulus.operators.selection import rfe_order
+from tabulus.operators.tables import mark_categorical
 from tabulus.plans import parcels, properties
 from tabulus.sources.tables import read_table
 from tabulus.streaming.parcels import stream_intake_profile, stream_score_parcels
@@ -38,6 +40,13 @@ def test_constant_predictor_and_no_rows(spark):
     assert [r.yhat for r in empty.transform(df).collect()] == [None, None]
 
 
+def test_most_frequent_text_and_number_fill_the_gaps(spark):
+    df = spark.createDataFrame([("b", 10), ("a", 9), (None, None), ("b", 9), ("a", 10)], "t string, n int")
+    assert [tuple(r) for r in impute_mode(df, ["t", "n"]).collect()][2] == ("a", 9)
+    codes = mark_categorical(df.withColumn("n", F.col("n").cast("double")), ["n"])
+    assert [tuple(r) for r in impute_mode(codes, ["t", "n"]).collect()][2] == ("a", 9.0)
+
+
 def test_county_with_one_area_keeps_its_row(spark, small_dir, tmp_path):
     rows = read_table(spark, small_dir, "parcels")
     same = F.when(F.col("fips") == rows.select(F.max("fips")).first()[0], 1000.0).otherwise(F.col("calculatedfinishedsquarefeet"))
