@@ -1,13 +1,15 @@
 """Licence notices in text, by Dice coefficient over word pairs.
 
-A notice stands on a line of its own or is the whole text.  Lines and short
-texts are normalised to words and compared with templates by the pairs of
-neighbouring words they share.  Two sets whose sizes differ too much cannot
-reach the wanted coefficient, so most templates are never compared.
+A notice may stand anywhere in a text: on a line of its own, inside a longer
+one, or wrapped over several.  Texts are normalised to words, and stretches of
+them are compared with templates by the pairs of neighbouring words they share.
+The best stretch begins and ends with a pair of its template, and one with too
+few of them cannot reach the wanted coefficient, so few are ever compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,32 +51,88 @@ TEMPLATES = [
 ]
 
 
-def word_pairs(text: Column) -> Column:
-    """Distinct hashes of neighbouring words, lower-cased, letters and digits only."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+NOT_WORD = r"[^\p{L}\p{N}]+"
+
+
+def split_words(text: Column) -> Column:
+    """Words of a text, lower-cased, letters and digits only."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), NOT_WORD, " ")), " ")
+
+
+def word_pairs(words: Column) -> Column:
+    """Hashes of neighbouring words, in order."""
     following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
     pairs = F.zip_with(words, following, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
+    return F.filter(pairs, lambda p: p.isNotNull())
+
+
+def template_pairs(spark: SparkSession, templates: Sequence[tuple[str, str]], least: float) -> tuple[Column, list[int]]:
+    """Templates as constants, so no row works them out again, and all their pairs.
+
+    Each is a ``struct<license, pairs, fewest, longest>``: a stretch with less
+    than ``fewest`` of the pairs, or more than ``longest`` pairs in all, does
+    not reach ``least``.
+    """
+    made = spark.range(1).select(F.array(*[word_pairs(split_words(F.lit(text))) for _, text in templates])).first()[0]
+    out = []
+    for (name, _), pairs in zip(templates, made):
+        own = sorted(set(pairs))
+        if own:
+            fewest = max(1, math.ceil(least * len(own) / (2 - least) - 1e-9))
+            longest = math.floor((2 - least) / least * len(own) + 1e-9) + len(pairs) - len(own)
+            parts = {"license": name, "pairs": own, "fewest": fewest, "longest": longest}
+            out.append(F.struct(*[F.lit(value).alias(part) for part, value in parts.items()]))
+    return F.array(*out), sorted({p for pairs in made for p in pairs})
+
+
+def stretches(words: Column, spots: Column, template: Column, least: float) -> Column:
+    """Best stretch from each pair of a template, if it reaches ``least``.
+
+    ``spots`` are the places and hashes of the text's pairs that any template
+    has.  A stretch is a ``struct<dice, shared, license, start, end>`` that
+    runs from word ``start`` to before word ``end``.
+    """
+    fewest, longest = template["fewest"], template["longest"]
 
+    def best_from(own, first):
+        start = F.get(own, first)["at"]
 
-def template_pairs(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Column:
-    """``array<struct<license, pairs>>`` of constants, so no row works them out again."""
-    made = spark.range(1).select(F.array(*[word_pairs(F.lit(text)) for _, text in templates])).first()[0]
-    return F.array(*[F.struct(F.lit(name).alias("license"), F.lit(list(pairs)).alias("pairs")) for (name, _), pairs in zip(templates, made)])
+        def stretch(last):
+            end = F.get(own, last)["at"] + 2
+            size = F.size(F.array_distinct(word_pairs(F.slice(words, start + 1, end - start))))
+            shared = F.size(F.array_distinct(F.slice(own, first + 1, last - first + 1)["pair"]))
+            dice = 2.0 * shared / (size + F.size(template["pairs"]))
+            return F.struct(
+                dice.alias("dice"), shared.alias("shared"), template["license"].alias("license"), start.alias("start"), end.alias("end")
+            )
 
+        lasts = F.sequence(first + fewest - 1, F.least(F.size(own), first + longest) - 1)
+        near = F.filter(lasts, lambda last: F.get(own, last)["at"] - start < longest)
+        return F.array_max(F.filter(F.transform(near, stretch), lambda s: s["dice"] >= least))
 
-def closest(pairs: Column, templates: Column, least: float) -> Column:
-    """Closest template of a set of pairs as ``struct<dice, license>``, or NULL."""
-    size = F.size(pairs)
-    # 2 * min(a, b) / (a + b) bounds the coefficient.
-    near = F.filter(templates, lambda t: 2.0 * F.least(size, F.size(t["pairs"])) >= least * (size + F.size(t["pairs"])))
-    scored = F.transform(
-        near,
-        lambda t: F.struct(
-            (2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (size + F.size(t["pairs"]))).alias("dice"), t["license"].alias("license")
-        ),
-    )
-    return F.array_max(F.filter(scored, lambda s: s["dice"] >= least))
+    def from_each(own):
+        firsts = F.filter(
+            F.transform(own, lambda _, k: k), lambda k: F.get(own, k + fewest - 1)["at"] - F.get(own, k)["at"] < longest
+        )
+        return F.filter(F.transform(firsts, lambda first: best_from(own, first)), lambda s: s.isNotNull())
+
+    return bind(F.filter(spots, lambda s: F.array_contains(template["pairs"], s["pair"])), from_each)
+
+
+def without_overlap(found: Column) -> Column:
+    """The closest stretches first, each only if it shares no word with a closer one."""
+
+    def add(kept, s):
+        taken = F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(s)))
+
+    return F.aggregate(F.sort_array(found, asc=False), F.filter(found, lambda _: F.lit(False)), add)
+
+
+def word_lines(text: Column) -> Column:
+    """The line of each word, counted from 0."""
+    lines = F.split(F.lower(text), "\n", -1)
+    return F.flatten(F.transform(lines, lambda line, k: F.array_repeat(k, F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+")))))
 
 
 def find_licenses(
@@ -86,30 +144,31 @@ def find_licenses(
 ) -> DataFrame:
     """``(id_col, line, license, dice)`` of each notice, lines counted from 0.
 
-    ``line`` is NULL where no line matches but a text of several lines does as
-    a whole.
-    A line matches its closest template; ties go to the later name.  NULL,
-    empty and one-word texts match nothing; repeated rows give repeated results.
+    ``line`` is where the notice begins; a line may hold several.  Where
+    templates match the same words the closest counts, then the one that shares
+    more pairs, then the later name.  NULL, empty and one-word texts match
+    nothing; repeated rows give repeated results.
     """
-    known = template_pairs(df.sparkSession, templates)
-    # No text with far more characters than the longest template can match one.
-    longest = 3 * max(len(text) for _, text in templates)
+    known, pairs = template_pairs(df.sparkSession, templates, least)
     text = ref(text_col)
-    lines = F.transform(F.split(text, "\n", -1), lambda line, k: F.struct(k.alias("line"), line.alias("text")))
-    whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), F.when(text.contains("\n"), text).alias("text")))
-    units = F.filter(F.concat(lines, whole), lambda u: F.length(u["text"]) <= longest)
 
-    def matched(unit):
-        best = bind(word_pairs(unit["text"]), lambda pairs: closest(pairs, known, least))
-        return F.struct(unit["line"].alias("line"), best.alias("best"))
+    def notices(words):
+        def spot(word, k):
+            pair = F.xxhash64(word, F.get(words, k + 1))
+            return F.when(pair.isin(pairs), F.struct(k.alias("at"), pair.alias("pair")))
+
+        spots = F.filter(F.transform(words, spot), lambda s: s.isNotNull())
+        return bind(spots, lambda spots: without_overlap(F.flatten(F.transform(known, lambda t: stretches(words, spots, t, least)))))
+
+    def placed(found):
+        def rows(lines):
+            return F.transform(found, lambda s: F.struct(F.get(lines, s["start"]).alias("line"), s["license"].alias("license"), s["dice"].alias("dice")))
 
-    def own_lines(found):
-        on_lines = F.size(F.filter(found, lambda u: u["line"].isNotNull()))
-        return F.when(on_lines > 0, F.slice(found, 1, on_lines)).otherwise(found)
+        return F.when(F.size(found) > 0, bind(word_lines(text), rows))
 
-    found = bind(F.filter(F.transform(units, matched), lambda u: u["best"].isNotNull()), own_lines)
+    found = bind(bind(split_words(text), notices), placed)
     rows = df.select(ref(id_col).alias(id_col), F.explode(found).alias("found"))
-    return rows.select(id_col, "found.line", "found.best.license", "found.best.dice")
+    return rows.select(id_col, "found.line", "found.license", "found.dice")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
