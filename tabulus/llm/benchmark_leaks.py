@@ -1,6 +1,7 @@
 """Benchmark items inside training texts, exact, edited or paraphrased.
 
-Runs of words that few benchmark items share are seeds.  Texts are read once
+Runs of words that few benchmark items share are seeds, and so are the rarest
+ones of every short stretch of an item.  Texts are read once
 against a fixed-size bit table of the seeds; where seeds are found, the words
 around them form a passage.  Passages meet benchmark items in a join on their
 seeds, and Smith-Waterman alignment then scores each pair, so changed, added
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import ref
@@ -21,6 +22,8 @@ from tabulus.llm.text import NOT_WORD, shingle_hashes, texts, word_hashes
 from tabulus.session import shared_dir
 
 SEED_WORDS = 5
+#: Each stretch of so many runs keeps a seed, however many items share it.
+STRETCH = 4
 BIT_TABLE = 1 << 24
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -34,7 +37,7 @@ def _seed_rows(seed_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [item_words(t) for t in texts(batch.column(1))]
-            seeds = [np.unique(shingle_hashes(w, seed_words)).view(np.int64) for w in words]
+            seeds = [shingle_hashes(w, seed_words).view(np.int64) for w in words]
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([w.view(np.int64) for w in words], kind), pa.array(seeds, kind)], ["item", "item_words", "seeds"]
@@ -129,8 +132,8 @@ def benchmark_leaks(
 
     ``score`` is the alignment score over that of a full match, 1 for an exact
     copy; pairs below ``min_score`` are left out.  Runs of ``seed_words`` words
-    in more than ``max_items`` items are no seeds, unless an item has no
-    others.  An item shorter than a seed is one seed by itself and is found
+    in more than ``max_items`` items are seeds only where an item has no rarer
+    ones nearby, so text that many items share is found as well.  An item shorter than a seed is one seed by itself and is found
     only in texts equally short.  NULL and empty texts and items match nothing;
     repeated rows give one result, as do several copies in one text (the best).
     """
@@ -138,14 +141,15 @@ def benchmark_leaks(
     items = benchmark.select(ref(item_col).alias("item"), ref(item_text_col).alias("text"))
     kind, item_kind = df.schema[id_col].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     items = items.mapInArrow(_seed_rows(seed_words), f"item {item_kind}, item_words array<long>, seeds array<long>").checkpoint()
-    pairs = items.select("item", "item_words", F.explode("seeds").alias("seed"))
-    shares = pairs.groupBy("seed").agg(F.count("*").alias("shared"))
-    rarest = pairs.join(shares, "seed").groupBy("item", "item_words").agg(F.min("shared").alias("rarest"))
+    pairs = items.select("item", "item_words", F.posexplode("seeds").alias("place", "seed"))
+    shares = pairs.select("item", "item_words", "seed").distinct().groupBy("seed").agg(F.count("*").alias("shared"))
+    stretch = Window.partitionBy("item", "item_words", F.floor(F.col("place") / STRETCH))
     seeds = (
         pairs.join(shares, "seed")
-        .join(rarest, ["item", "item_words"])
+        .withColumn("rarest", F.min("shared").over(stretch))
         .where(F.col("shared") <= F.greatest(F.lit(max_items), "rarest"))
         .select("item", "item_words", "seed")
+        .distinct()
         .checkpoint()
     )
     reach = items.agg(F.max(F.size("item_words"))).first()[0] or 0
