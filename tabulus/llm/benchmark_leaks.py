@@ -21,7 +21,9 @@ from tabulus.functions.columns import ref
 from tabulus.llm.text import NOT_WORD, shingle_hashes, texts, word_hashes
 from tabulus.session import shared_dir
 
-SEED_WORDS = 5
+SEED_WORDS = 3
+#: Items of fewer words have seeds of two words: edits leave them no longer runs.
+SHORT_ITEM = 12
 #: Each stretch of so many runs keeps a seed, however many items share it.
 STRETCH = 4
 BIT_TABLE = 1 << 24
@@ -33,11 +35,16 @@ def item_words(text: bytes) -> np.ndarray:
     return word_hashes(text, breaks=NOT_WORD)
 
 
+def seed_size(n_words: int, seed_words: int) -> int:
+    """Words in a seed of an item; an item of one word is a seed by itself."""
+    return min(n_words, seed_words if n_words >= SHORT_ITEM else min(seed_words, 2))
+
+
 def _seed_rows(seed_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [item_words(t) for t in texts(batch.column(1))]
-            seeds = [shingle_hashes(w, seed_words).view(np.int64) for w in words]
+            seeds = [shingle_hashes(w, seed_size(len(w), seed_words)).view(np.int64) for w in words]
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([w.view(np.int64) for w in words], kind), pa.array(seeds, kind)], ["item", "item_words", "seeds"]
@@ -50,7 +57,23 @@ def _slots(seeds: np.ndarray) -> np.ndarray:
     return (seeds & np.uint64(BIT_TABLE - 1)).astype(np.int64)
 
 
-def passages(words: np.ndarray, hits: np.ndarray, reach: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def find_seeds(words: np.ndarray, known: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the runs in the bit table, in the order of the text."""
+    places, found = [], []
+    for size in sizes:
+        if size <= len(words):
+            seeds = shingle_hashes(words, size)
+            at = np.flatnonzero(known[_slots(seeds)])
+            places.append(at)
+            found.append(seeds[at])
+    if not places:
+        return np.zeros(0, np.int64), words[:0]
+    at = np.concatenate(places)
+    order = np.argsort(at, kind="stable")
+    return at[order], np.concatenate(found)[order]
+
+
+def passages(n_words: int, hits: np.ndarray, reach: int, seed_words: int) -> Iterator[tuple[int, int, slice]]:
     """Stretches ``(start, end, hits inside)`` of ``reach`` words around seeds.
 
     Stretches that touch are one, but none grows beyond four reaches of seeds,
@@ -59,12 +82,11 @@ def passages(words: np.ndarray, hits: np.ndarray, reach: int) -> Iterator[tuple[
     first = 0
     for k in range(1, len(hits) + 1):
         if k == len(hits) or hits[k] - hits[k - 1] > reach or hits[k] - hits[first] > 4 * reach:
-            inside = hits[first:k]
-            yield max(0, int(inside[0]) - reach), min(len(words), int(inside[-1]) + reach + SEED_WORDS), inside
+            yield max(0, int(hits[first]) - reach), min(n_words, int(hits[k - 1]) + reach + seed_words), slice(first, k)
             first = k
 
 
-def _passage_rows(bits: bytes, reach: int, seed_words: int):
+def _passage_rows(bits: bytes, reach: int, sizes: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
         kind = pa.list_(pa.int64())
@@ -72,8 +94,8 @@ def _passage_rows(bits: bytes, reach: int, seed_words: int):
             rows, starts, found, inside = [], [], [], []
             for row, text in enumerate(texts(batch.column(1))):
                 words = item_words(text)
-                seeds = shingle_hashes(words, seed_words)
-                for start, end, at in passages(words, np.flatnonzero(known[_slots(seeds)]), reach):
+                hits, seeds = find_seeds(words, known, sizes)
+                for start, end, at in passages(len(words), hits, reach, max(sizes)):
                     rows.append(row)
                     starts.append(start)
                     found.append(words[start:end].view(np.int64))
@@ -105,16 +127,22 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _aligned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        scores, ends = [], []
-        for passage, item in zip(batch.column(3), batch.column(4)):
-            item = item.values.to_numpy()
-            best, end = align(passage.values.to_numpy(), item)
-            scores.append(best / (MATCH * max(1, len(item))))
-            ends.append(end)
-        ends = pa.array(np.array(ends, np.int64) + batch.column(2).to_numpy())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64()), ends], ["id", "item", "score", "end_word"])
+def _aligned_rows(min_score: float):
+    """Score each pair; one that shares too few words to reach ``min_score`` gets 0."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores, ends = [], []
+            for passage, item in zip(batch.column(3), batch.column(4)):
+                passage, item = passage.values.to_numpy(), item.values.to_numpy()
+                enough = np.isin(item, passage).sum() >= min_score * len(item)
+                best, end = align(passage, item) if enough else (0, 0)
+                scores.append(best / (MATCH * max(1, len(item))))
+                ends.append(end)
+            ends = pa.array(np.array(ends, np.int64) + batch.column(2).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64()), ends], ["id", "item", "score", "end_word"])
+
+    return run
 
 
 def benchmark_leaks(
@@ -133,8 +161,9 @@ def benchmark_leaks(
     ``score`` is the alignment score over that of a full match, 1 for an exact
     copy; pairs below ``min_score`` are left out.  Runs of ``seed_words`` words
     in more than ``max_items`` items are seeds only where an item has no rarer
-    ones nearby, so text that many items share is found as well.  An item shorter than a seed is one seed by itself and is found
-    only in texts equally short.  NULL and empty texts and items match nothing;
+    ones nearby, so text that many items share is found as well.  Items of
+    fewer than ``SHORT_ITEM`` words have seeds of two words, or of their only
+    one, and are found inside longer texts too.  NULL and empty texts and items match nothing;
     repeated rows give one result, as do several copies in one text (the best).
     """
     shared_dir(df.sparkSession)
@@ -152,14 +181,15 @@ def benchmark_leaks(
         .distinct()
         .checkpoint()
     )
-    reach = items.agg(F.max(F.size("item_words"))).first()[0] or 0
+    lengths = [n for (n,) in items.select(F.size("item_words")).distinct().collect() if n]
+    reach, sizes = max(lengths, default=0), sorted({seed_size(n, seed_words) for n in lengths} or {seed_words})
     # At most BIT_TABLE slots come back, however large the benchmark is.
     used = seeds.select(F.col("seed").bitwiseAND(BIT_TABLE - 1).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
     known = np.zeros(BIT_TABLE, bool)
     known[used] = True
     docs = df.select(ref(id_col).alias("id"), ref(text_col).alias("text"))
     found = docs.mapInArrow(
-        _passage_rows(np.packbits(known).tobytes(), reach, seed_words), f"id {kind}, start long, words array<long>, seeds array<long>"
+        _passage_rows(np.packbits(known).tobytes(), reach, sizes), f"id {kind}, start long, words array<long>, seeds array<long>"
     )
     matched = (
         found.withColumn("seed", F.explode("seeds"))
@@ -167,7 +197,7 @@ def benchmark_leaks(
         .groupBy("id", "item", "start")
         .agg(F.first("words").alias("words"), F.first("item_words").alias("item_words"))
     )
-    scored = matched.mapInArrow(_aligned_rows, f"id {kind}, item {item_kind}, score double, end_word long")
+    scored = matched.mapInArrow(_aligned_rows(min_score), f"id {kind}, item {item_kind}, score double, end_word long")
     best = scored.where(F.col("score") >= min_score).groupBy("id", "item").agg(F.max(F.struct("score", "end_word")).alias("best"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.score", "best.end_word")
 
