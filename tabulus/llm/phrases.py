@@ -27,6 +27,7 @@ TABLE_BITS = 27
 CHUNK_BYTES = 1 << 22
 HELD_RUNS = 1 << 23
 HELD_PHRASES = 1 << 19
+RANKED_PARTS = 64
 
 #: Phrases never reach across these bytes.
 STOP = np.zeros(256, dtype=bool)
@@ -300,8 +301,12 @@ def collocations(df: DataFrame, min_count: int = 10, max_words: int = 3, inside:
         .agg(F.max("longer").alias("longer"))
     )
     alone = weakest.join(contained, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer"), F.lit(0)) * 100 < F.col("a") * inside)
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = alone.select("lang", "phrase", "a", "cut.*").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep)
+    order = (F.desc("score"), F.desc("a"), "phrase")
+    # The best of every part come first, so that no task ranks a whole language.
+    ranked = alone.select("lang", "phrase", "a", "cut.*").withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        ranked = ranked.withColumn("rank", place).where(F.col("rank") <= keep)
     totals = counts.where("phrase = ''").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
