@@ -4,11 +4,14 @@ Exact quantiles interpolate linearly between order statistics: the value at
 ``p`` is the one at 0-based position ``p * (n - 1)`` of the sorted non-missing
 values (quartiles of 1, 2, 3, 4 are 1.75 and 3.25).  NULL and NaN are skipped.
 
-One plan serves every size.  The distinct values of each group are counted,
-sorted into slices by range, and numbered by running counts: inside each slice,
-plus the counts of the slices before it.  The few values that hold a wanted rank
-are then picked.  A group with many values is spread over many slices, and a
-value with many rows is one count, so no task holds a whole group.
+A mergeable sketch first brackets each wanted rank between two values.  A second
+pass counts the rows below, above and at each value inside the brackets, and the
+rank is picked from those counts.  Each task keeps one count for all rows outside
+a bracket, so only the few values inside are shuffled.
+
+A long list of probabilities leaves hardly any value outside.  Then the distinct
+values of each group are counted, sorted into slices by range and numbered by
+running counts, so that no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -19,11 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double, ref
-from tabulus.session import shared_dir
+from tabulus.session import materialize_small, shared_dir
 
 COLUMN = "column_name"
 VALUE = "value"
 PROB = "prob"
+BRACKETS = 16
+ACCURACY = 10_000
 
 
 def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -58,8 +63,70 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     """Linearly interpolated quantiles as ``(by..., column_name, prob, value)``.
 
     One row per group, column and distinct probability; ``value`` is NULL when
-    the group has no non-missing values of that column.  The counted values are
-    checkpointed, so that a lost executor cannot move the edges of the slices.
+    the group has no non-missing values of that column.
+    """
+    wanted = sorted({float(p) for p in probs})
+    pick = _bracketed if len(wanted) <= BRACKETS else _counted
+    return pick(df, list(cols), wanted, list(by))
+
+
+def _bracketed(df: DataFrame, cols: list[str], probs: list[float], by: list[str]) -> DataFrame:
+    """Quantiles from the values that a sketch leaves in doubt."""
+    keys = [*by, COLUMN]
+    # Ranks of the sketch are off by at most 1 / ACCURACY of the rows.
+    around = [min(max(p + side / ACCURACY, 0.0), 1.0) for p in probs for side in (-2, 2)]
+    long = long_values(df, cols, by)
+    sketch = long.groupBy(*keys).agg(F.percentile_approx(VALUE, _probs_array(around), ACCURACY).alias("_q"))
+    if by:
+        sketch = materialize_small(sketch)
+        rows = _null_safe_join(long, sketch, keys)
+    else:
+        # Two numbers per column and probability.
+        edges = {r[COLUMN]: r["_q"] for r in sketch.collect()}
+        edges = {c: edges.get(c) or [None] * len(around) for c in cols}
+        stacked = [
+            F.struct(F.lit(c).alias(COLUMN), clean_double(df, c).alias(VALUE), F.array(*map(F.lit, e)).cast("array<double>").alias("_q"))
+            for c, e in edges.items()
+        ]
+        rows = df.select(F.inline(F.array(*stacked)))
+
+    value, inside, gap = F.col(VALUE), F.lit(False), F.lit(0)
+    for k in range(len(probs)):
+        low, high = F.col("_q")[2 * k], F.col("_q")[2 * k + 1]
+        inside = inside | ((value >= low) & (value <= high))
+        gap = gap + (value > high).cast("int")
+    # NULL keeps its row, with a count of 0, so that empty groups still appear.
+    counted = rows.groupBy(*keys, gap.alias("_gap"), F.when(inside, value).alias("_v")).agg(
+        F.count(VALUE).alias("_m"), F.min(VALUE).alias("_min"), F.max(VALUE).alias("_max")
+    )
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumns({"_n": F.sum("_m").over(group), "_from": F.coalesce(F.sum("_m").over(before), F.lit(0))})
+    first, last = F.col("_from"), F.col("_from") + F.col("_m") - 1
+    missed = F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")
+
+    def held(rank: Column) -> Column:
+        """The value at ``rank`` if it is here; between brackets only the ends are known."""
+        known = F.when((F.col("_min") == F.col("_max")) | (rank == first), F.col("_min")).when(rank == last, F.col("_max"))
+        return F.max(F.when((rank >= first) & (rank <= last), known.otherwise(missed)))
+
+    def quantile(k: int, p: float) -> Column:
+        at = F.lit(p) * (F.col("_n") - 1)
+        low, high = F.col(f"_lo{k}"), F.col(f"_hi{k}")
+        between = (F.ceil(at) - at) * low + (at - F.floor(at)) * high
+        return F.struct(F.lit(p).alias(PROB), F.when(low == high, low).otherwise(between).alias(VALUE))
+
+    at = [F.lit(p) * (F.col("_n") - 1) for p in probs]
+    ends = [end for k, a in enumerate(at) for end in (held(F.floor(a)).alias(f"_lo{k}"), held(F.ceil(a)).alias(f"_hi{k}"))]
+    found = placed.groupBy(*keys).agg(F.max("_n").alias("_n"), *ends)
+    return found.select(*keys, F.inline(F.array(*[quantile(k, p) for k, p in enumerate(probs)])))
+
+
+def _counted(df: DataFrame, cols: list[str], probs: list[float], by: list[str]) -> DataFrame:
+    """Quantiles from counts of all distinct values.
+
+    The counts are checkpointed, so that a lost executor cannot move the edges
+    of the slices.
     """
     spark = df.sparkSession
     keys = [*by, COLUMN]

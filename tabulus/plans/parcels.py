@@ -7,12 +7,10 @@ with its declared schema.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulus.functions.columns import amount_per_year, clean_double, log10_positive, nan_to_null
+from tabulus.functions.columns import amount_per_year, clean_double, log10_positive, nan_to_null, safe_divide
 from tabulus.operators import explore as ex
 from tabulus.operators import profile as pr
 from tabulus.operators.correlation import corr_matrix, corr_t_stats
@@ -20,10 +18,11 @@ from tabulus.operators.fences import iqr_fence
 from tabulus.operators.impute import impute_mode
 from tabulus.operators.metrics import better_than_baseline, line_scores
 from tabulus.operators.quantiles import _null_safe_join, approx_quantiles, exact_quantiles
-from tabulus.operators.regression import Moments, line_fit, ols_from_moments
+from tabulus.operators.regression import line_fit
 from tabulus.operators.scaling import power_transform
 from tabulus.operators.selection import f_scores
 from tabulus.operators.splits import exact_split, hash_split
+from tabulus.session import materialize_small
 from tabulus.sources.tables import read_table
 
 KEYS = ["parcel_id", "recorded_at"]
@@ -227,32 +226,23 @@ def approx_split(spark: SparkSession, source_dir: str, seed: int = 123) -> DataF
     return hash_split(df, KEYS, (("test", 0.20), ("validate", 0.24), ("train", 0.56)), seed=seed)
 
 
-def _fit_county(splits: pd.DataFrame) -> pd.DataFrame:
-    """Fit one county on its train moments and score each of its splits.
+def _plane(m: dict[str, Column]) -> tuple[Column, Column]:
+    """Least-squares slopes of ``y`` on two features from their moments.
 
-    ``splits`` has one row of moments per split, so it never holds more than
-    two rows.  The errors follow from the moments as well.
+    Features that move together get the smallest slopes that fit; a constant
+    one gets 0.
     """
-    out = splits[["fips", "split", "n"]].copy()
-    out["baseline_rmse"] = np.sqrt(splits["vyy"])
-    train = splits[splits["split"] == "train"]
-    if train.empty:
-        return out.assign(intercept=np.nan, area_slope=np.nan, lot_slope=np.nan, rmse=np.nan)
-
-    def read(r) -> Moments:
-        cov = np.array([[r.v11, r.v12], [r.v12, r.v22]])
-        return Moments(["area", "lot"], int(r.n), np.array([r.m1, r.m2]), r.my, cov, np.array([r.c1, r.c2]), r.vyy)
-
-    w, b = ols_from_moments(read(train.iloc[0]))
-    errors = []
-    for r in splits.itertuples():
-        m = read(r)
-        if r.split == "train":
-            left = m.var_y - max(float(w @ m.cov_xy), 0.0)
-        else:
-            left = m.var_y - 2 * w @ m.cov_xy + w @ m.cov_xx @ w + (m.mean_y - b - m.mean_x @ w) ** 2
-        errors.append(np.sqrt(max(float(left), 0.0)))
-    return out.assign(intercept=b, area_slope=w[0], lot_slope=w[1], rmse=errors)
+    det = m["v11"] * m["v22"] - m["v12"] * m["v12"]
+    free = det > 1e-12 * m["v11"] * m["v22"]
+    spread = m["v11"] + m["v22"]
+
+    def slope(alone: Column, together: Column) -> Column:
+        return F.when(free, safe_divide(alone, det)).otherwise(F.coalesce(safe_divide(together, spread * spread), m["c1"] * 0))
+
+    return (
+        slope(m["c1"] * m["v22"] - m["c2"] * m["v12"], m["v11"] * m["c1"] + m["v12"] * m["c2"]),
+        slope(m["c2"] * m["v11"] - m["c1"] * m["v12"], m["v12"] * m["c1"] + m["v22"] * m["c2"]),
+    )
 
 
 def lot_value_model(spark: SparkSession, source_dir: str, seed: int = 123) -> DataFrame:
@@ -276,9 +266,23 @@ def lot_value_model(spark: SparkSession, source_dir: str, seed: int = 123) -> Da
             for a, b, name in ((x1, x1, "v11"), (x1, x2, "v12"), (x2, x2, "v22"), (x1, y, "c1"), (x2, y, "c2"), (y, y, "vyy"))
         ],
     )
-    fits = moments.groupBy("fips").applyInPandas(
-        _fit_county,
-        "fips double, split string, n bigint, intercept double, area_slope double, lot_slope double, rmse double, baseline_rmse double",
+    moments = materialize_small(moments)
+    w1, w2 = _plane({c: F.col(c) for c in ("v11", "v12", "v22", "c1", "c2")})
+    fits = (
+        moments.where("split = 'train'")
+        .select("fips", w1.alias("area_slope"), w2.alias("lot_slope"), "m1", "m2", "my")
+        .withColumn("intercept", F.expr("my - area_slope * m1 - lot_slope * m2"))
+        .drop("m1", "m2", "my")
+    )
+    # Mean squared error: the spread that the plane leaves, plus its squared bias.
+    left = F.expr(
+        "vyy - 2 * (area_slope * c1 + lot_slope * c2) + area_slope * area_slope * v11 + 2 * area_slope * lot_slope * v12"
+        " + lot_slope * lot_slope * v22 + power(my - intercept - area_slope * m1 - lot_slope * m2, 2)"
+    )
+    explained = F.greatest(F.expr("area_slope * c1 + lot_slope * c2"), F.lit(0.0))
+    mse = F.when(F.col("split") == "train", F.col("vyy") - explained).otherwise(left)
+    fits = _null_safe_join(moments, fits, ["fips"], "left").withColumns(
+        {"rmse": F.when(mse.isNotNull(), F.sqrt(F.greatest(mse, F.lit(0.0)))), "baseline_rmse": F.sqrt("vyy")}
     )
     missing = df.groupBy("fips").agg(F.count_if(F.col(lot).isNull()).alias("n_missing_lot"))
     return _null_safe_join(fits, missing, ["fips"]).select(

@@ -42,7 +42,7 @@ from tabulus.operators import tables as table_ops
 from tabulus.operators.splits import exact_split, take_sample
 from tabulus.operators.tables import mark_categorical
 from tabulus.session import literal_table, materialize_small, scratch_path, shared_dir
-from tabulus.sources.cache import cached_extract, latest_complete
+from tabulus.sources.cache import cached_extract, latest_complete, source_version
 from tabulus.sources.csv import read_csv, write_csv
 from tabulus.sources.tables import read_table
 
@@ -97,9 +97,15 @@ def extract_path(spark: SparkSession, source_dir: str, stage: str = "properties"
     return f"{shared_dir(spark)}/extracts/{stage}-{digest}"
 
 
+def saved_extract_path(spark: SparkSession, source_dir: str) -> str:
+    """Where the extract of the source files as they are now is saved."""
+    tables = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in ("parcels", "landuse_types")]
+    return extract_path(spark, source_dir, "properties", source_version(spark, *tables))
+
+
 def acquire_properties(spark: SparkSession, source_dir: str, path: str | None = None, refresh: bool = False) -> DataFrame:
-    """The single-family extract, built once and reused from its saved copy."""
-    target = path or extract_path(spark, source_dir)
+    """The single-family extract, saved once and reused while its source files stay the same."""
+    target = path or saved_extract_path(spark, source_dir)
 
     def build() -> DataFrame:
         return build_extract(read_table(spark, source_dir, "parcels"), read_table(spark, source_dir, "landuse_types"))
@@ -128,7 +134,7 @@ def prepared_path(spark: SparkSession, source_dir: str, as_of_year: int, refresh
     meets a table prepared from an older one.
     """
     extract = acquire_properties(spark, source_dir, refresh=refresh)
-    return extract, extract_path(spark, source_dir, "prepared", as_of_year, latest_complete(spark, extract_path(spark, source_dir)))
+    return extract, extract_path(spark, source_dir, "prepared", as_of_year, latest_complete(spark, saved_extract_path(spark, source_dir)))
 
 
 def prepare_properties(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF_YEAR, refresh: bool = False) -> DataFrame:
@@ -155,6 +161,25 @@ def wrangle_properties(
     return cached_extract(spark, path, lambda: exact_split(prepared, KEYS, (0.2, 0.3), seed=seed))
 
 
+def stage_summary(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF_YEAR, seed: int = SEED) -> DataFrame:
+    """Rows, total value and newest record of the saved extract, prepared and split tables.
+
+    Stages whose source has changed are renewed first, each from the one before;
+    the others are reused.  A build stopped midway is never taken for a stage.
+    """
+    stages = {
+        "extract": acquire_properties(spark, source_dir),
+        "prepared": prepare_properties(spark, source_dir, as_of_year),
+        "split": wrangle_properties(spark, source_dir, seed, as_of_year),
+    }
+    out = None
+    for name, df in stages.items():
+        row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(TARGET).alias("value"), F.max("recorded_at").alias("newest"))
+        row = row.select(F.lit(name).alias("stage"), "n", "value", "newest")
+        out = row if out is None else out.union(row)
+    return out
+
+
 def features_target(df: DataFrame, target: str = TARGET) -> DataFrame:
     """Keys, numeric non-code features, the target and the split column."""
     feats = feature_columns(df, target, exclude=["split"])
@@ -368,8 +393,9 @@ def predict_new_roll(
     """
     features = ["bedrooms", "bathrooms", "area"]
     extract = acquire_properties(spark, source_dir)
-    is_new = F.col("recorded_at") >= F.lit(start).cast("timestamp_ntz")
-    build = latest_complete(spark, extract_path(spark, source_dir))
+    # As text, the limit has no time zone to be shifted by.
+    is_new = F.col("recorded_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    build = latest_complete(spark, saved_extract_path(spark, source_dir))
     path = extract_path(spark, source_dir, "roll-model", start.isoformat(), build)
     saved = cached_extract(spark, path, lambda: fit_roll_model(extract.where(~is_new), features), partitions=1)
     model = {r["term"]: r for r in saved.collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
@@ -42,6 +43,23 @@ def latest_complete(spark: SparkSession, path: str) -> str | None:
     return sorted(builds)[-1] if builds else None
 
 
+def source_version(spark: SparkSession, *paths: str) -> str:
+    """A short digest of the data files below ``paths``: names, sizes and times.
+
+    It changes when files are added, removed or rewritten.  Extracts saved under
+    a path that holds it are reused only while their source stays as it was.
+    """
+    found = []
+    for path in paths:
+        _, hpath, fs = _fs(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
 def cached_extract(
     spark: SparkSession,
     path: str,

@@ -1,6 +1,8 @@
 """Fits of skewed values, estimator choice, county fits and models of an older roll."""
 
 import math
+import os
+import time
 
 import numpy as np
 import pytest
@@ -10,6 +12,8 @@ from tabulus.operators.regression import fit_tweedie
 from tabulus.plans import cars, parcels, properties
 from tabulus.sources.tables import read_table
 
+STAGES = {"extract": "acquire_properties", "prepared": "prepare_properties", "split": "wrangle_properties"}
+
 
 def _worse_nearby(deviance, best, steps):
     """Whether every small move away from ``best`` raises the deviance."""
@@ -87,3 +91,55 @@ def test_new_records_do_not_change_what_was_learned(spark, small_dir, tmp_path):
     fewer = properties.predict_new_roll(spark, str(tmp_path))
     want = {(r.parcel_id, r.recorded_at, r.tax_value): r.yhat for r in got.where("parcel_id % 2 = 0").collect()}
     assert {(r.parcel_id, r.recorded_at, r.tax_value): pytest.approx(r.yhat, rel=1e-9) for r in fewer.collect()} == want
+
+
+@pytest.mark.parametrize("kind", ["free", "together", "one constant", "both constant"])
+def test_county_planes_match_numpy(spark, kind):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(60, 2)) * [300, 20]
+    x = {"free": x, "together": x[:, :1] * [1, 3], "one constant": x * [1, 0], "both constant": x * 0}[kind]
+    y = x @ [2.0, 5.0] + rng.normal(size=60)
+    cov = np.cov(np.column_stack([x, y]).T, bias=True)
+    names = {"v11": cov[0, 0], "v12": cov[0, 1], "v22": cov[1, 1], "c1": cov[0, 2], "c2": cov[1, 2]}
+    df = spark.createDataFrame([tuple(map(float, names.values()))], ", ".join(f"{c} double" for c in names))
+    got = df.select(*parcels._plane({c: F.col(c) for c in names})).first()
+    assert list(got) == pytest.approx(np.linalg.pinv(x - x.mean(axis=0)) @ (y - y.mean()), rel=1e-9, abs=1e-12)
+
+
+def test_the_start_of_a_roll_has_no_time_zone(spark, small_dir, monkeypatch):
+    want = properties.predict_new_roll(spark, small_dir).count()
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        new = properties.predict_new_roll(spark, small_dir)
+        assert new.count() == want and "2017-01-01 00:00:00" in new._jdf.queryExecution().toString()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_saved_stages_follow_their_source(spark, small_dir, tmp_path):
+    read_table(spark, small_dir, "landuse_types").write.parquet(f"{tmp_path}/landuse_types.parquet")
+    source = read_table(spark, small_dir, "parcels")
+
+    def deliver(part):
+        source.where(f"parcel_id % 2 = {part}").write.mode("append").parquet(f"{tmp_path}/parcels.parquet")
+
+    def files():
+        found = {s: getattr(properties, f)(spark, str(tmp_path)).inputFiles()[0] for s, f in STAGES.items()}
+        return {s: os.path.dirname(f) for s, f in found.items()}
+
+    deliver(0)
+    properties.stage_summary(spark, str(tmp_path)).collect()
+    first = files()
+    assert files() == first, "nothing is renewed without new records"
+    deliver(1)
+    # A build that was stopped has no completion marker.
+    stopped = properties.saved_extract_path(spark, str(tmp_path)).removeprefix("file:")
+    os.makedirs(f"{stopped}/run-{10**19}-stopped")
+    rows = {r.stage: r for r in properties.stage_summary(spark, str(tmp_path)).collect()}
+    assert not set(files().values()) & set(first.values())
+    for stage, job in STAGES.items():
+        scratch = getattr(properties, job)(spark, small_dir)
+        assert rows[stage].n == scratch.count()
+        assert rows[stage].value == pytest.approx(scratch.agg(F.sum("tax_value")).first()[0])
