@@ -10,7 +10,38 @@ from pyspark.sql import functions as F
 
 from tabulus.functions.columns import clean_double, ref
 from tabulus.session import materialize_small
-from tabulus.operators.quantiles import PROB, VALUE, _null_safe_join, exact_quantiles
+from tabulus.operators.quantiles import PROB, VALUE, _null_safe_join, exact_quantiles, quantile_values
+
+
+def fence_bounds(df: DataFrame, col: str, k: float = 1.5) -> tuple[float | None, float | None]:
+    """The two bounds of one column over the whole table, or None without values."""
+    q1, q3 = quantile_values(df, col, [0.25, 0.75])
+    if q1 is None:
+        return None, None
+    if q1 == q3:
+        warnings.warn(f"column {col!r} has zero IQR; the fence drops every row", stacklevel=3)
+    return q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+
+
+def dropped_by_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+    """The rows that ``iqr_fence`` would drop, each with the fence that dropped it.
+
+    Adds ``step`` (from 1), ``column_name``, ``value``, ``lower``, ``upper`` and
+    ``reason``: ``missing``, ``low`` or ``high``.  The bounds are found one after the
+    other; then one pass sorts out all rows.
+    """
+    kept, steps = df, []
+    for step, c in enumerate(cols, 1):
+        lo, hi = fence_bounds(kept, c, k)
+        x = clean_double(df, c)
+        lower, upper = F.lit(lo).cast("double"), F.lit(hi).cast("double")
+        fails = x.isNull() | F.lit(lo is None) | ~((x > lower) & (x < upper))
+        reason = F.when(x.isNull(), "missing").when(x <= lower, "low").otherwise("high")
+        names = ("step", "column_name", "value", "lower", "upper", "reason")
+        about = F.struct(*[v.alias(n) for n, v in zip(names, (F.lit(step), F.lit(c), x, lower, upper, reason))])
+        steps.append(F.when(fails, about))
+        kept = kept.where(F.lit(False)) if lo is None else kept.where((ref(c) > F.lit(lo)) & (ref(c) < F.lit(hi)))
+    return df.withColumn("_fence", F.coalesce(*steps)).where("_fence is not null").select(*[ref(c) for c in df.columns], "_fence.*")
 
 
 def iqr_fence(
@@ -36,16 +67,10 @@ def iqr_fence(
     for c in cols:
         x = clean_double(out, c)
         if not by:
-            rows = exact_quantiles(out, [c], [0.25, 0.75]).collect()
-            q = {float(r[PROB]): r[VALUE] for r in rows}
-            q1, q3 = q.get(0.25), q.get(0.75)
-            if q1 is None or q3 is None:
+            lo, hi = fence_bounds(out, c, k)
+            if lo is None:
                 out = out.where(F.lit(False))
                 continue
-            iqr = q3 - q1
-            if iqr == 0:
-                warnings.warn(f"column {c!r} has zero IQR; the fence drops every row", stacklevel=2)
-            lo, hi = q1 - k * iqr, q3 + k * iqr
             # Compare the raw column so the scan can skip row groups by their
             # statistics.  Spark orders NaN above every number, so with finite
             # bounds ``x < hi`` already rejects NaN, and NULL fails both tests.
@@ -68,4 +93,4 @@ def iqr_fence(
     return out
 
 
-__all__ = ["iqr_fence"]
+__all__ = ["dropped_by_fences", "fence_bounds", "iqr_fence"]

@@ -215,6 +215,48 @@ def lasso_from_moments(m: Moments, alpha: float, tol: float = 1e-12, max_iter: i
     return w, float(m.mean_y - m.mean_x @ w)
 
 
+def lasso_path(m: Moments) -> list[tuple[float, np.ndarray]]:
+    """``(alpha, coefficients)`` wherever the set of non-zero coefficients changes.
+
+    As the penalty falls from the point where all are 0, they move on straight
+    lines until a feature outside the set explains as much as those inside, or
+    one inside reaches 0.  Features that the set already explains, and constant
+    ones, stay out.  The last entry is the least-squares fit, at alpha 0.
+    """
+    c, xy = m.cov_xx, m.cov_xy
+    w, signs = np.zeros(len(xy)), np.zeros(len(xy))
+    alpha = float(np.abs(xy).max(initial=0.0))
+    path, left = [(alpha, w)], None
+    small = 1e-10 * max(alpha, 1e-300)
+    while alpha > small:
+        inside = signs != 0
+        rest = xy - c @ w
+        for j in np.flatnonzero(~inside & (np.abs(rest) >= alpha - small)):
+            held = np.flatnonzero(signs)
+            own = c[j, j] - (c[j, held] @ np.linalg.solve(c[np.ix_(held, held)], c[held, j]) if len(held) else 0.0)
+            if j != left and own > 1e-10 * c[j, j]:
+                signs[j] = np.sign(rest[j])
+        held = np.flatnonzero(signs)
+        # Coefficients are start - alpha * turn along this stretch.
+        start, turn = np.linalg.solve(c[np.ix_(held, held)], np.column_stack([xy[held], signs[held]])).T
+        base, lean = xy - c[:, held] @ start, c[:, held] @ turn
+        stops = [(0.0, None)]
+        for j in np.flatnonzero(signs == 0):
+            free = c[j, j] - c[j, held] @ np.linalg.solve(c[np.ix_(held, held)], c[held, j])
+            for side in (1, -1):
+                if free > 1e-10 * c[j, j] and abs(side - lean[j]) > 1e-12:
+                    stops.append((base[j] / (side - lean[j]), None))
+        stops += [(s / t, j) for s, t, j in zip(start, turn, held) if t]
+        alpha, left = max(s for s in stops if s[0] < alpha - small)
+        alpha = alpha if alpha > small else 0.0
+        w = np.zeros(len(xy))
+        w[held] = start - alpha * turn
+        if left is not None:
+            w[left] = signs[left] = 0.0
+        path.append((alpha, w))
+    return path
+
+
 def fit_lasso(df: DataFrame, features: Sequence[str], target: str, alpha: float = 1.0) -> LinearModel:
     return linear_model(moments(df, features, target), lambda m: lasso_from_moments(m, alpha))
 

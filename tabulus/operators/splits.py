@@ -324,3 +324,17 @@ def take_sample(df: DataFrame, keys: Sequence[str], n: int, salt: int = 20240607
     seed, or the sample would follow the split order.
     """
     return df.orderBy(seeded_hash(keys, salt), *[ref(k) for k in keys]).limit(int(n))
+
+
+def sample_levels(df: DataFrame, col: str, keys: Sequence[str], size: int, seed: int = 123) -> DataFrame:
+    """At most ``size`` random rows of every value of ``col``, the same on every run.
+
+    Rows are ordered by a hash of ``keys``.  Every task keeps only the first
+    ``size`` of each value, up to 1,000 (``spark.sql.optimizer.windowGroupLimitThreshold``),
+    so a frequent value is never gathered whole.
+    """
+    order = F.xxhash64(F.lit(seed), F.lit(col), *[F.col(k) for k in keys])
+    level = F.col(col) + F.lit(0.0)  # one zero, not two
+    first = Window.partitionBy("level").orderBy("_order", *keys)
+    placed = df.where(F.col(col).isNotNull()).withColumns({"level": level, "_order": order}).withColumn("_place", F.row_number().over(first))
+    return placed.where(F.col("_place") <= size).drop("_order", "_place")

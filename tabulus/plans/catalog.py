@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulus.plans import cars, districts, meals, parcels, properties
+from tabulus.plans import cars, districts, meals, parcels, properties, studies
 from tabulus.streaming import parcels as parcel_streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -34,6 +34,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "skewed_value_models": properties.skewed_value_models,
         "predict_new_roll": properties.predict_new_roll,
         "explore_properties_report": properties.explore_properties_report,
+        "level_points": studies.level_points,
+        "dropped_property_rows": studies.dropped_property_rows,
+        "formula_models": studies.formula_models,
         # raw parcel records
         "table_info": parcels.table_info,
         "null_counts": parcels.null_counts,
@@ -43,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "profile_table": parcels.profile_table,
         "column_drift": parcels.column_drift,
         "lot_value_model": parcels.lot_value_model,
+        "value_lasso_path": studies.value_lasso_path,
         "column_quantiles": parcels.column_quantiles,
         "approx_quantiles": parcels.approx_column_quantiles,
         "fence_outliers": parcels.fence_outliers,
@@ -72,6 +76,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "prediction_frame": meals.prediction_frame,
         "tip_error_report": meals.tip_error_report,
         "tip_significance_report": meals.tip_significance_report,
+        "tip_line_band": studies.tip_line_band,
         "lasso_fit": meals.lasso_fit,
         "tweedie_fit": meals.tweedie_fit,
         "residual_profile": meals.tip_residual_profile,
