@@ -149,7 +149,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fitting: Column, label: str
     Without any labelled row the network stays at its seeded start.
     """
     sample = labelled_sample(docs, labels, label, fitting, max_rows)
-    fitted = sample.coalesce(1).sortWithinPartitions("place", "text").mapInArrow(_fit_task, "model binary").collect()
+    # The texts are read by many tasks; only the sample is gathered into one.
+    fitted = sample.repartition(1).sortWithinPartitions("place", "text").mapInArrow(_fit_task, "model binary").collect()
     flat = np.frombuffer(bytes(fitted[0]["model"]), np.float32) if fitted else None
     net = ByteNetwork.start()
     if flat is not None:
