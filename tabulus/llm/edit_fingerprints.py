@@ -192,7 +192,14 @@ def edit_groups(prints: DataFrame, id_col: str = "doc_id", print_col: str = "fin
         pairs.join(classes, "id")
         .join(firsts, ["head", "part"])
         .where(likeness("first", "fingerprint") >= least)
-        .select(F.col("head").alias("a"), F.col("id").alias("b"))
+        .groupBy("id")
+        .agg(F.collect_set("head").alias("heads"))
+    )
+    # One link per text, to its smallest head, and one between heads that share a text.
+    links = (
+        links.select(F.array_min("heads").alias("a"), F.explode(F.array_append("heads", F.col("id"))).alias("b"))
+        .where("a != b")
+        .distinct()
         .checkpoint()
     )
 
