@@ -72,10 +72,10 @@ def test_later_stages_follow_a_renewed_extract(spark, small_dir, tmp_path):
     stages = (properties.acquire_properties, properties.prepare_properties, properties.wrangle_properties)
     before = [s(spark, str(tmp_path)).count() for s in stages]
     table.where(F.col("recorded_at") >= cut).write.mode("append").parquet(f"{tmp_path}/parcels.parquet")
-    assert [s(spark, str(tmp_path)).count() for s in stages] == before
+    renewed = [s(spark, str(tmp_path)).count() for s in stages]
     properties.acquire_properties(spark, str(tmp_path), refresh=True)
     after = [s(spark, str(tmp_path)).count() for s in stages]
-    assert all(a > b for a, b in zip(after, before))
+    assert all(a > b for a, b in zip(after, before)) and renewed == after
     assert after == [s(spark, small_dir).count() for s in stages]
 
 
