@@ -1,13 +1,21 @@
-"""Column expressions shared by the native text operators."""
+"""Column expressions and names shared by the text operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added while ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often it is used."""
     return F.transform(F.array(value), use)[0]

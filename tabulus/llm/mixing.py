@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulus.functions.columns import ref
+from tabulus.llm.expressions import free_name
 from tabulus.operators.ranking import row_number_within
 from tabulus.session import shared_dir
 
@@ -65,24 +66,33 @@ def with_copies(
 
     Sizes are words.  Blank and NULL texts have size 0 and add nothing to a
     target; a source without words has target 0 and its documents no copies.
-    NULL is a source of its own.  Repeated rows draw the same number.
+    NULL is a source of its own.  Repeated rows draw the same number.  Where
+    ``df`` has a column of one of these names, the new one, among the last
+    four, gets underscores added.
+
+    One draw per document leaves a source off its target by about
+    ``sqrt(sum(size ** 2)) / 2`` words at most, in standard deviations: 2 % of
+    a source with 500 like documents, 0.02 % of one with five million.
     """
     shared_dir(df.sparkSession)
-    sized = df.withColumn("_size", word_count(ref(text_col)))
-    sizes = sized.groupBy(ref(source_col).alias("source")).agg(F.sum("_size").alias("source_size"))
+    size, source_size, target, copied, of = (free_name(df, c) for c in ("_size", "_source_size", "_target", "_copies", "_source"))
+    sized = df.withColumn(size, word_count(ref(text_col)))
+    sizes = sized.groupBy(ref(source_col).alias("source")).agg(F.sum(size).alias("source_size"))
     targets = source_targets(sizes, weights, share, most).select(
-        F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target")
+        F.col("source").alias(of), F.col("source_size").alias(source_size), F.col("target").alias(target)
     )
-    rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
+    rate = F.when(F.col(source_size) > 0, F.col(target) / F.col(source_size)).otherwise(0.0)
     draw = F.pmod(F.xxhash64(F.lit(seed), ref(id_col)), F.lit(1 << 52)) / float(1 << 52)
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return sized.join(targets, ref(source_col).eqNullSafe(F.col("_source"))).withColumn("_copies", copies).drop("_source")
+    return sized.join(targets, ref(source_col).eqNullSafe(F.col(of))).withColumn(copied, copies).drop(of)
 
 
 def mix_sources(df: DataFrame, **options) -> DataFrame:
     """The mixed documents themselves: each row of ``df`` once per copy."""
-    copied = with_copies(df, **options).where("_copies > 0")
-    return copied.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[ref(c) for c in df.columns])
+    copied = with_copies(df, **options)
+    copies = F.col(copied.columns[-1])
+    again = F.explode(F.sequence(F.lit(1), copies)).alias(free_name(copied, "_copy"))
+    return copied.where(copies > 0).select(*[ref(c) for c in df.columns], again).select(*[ref(c) for c in df.columns])
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

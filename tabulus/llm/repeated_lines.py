@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulus.functions.columns import ref
+from tabulus.llm.expressions import free_name
 from tabulus.llm.text import texts
 from tabulus.session import shared_dir
 
@@ -194,15 +195,17 @@ def repeated_line_bitmaps(
 def without_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``df`` with its text cleaned and ``_n_dropped`` lines counted per row.
 
-    NULL and empty texts stay as they are.
+    NULL and empty texts stay as they are.  The count is the last column; its
+    name gets underscores added where ``df`` has a column of that name.
     """
+    row, version, count, bitmap = (free_name(df, c) for c in ("_id", "_version", "_n_dropped", "_bitmap"))
     bitmaps = repeated_line_bitmaps(df, id_col, text_col, **options).select(
-        F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("n_dropped").alias("_n_dropped"), F.col("bitmap").alias("_bitmap")
+        F.col("id").alias(row), F.col("version").alias(version), F.col("n_dropped").alias(count), F.col("bitmap").alias(bitmap)
     )
-    same = ref(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(ref(text_col)) == F.col("_version"))
+    same = ref(id_col).eqNullSafe(F.col(row)) & (F.xxhash64(ref(text_col)) == F.col(version))
     joined = df.join(bitmaps.hint("shuffle_hash"), same, "left")
-    cleaned = _applied(ref(text_col), F.col("_bitmap")).alias(text_col)
-    return joined.select(*[cleaned if c == text_col else ref(c) for c in df.columns], F.coalesce("_n_dropped", F.lit(0)).alias("_n_dropped"))
+    cleaned = _applied(ref(text_col), F.col(bitmap)).alias(text_col)
+    return joined.select(*[cleaned if c == text_col else ref(c) for c in df.columns], F.coalesce(count, F.lit(0)).alias(count))
 
 
 def line_count(text: Column) -> Column:
