@@ -37,6 +37,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "level_points": studies.level_points,
         "dropped_property_rows": studies.dropped_property_rows,
         "formula_models": studies.formula_models,
+        "tree_value_model": studies.tree_value_model,
+        "monthly_value_summaries": studies.monthly_value_summaries,
         # raw parcel records
         "table_info": parcels.table_info,
         "null_counts": parcels.null_counts,

@@ -3,17 +3,24 @@ features enter, samples for plots, and the rows that cleaning leaves out."""
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulus.operators.bootstrap import line_band
+from tabulus.operators.estimators import eliminate_with
 from tabulus.operators.fences import dropped_by_fences
 from tabulus.operators.formulas import fit_formula
+from tabulus.operators.impute import fit_mode_imputer
+from tabulus.operators.metrics import score
 from tabulus.operators.regression import lasso_path, moments
 from tabulus.operators.splits import sample_levels
+from tabulus.operators.summaries import summaries_to_date, summarise_months
 from tabulus.plans import meals, parcels, properties
 from tabulus.session import literal_table
-from tabulus.sources.cache import cached_extract, latest_complete
+from tabulus.sources.cache import cached_extract, extended_summary, latest_complete
+from tabulus.sources.tables import SCHEMAS, table_path
 
 PATH_FEATURES = ["bedroomcnt", "bathroomcnt", "calculatedfinishedsquarefeet", "lotsizesquarefeet", "yearbuilt"]
 
@@ -69,3 +76,40 @@ def dropped_property_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         properties.extract_path(spark, source_dir, "dropped", build),
         lambda: dropped_by_fences(extract, properties.MEASURES).select(*properties.KEYS, *columns),
     )
+
+
+def monthly_value_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, missing, distinct and most frequent values of every parcel column, month by month to date.
+
+    Files that have arrived since the last run are the only ones read; their
+    summaries join the saved ones.
+    """
+    schema = SCHEMAS["parcels"]
+
+    def summarise(files: list[str]) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+        return summarise_months(rows, "recorded_at")
+
+    saved = properties.extract_path(spark, source_dir, "monthly")
+    return summaries_to_date(extended_summary(spark, saved, table_path(source_dir, "parcels"), summarise))
+
+
+def tree_value_model(spark: SparkSession, source_dir: str, estimator: Estimator | None = None, keep: int = 3) -> DataFrame:
+    """Assessed value from the ``keep`` features that an estimator needs most, scored on every split.
+
+    ``estimator`` is any regressor with importances or coefficients, by default
+    a decision tree.  It sees train rows only; missing features get the most
+    frequent train value.
+    """
+    features = ["bedrooms", "bathrooms", "area", "year_built", "fips"]
+    rows = properties.wrangle_split_first(spark, source_dir).select(
+        "split", properties.TARGET, *[F.col(f).cast("double").alias(f) for f in features]
+    )
+    rows = rows.checkpoint()
+    train = F.col("split") == "train"
+    rows = fit_mode_imputer(rows.where(train), features).transform(rows)
+    model = eliminate_with(estimator or DecisionTreeRegressor(maxDepth=7, seed=123), rows.where(train), features, properties.TARGET, keep)
+    mean = rows.where(train).agg(F.avg(properties.TARGET)).first()[0]
+    scored = score(model.predict(rows, "yhat"), properties.TARGET, "yhat", by=["split"], baseline=mean)
+    kept = F.array(*[F.lit(f) for f in model.features])
+    return scored.select("split", "n", kept.alias("features"), "rmse", "baseline_rmse")

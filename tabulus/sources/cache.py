@@ -43,12 +43,8 @@ def latest_complete(spark: SparkSession, path: str) -> str | None:
     return sorted(builds)[-1] if builds else None
 
 
-def source_version(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the data files below ``paths``: names, sizes and times.
-
-    It changes when files are added, removed or rewritten.  Extracts saved under
-    a path that holds it are reused only while their source stays as it was.
-    """
+def source_files(spark: SparkSession, *paths: str) -> list[tuple[str, int, int]]:
+    """``(path, size, time changed)`` of the data files below ``paths``, sorted."""
     found = []
     for path in paths:
         _, hpath, fs = _fs(spark, path)
@@ -57,7 +53,52 @@ def source_version(spark: SparkSession, *paths: str) -> str:
             status = files.next()
             if not status.getPath().getName().startswith(("_", ".")):
                 found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+    return sorted(found)
+
+
+def source_version(spark: SparkSession, *paths: str) -> str:
+    """A short digest of the data files below ``paths``: names, sizes and times.
+
+    It changes when files are added, removed or rewritten.  Extracts saved under
+    a path that holds it are reused only while their source stays as it was.
+    """
+    return hashlib.sha1(repr(source_files(spark, *paths)).encode()).hexdigest()[:16]
+
+
+def _new_run() -> str:
+    # Zero-padded nanoseconds keep later builds sorting after earlier ones.
+    return f"{RUN_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def extended_summary(spark: SparkSession, path: str, source: str, summarise: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """Saved summaries that together cover every data file of ``source`` once.
+
+    Only files that no saved summary covers are given to ``summarise``, whose
+    result is saved below ``path`` beside the earlier ones.  A summary that
+    covers a file since removed or rewritten no longer counts, and its other
+    files are read again.  The list of a summary's files is saved first, and
+    an unfinished summary is ignored, so a stopped run loses or repeats nothing.
+    """
+    files = {f"{name}|{size}|{changed}": name for name, size, changed in source_files(spark, source)}
+    listed, saved = f"{path}/files", f"{path}/summaries"
+    _, hpath, fs = _fs(spark, listed)
+    runs: dict[str, set[str]] = {}
+    if fs.exists(hpath):
+        for run, file in spark.read.schema("run string, file string").parquet(listed).collect():
+            runs.setdefault(run, set()).add(file)
+    covered: set[str] = set()
+    used = []
+    for run, held in sorted(runs.items()):
+        if held <= files.keys() and not held & covered and is_complete(spark, f"{saved}/{run}"):
+            covered |= held
+            used.append(run)
+    new = sorted(files.keys() - covered)
+    if new or not used:
+        run = _new_run()
+        spark.createDataFrame([(run, f) for f in new], "run string, file string").write.mode("append").parquet(listed)
+        summarise([files[f] for f in new]).write.parquet(f"{saved}/{run}")
+        used.append(run)
+    return spark.read.parquet(*[f"{saved}/{run}" for run in used])
 
 
 def cached_extract(
@@ -87,8 +128,7 @@ def cached_extract(
     if found is None:
         df = build()
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # Zero-padded nanoseconds keep later builds sorting after earlier ones.
-        found = f"{path.rstrip('/')}/{RUN_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        found = f"{path.rstrip('/')}/{_new_run()}"
         writer = df.repartition(n).write.mode("errorifexists").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
