@@ -37,6 +37,7 @@ from tabulus.operators.quantiles import _null_safe_join
 
 _H, _B, _S, _CNT, _OFF, _N, _M = "_h", "_bkt", "_sub", "_cnt", "_off", "_n", "_m"
 _CHUNK = 10000
+LEVEL_BITS = 12
 
 
 def _unique(names: Sequence[str]) -> list[str]:
@@ -329,12 +330,26 @@ def take_sample(df: DataFrame, keys: Sequence[str], n: int, salt: int = 20240607
 def sample_levels(df: DataFrame, col: str, keys: Sequence[str], size: int, seed: int = 123) -> DataFrame:
     """At most ``size`` random rows of every value of ``col``, the same on every run.
 
-    Rows are ordered by a hash of ``keys``.  Every task keeps only the first
-    ``size`` of each value, up to 1,000 (``spark.sql.optimizer.windowGroupLimitThreshold``),
-    so a frequent value is never gathered whole.
+    Rows are ordered by a hash of ``keys``.  Counts of its leading bits tell how
+    far the first ``size`` rows of each frequent value reach, so only about that
+    many are sorted.
     """
     order = F.xxhash64(F.lit(seed), F.lit(col), *[F.col(k) for k in keys])
     level = F.col(col) + F.lit(0.0)  # one zero, not two
+    placed = df.where(F.col(col).isNotNull()).withColumns({"level": level, "_order": order})
+    part = F.shiftright("_order", 64 - LEVEL_BITS)
+    earlier = Window.partitionBy("level").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    reach = (
+        placed.groupBy("level", part.alias("_part"))
+        .agg(F.count("*").alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .groupBy("level")
+        .agg(F.sum("_n").alias("_n"), F.max(F.when(F.col("_before") < size, F.col("_part"))).alias("_last"))
+        .where(F.col("_n") > size)
+        .select("level", "_last")
+    )
+    # One row per value that has more than ``size`` rows.
+    near = placed.join(F.broadcast(reach), "level", "left").where(F.col("_last").isNull() | (part <= F.col("_last")))
     first = Window.partitionBy("level").orderBy("_order", *keys)
-    placed = df.where(F.col(col).isNotNull()).withColumns({"level": level, "_order": order}).withColumn("_place", F.row_number().over(first))
-    return placed.where(F.col("_place") <= size).drop("_order", "_place")
+    ranked = near.select(*placed.columns).withColumn("_place", F.row_number().over(first))
+    return ranked.where(F.col("_place") <= size).drop("_order", "_place")

@@ -95,6 +95,7 @@ def test_level_samples_are_even_and_repeatable(spark):
     assert len(set(ids)) == 100 and 1200 < np.mean(ids) < 1800
     plan = sample_levels(df, "g", ["id"], 100)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+    assert "_last" in plan.split("WindowGroupLimit", 1)[1], "rows far down the order are left out before sorting"
 
 
 def test_cleaning_accounts_for_every_record(spark, small_dir):
