@@ -8,6 +8,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabulus.functions.columns import ref
 
 RUN_PREFIX = "run-"
 
@@ -101,6 +104,15 @@ def extended_summary(spark: SparkSession, path: str, source: str, summarise: Cal
     return spark.read.parquet(*[f"{saved}/{run}" for run in used])
 
 
+def dealt(df: DataFrame, n: int) -> DataFrame:
+    """The rows in ``n`` balanced partitions, by their content.
+
+    Dealing them out in turn would sort every task's rows first.  Copies from
+    different tasks go to different partitions.
+    """
+    return df.repartition(n, F.xxhash64(F.spark_partition_id(), *[ref(c) for c in df.columns]))
+
+
 def cached_extract(
     spark: SparkSession,
     path: str,
@@ -129,7 +141,7 @@ def cached_extract(
         df = build()
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         found = f"{path.rstrip('/')}/{_new_run()}"
-        writer = df.repartition(n).write.mode("errorifexists").format(fmt)
+        writer = dealt(df, n).write.mode("errorifexists").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
         writer.save(found)

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tabulus.sources.cache import cached_extract, latest_complete
+from tabulus.sources.cache import cached_extract, dealt, latest_complete
 from tabulus.sources.csv import read_csv, write_csv
 from tabulus.sources.tables import PARCELS, read_table
 from tabulus.streaming.parcels import (
@@ -74,3 +74,11 @@ def test_intake_profile_counts_once(spark, small_dir):
     got = latest_table(spark, tables)
     want = intake_counts(read_table(spark, small_dir, "parcels"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_saved_rows_are_dealt_without_sorting(spark):
+    rows = spark.range(0, 4000, 1, 4).select("id", F.lit(None).cast("double").alias("a.b"))
+    plan = dealt(rows, 8)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and "RoundRobin" not in plan
+    sizes = [r["count"] for r in dealt(rows, 8).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and min(sizes) > 350
