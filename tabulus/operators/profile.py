@@ -8,12 +8,13 @@ columns it has.  NaN in a floating column counts as missing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulus.functions.columns import clean_double, clean_value, is_missing, is_numeric, numeric_columns, ref
+from tabulus.functions.columns import clean_value, is_floating, is_missing, is_numeric, numeric_columns, ref
 from tabulus.operators.quantiles import COLUMN, PROB, VALUE, exact_quantiles, long_values
 from tabulus.operators.ranking import row_number_within
 from tabulus.session import literal_table
@@ -65,43 +66,74 @@ def _as_text(df: DataFrame, name: str):
     return v.cast("string")
 
 
+def _typed_values(df: DataFrame, values: Sequence[Column], *beside: str) -> list[DataFrame]:
+    """``(*beside, _pos, value)`` of every value, one frame per data type.
+
+    ``_pos`` is the value's place in ``values``.  Values keep their type, so
+    that grouping holds a number in 8 bytes, and each frame reads only its
+    own columns.
+    """
+    named = df.select(*[ref(b) for b in beside], *[v.alias(f"_{i}") for i, v in enumerate(values)])
+    by_type: dict[str, list[str]] = {}
+    for f in named.schema.fields[len(beside) :]:
+        by_type.setdefault(f.dataType.simpleString(), []).append(f.name)
+    frames = []
+    for group in by_type.values():
+        long = named.unpivot([ref(b) for b in beside], [F.col(c) for c in group], "_at", "value")
+        frames.append(long.select(*[ref(b) for b in beside], F.substring("_at", 2, 9).cast("int").alias("_pos"), "value"))
+    return frames
+
+
+def _readable(df: DataFrame, name: str, value: Column) -> Column:
+    """The value itself if equal texts mean equal values, else its text."""
+    dtype = df.schema[name].dataType
+    exact = (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampNTZType)
+    return value if isinstance(dtype, exact) else value.cast("string")
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """Distinct non-missing values per column.
 
-    Exact: the table is stacked to ``(column, value)``, de-duplicated with
-    map-side combining and counted per column.  Approximate: one pass of
+    Exact: the columns of each data type are stacked to ``(column, value)``,
+    de-duplicated with map-side combining and counted per column.  Approximate: one pass of
     HyperLogLog++ sketches with relative standard deviation ``rsd``.
     """
     cols = list(cols or df.columns)
-    if not approx:
-        # One aggregate with a distinct count per column: Spark de-duplicates
-        # each column in its own native type (floating keys normalised, so
-        # -0.0 equals 0.0) with map-side combining before the counts.
-        counts = df.agg(*[F.count_distinct(clean_value(df, c)).alias(f"_d{i}") for i, c in enumerate(cols)])
-        entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct")) for i, c in enumerate(cols)]
-        return counts.select(F.inline(F.array(*entries)))
-    pairs = [F.struct(F.lit(c).alias("c"), _as_text(df, c).alias("v")) for c in cols]
-    long = df.select(F.explode(F.array(*pairs)).alias("kv")).select("kv.c", "kv.v").where(F.col("v").isNotNull())
-    found = long.groupBy("c").agg(F.approx_count_distinct("v", rsd).alias("n_distinct"))
     names = _names_table(df, [(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
-    out = names.join(found.withColumnRenamed("c", "column_name"), "column_name", "left")
+    if approx:
+        pairs = [F.struct(F.lit(i).alias("_pos"), _as_text(df, c).alias("v")) for i, c in enumerate(cols)]
+        long = df.select(F.inline(F.array(*pairs))).where(F.col("v").isNotNull())
+        found = long.groupBy("_pos").agg(F.approx_count_distinct("v", rsd).alias("n_distinct"))
+    else:
+        values = [v.where("value is not null").distinct() for v in _typed_values(df, [clean_value(df, c) for c in cols])]
+        found = reduce(DataFrame.union, [v.groupBy("_pos").agg(F.count("*").alias("n_distinct")) for v in values])
+    out = names.join(found, "_pos", "left")
     return out.select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
 
 
-def value_counts(df: DataFrame, cols: Sequence[str] | None = None, dropna: bool = False) -> DataFrame:
+def value_counts(df: DataFrame, cols: Sequence[str] | None = None, dropna: bool = False, ranked: bool = True) -> DataFrame:
     """Frequency of every value of every column, NULL included unless ``dropna``.
 
     Values are rendered as strings.  ``rank_in_column`` is 1 for the most
     frequent value of a column, ties broken by value ascending, NULL last.
     The ranking spreads each column over many tasks, so a column with as many
-    values as rows (an id) is numbered in parallel.
+    values as rows (an id) is numbered in parallel.  Without ``ranked`` there is
+    no such column, and the counts need not be sorted.
     """
     cols = list(cols or df.columns)
-    pairs = [F.struct(F.lit(c).alias("column_name"), ref(c).cast("string").alias("value")) for c in cols]
-    long = df.select(F.explode(F.array(*pairs)).alias("kv")).select("kv.column_name", "kv.value")
+    name = F.element_at(F.array(*map(F.lit, cols)), F.col("_pos") + 1)
+    parts = []
+    for long in _typed_values(df, [_readable(df, c, ref(c)) for c in cols]):
+        text = F.col("value").cast("string")
+        # Grouping takes 0.0 and -0.0 for one value, but they read differently.
+        zero = F.when(F.col("value") == 0, text) if is_floating(long.schema["value"].dataType) else F.lit(None).cast("string")
+        counts = long.groupBy("_pos", "value", zero.alias("_zero")).agg(F.count(F.lit(1)).alias("count"))
+        parts.append(counts.select(name.alias("column_name"), F.coalesce("_zero", text).alias("value"), "count"))
+    counted = reduce(DataFrame.union, parts)
     if dropna:
-        long = long.where(F.col("value").isNotNull())
-    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+        counted = counted.where(F.col("value").isNotNull())
+    if not ranked:
+        return counted
     return row_number_within(
         counted,
         ["column_name"],

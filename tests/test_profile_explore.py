@@ -49,6 +49,18 @@ def test_distinct_counts_exact_and_approx(odd):
     assert set(approx) == set(exact)
 
 
+def test_distinct_values_are_grouped_in_their_own_type(odd):
+    plan = distinct_counts(odd)._jdf.queryExecution().executedPlan().toString()
+    assert "gid" not in plan, "one narrow row per value, not one row of all columns per column"
+
+
+def test_counts_without_ranks_are_not_sorted(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (0.0,), (None,), (float("nan"),)], "x double")
+    counts = value_counts(df, ranked=False)
+    assert {(r["value"], r["count"]) for r in counts.collect()} == {("0.0", 2), ("-0.0", 1), (None, 1), ("NaN", 1)}
+    assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_value_counts_rank(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("a",), ("c",)], "v string")
     got = {(r["value"], r["count"], r["rank_in_column"]) for r in value_counts(df).collect()}
