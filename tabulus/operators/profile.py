@@ -188,16 +188,8 @@ def value_drift(df: DataFrame, new: Column) -> DataFrame:
     counted as one more value: 0 for equal distributions, 1 for disjoint ones,
     NULL if either side has no rows.
     """
-    values = []
-    for f in df.schema.fields:
-        # Adding 0.0 turns -0.0 into 0.0, which would read differently as text.
-        v = clean_double(df, f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else ref(f.name)
-        values.append(F.struct(F.lit(f.name).alias("column_name"), v.cast("string").alias("value")))
-    counted = (
-        df.select(new.alias("_new"), F.explode(F.array(*values)).alias("_v"))
-        .groupBy("_v.column_name", "_v.value")
-        .agg(F.count_if(~F.col("_new")).alias("old"), F.count_if("_new").alias("new"))
-    )
+    values = [_readable(df, c, clean_value(df, c)) for c in df.columns]
+    sides = _typed_values(df.withColumn("_new", new), values, "_new")
     rows = df.agg(F.count_if(~new).alias("old"), F.count_if(new).alias("new")).first()
     share = {k: F.col(k) / F.lit(rows[k] or None).cast("double") for k in ("old", "new")}
     known = F.col("value").isNotNull()
@@ -208,28 +200,33 @@ def value_drift(df: DataFrame, new: Column) -> DataFrame:
         "distinct_new": F.count_if(known & (F.col("new") > 0)),
         "unseen": F.count_if(known & (F.col("old") == 0)),
     }
-    moved = counted.groupBy("column_name").agg(
-        *[c.alias(name) for name, c in counts.items()], (F.sum(F.abs(share["old"] - share["new"])) / 2).alias("drift")
-    )
-    names = literal_table(df.sparkSession, [(c,) for c in df.columns], "column_name string")
-    return names.join(moved, "column_name", "left").select(
+    drift = (F.sum(F.abs(share["old"] - share["new"])) / 2).alias("drift")
+    moved = [
+        long.groupBy("_pos", "value")
+        .agg(F.count_if(~F.col("_new")).alias("old"), F.count_if("_new").alias("new"))
+        .groupBy("_pos")
+        .agg(*[c.alias(name) for name, c in counts.items()], drift)
+        for long in sides
+    ]
+    names = _names_table(df, [(c, i) for i, c in enumerate(df.columns)], "column_name string, _pos int")
+    return names.join(reduce(DataFrame.union, moved), "_pos", "left").select(
         "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "drift"
     )
 
 
-def profile_table(df: DataFrame, value_count_cols: Sequence[str] | None = None) -> dict[str, DataFrame]:
+def profile_table(df: DataFrame, value_count_cols: Sequence[str] | None = None, ranked: bool = True) -> dict[str, DataFrame]:
     """Shape and types, missing counts, value counts and the numeric summary.
 
     Returned as named DataFrames: ``info`` (one row per column with type,
     non-missing and missing counts and the shape), ``value_counts`` (of every
-    column unless some are named) and ``summary`` (describe_range of the
-    numeric columns).
+    column unless some are named, with their ranks if ``ranked``) and ``summary``
+    (describe_range of the numeric columns).
     """
     info = table_info(df).join(null_counts(df), "column_name")
     vc_cols = df.columns if value_count_cols is None else list(value_count_cols)
     return {
         "info": info,
-        "value_counts": value_counts(df, vc_cols) if vc_cols else None,
+        "value_counts": value_counts(df, vc_cols, ranked=ranked) if vc_cols else None,
         "summary": describe_range(df),
     }
 

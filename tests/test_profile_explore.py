@@ -109,6 +109,8 @@ def test_value_drift(spark):
     df = spark.createDataFrame(rows, "g string, x double, late boolean")
     got = {r[0]: tuple(r)[1:] for r in value_drift(df, F.col("late")).collect()}
     assert got == {"g": (1, 0, 1, 2, 1, 0.5), "x": (0, 1, 1, 1, 0, 0.5), "late": (0, 0, 1, 1, 1, 1.0)}
+    plan = value_drift(df, F.col("late"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "as string" not in plan, "numbers are grouped as numbers"
     assert [tuple(r)[1:] for r in value_drift(df.limit(0), F.col("late")).collect()] == [(0, 0, 0, 0, 0, None)] * 3
 
 
