@@ -237,7 +237,7 @@ def profile_long(df: DataFrame) -> DataFrame:
 
     A value's count is the statistic ``count:<value>``; missing values are
     counted as ``missing``, apart from a text that reads NULL."""
-    p = profile_table(df)
+    p = profile_table(df, ranked=False)
     info = p["info"]
     info_long = info.select(
         F.lit("info").alias("section"),
