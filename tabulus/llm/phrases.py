@@ -75,8 +75,8 @@ def _runs(lang: str, text: bytes, max_words: int):
 
 
 def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values with their numbers of occurrences."""
-    keys = np.sort(keys)
+    """Distinct values with their numbers of occurrences; sorts ``keys`` in place."""
+    keys.sort()
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
     return keys[edges[:-1]], np.diff(edges)
 
@@ -86,14 +86,20 @@ def _summary_rows(max_words: int, part_bits: int):
     below = np.uint64(64 - part_bits)
 
     def flushed(held):
-        keys, counts = _counted(np.concatenate(held))
+        joined = np.concatenate(held)
+        held.clear()
+        keys, counts = _counted(joined)
+        del joined
         cuts = np.searchsorted(keys, np.arange(1 << part_bits, dtype=np.uint64) << below)
         columns = [[], [], [], []]
-        short = ((keys << np.uint64(part_bits)) >> np.uint64(32)).astype(np.uint32)
-        for part, (lo, hi) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
+        keys <<= np.uint64(part_bits)
+        keys >>= np.uint64(32)
+        short, counts = keys.astype(np.uint32), counts.astype(np.uint32)
+        del keys
+        for part, (lo, hi) in enumerate(zip(cuts, [*cuts[1:], len(short)])):
             if hi > lo:
                 once = counts[lo:hi] == 1
-                many = np.stack([short[lo:hi][~once], counts[lo:hi][~once].astype(np.uint32)])
+                many = np.stack([short[lo:hi][~once], counts[lo:hi][~once]])
                 for column, value in zip(columns, (part, int(counts[lo:hi].sum()), short[lo:hi][once].tobytes(), many.tobytes())):
                     column.append(value)
         kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
