@@ -24,7 +24,9 @@ from tabulus.llm.text import mix, texts, word_hashes, word_spans
 from tabulus.session import shared_dir
 
 TABLE_BITS = 27
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
+#: Times the counters that a summary needs; more of them leave fewer runs in doubt.
+SPARE = 4
 HELD_RUNS = 1 << 23
 HELD_PHRASES = 1 << 19
 RANKED_PARTS = 64
@@ -43,8 +45,9 @@ def _joined(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     by_lang: dict[str, list[bytes]] = {}
     for lang, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
         by_lang.setdefault(lang, []).append(text)
-    for lang, parts in by_lang.items():
-        text = b"\n".join(parts)
+    del text
+    for lang in list(by_lang):
+        text = b"\n".join(by_lang.pop(lang))
         data, at = np.frombuffer(text, np.uint8), 0
         while at < len(text):
             end, reach = len(text), CHUNK_BYTES
@@ -59,24 +62,26 @@ def _joined(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
 
 
 def _runs(lang: str, text: bytes, max_words: int):
-    """Word spans of a text and, per length, ``(first word, hash)`` of its runs."""
+    """Word spans of a text and, one length after another, ``(first word, hash)`` of its runs."""
     data = np.frombuffer(text, np.uint8)
     starts, ends = word_spans(data, BREAK)
     words = word_hashes(text, breaks=BREAK)
-    piece = np.cumsum(STOP[data], dtype=np.int64)[starts] if len(starts) else starts
+    piece = np.cumsum(STOP[data], dtype=np.int32)[starts] if len(starts) else starts
     salt = np.uint64(zlib.crc32(lang.encode()) + 1)
-    found, run = [], words
-    for size in range(1, max_words + 1):
-        if size > 1:
-            run = run[:-1] * _ODD + words[size - 1 :]
-        first = np.flatnonzero(piece[: len(run)] == piece[size - 1 :]) if len(run) else np.zeros(0, np.int64)
-        found.append((first, mix(run[first] + salt * np.uint64(size))))
-    return starts, ends, found
+
+    def found():
+        run = words
+        for size in range(1, max_words + 1):
+            if size > 1:
+                run = run[:-1] * _ODD + words[size - 1 :]
+            first = np.flatnonzero(piece[: len(run)] == piece[size - 1 :]) if len(run) else np.zeros(0, np.int64)
+            yield first, mix(run[first] + salt * np.uint64(size))
+
+    return starts, ends, found()
 
 
 def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values with their numbers of occurrences; sorts ``keys`` in place."""
-    keys.sort()
+    """Distinct values of sorted ``keys`` with their numbers of occurrences."""
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
     return keys[edges[:-1]], np.diff(edges)
 
@@ -84,42 +89,39 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _summary_rows(max_words: int, part_bits: int):
     """Each task's counts per hash partition: runs seen once, and the others."""
     below = np.uint64(64 - part_bits)
+    kinds = {"part": pa.int32(), "mass": pa.int64(), "once": pa.binary(), "many": pa.binary()}
+
+    def made(*columns):
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
-    def flushed(held):
-        joined = np.concatenate(held)
-        held.clear()
-        keys, counts = _counted(joined)
-        del joined
-        cuts = np.searchsorted(keys, np.arange(1 << part_bits, dtype=np.uint64) << below)
-        columns = [[], [], [], []]
-        keys <<= np.uint64(part_bits)
-        keys >>= np.uint64(32)
-        short, counts = keys.astype(np.uint32), counts.astype(np.uint32)
-        del keys
-        for part, (lo, hi) in enumerate(zip(cuts, [*cuts[1:], len(short)])):
-            if hi > lo:
-                once = counts[lo:hi] == 1
-                many = np.stack([short[lo:hi][~once], counts[lo:hi][~once]])
-                for column, value in zip(columns, (part, int(counts[lo:hi].sum()), short[lo:hi][once].tobytes(), many.tobytes())):
-                    column.append(value)
-        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
-        none = [None] * len(columns[0])
+    def flushed(hashes):
+        hashes.sort()
+        cuts = [*np.searchsorted(hashes, np.arange(1 << part_bits, dtype=np.uint64) << below).tolist(), len(hashes)]
+        parts = [(part, lo, hi) for part, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if hi > lo]
+        none = [None] * len(parts)
         # The masses are rows of their own that sort first.
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((columns[0], columns[1], none, none), kinds)], ["part", "mass", "once", "many"])
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((columns[0], none, *columns[2:]), kinds)], ["part", "mass", "once", "many"])
+        yield made([part for part, _, _ in parts], [hi - lo for _, lo, hi in parts], none, none)
+        # One partition at a time, so that only the hashes themselves are held whole.
+        for part, lo, hi in parts:
+            keys, counts = _counted(hashes[lo:hi])
+            short, counts = (keys << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32), counts.astype(np.uint32)
+            once = counts == 1
+            yield made([part], [None], [short[once].tobytes()], [np.stack([short[~once], counts[~once]]).tobytes()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = np.empty(HELD_RUNS, np.uint64), 0
         for batch in batches:
             for lang, text in _joined(batch):
                 for _, hashes in _runs(lang, text, max_words)[2]:
-                    held.append(hashes)
-                    size += len(hashes)
-                if size >= HELD_RUNS:
-                    yield from flushed(held)
-                    held, size = [], 0
+                    while len(hashes):
+                        fits = hashes[: HELD_RUNS - size]
+                        held[size : size + len(fits)] = fits
+                        size, hashes = size + len(fits), hashes[len(fits) :]
+                        if size == HELD_RUNS:
+                            yield from flushed(held)
+                            size = 0
         if size:
-            yield from flushed(held)
+            yield from flushed(held[:size])
 
     return run
 
@@ -175,7 +177,8 @@ def _survivor_bits(threshold: int, part_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, mass, summary = None, 0, None
         for batch in batches:
-            for part, more, once, many in zip(*(c.to_pylist() for c in batch.columns)):
+            numbers = (c.to_pylist() for c in batch.columns[:2])
+            for part, more, once, many in zip(*numbers, *map(texts, batch.columns[2:])):
                 if part != at:
                     if summary is not None:
                         yield bits(at, summary)
@@ -183,7 +186,7 @@ def _survivor_bits(threshold: int, part_bits: int):
                 if more is not None:
                     mass += more
                     continue
-                summary = summary or Summary(mass // threshold + 1)
+                summary = summary or Summary(SPARE * mass // threshold + 1)
                 keys = np.frombuffer(once, np.uint32)
                 summary.add(keys, np.ones(len(keys), np.int64))
                 keys, counts = np.frombuffer(many, np.uint32).reshape(2, -1)
@@ -197,38 +200,46 @@ def _survivor_bits(threshold: int, part_bits: int):
 def _phrase_counts(max_words: int, packed):
     """Counts of the runs in the bit table, by their words; ``""`` counts all words."""
 
-    def rows(counts):
-        keys = list(counts)
-        columns = [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.binary()).cast(pa.string())]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(list(counts.values()), pa.int64())], ["lang", "phrase", "n"])
+    def rows(lang, names, counts):
+        columns = [pa.array([lang] * len(names), pa.string()), pa.array(names, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(zlib.decompress(packed.value), np.uint8)
-        names: dict[tuple[str, int], tuple[str, bytes]] = {}
-        counts: dict[tuple[str, bytes], int] = {}
+        totals: dict[str, int] = {}
+        # Per language, the words and the count of each hash.
+        held: dict[str, tuple[dict[int, bytes], dict[int, int]]] = {}
         for batch in batches:
             for lang, text in _joined(batch):
                 starts, ends, found = _runs(lang, text, max_words)
-                counts[lang, b""] = counts.get((lang, b""), 0) + len(starts)
+                totals[lang] = totals.get(lang, 0) + len(starts)
+                names, counts = held.setdefault(lang, ({}, {}))
                 folded = text.lower()
                 for size, (first, hashes) in enumerate(found, 1):
                     bit = hashes >> np.uint64(64 - TABLE_BITS)
-                    held = (table[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1
-                    first, hashes = first[held], hashes[held]
+                    kept = (table[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1
+                    first, hashes = first[kept], hashes[kept]
                     order = np.argsort(hashes, kind="stable")
-                    hashes, first = hashes[order], first[order]
-                    edges = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])) if len(hashes) else np.zeros(1, np.int64)
-                    for key, at, n in zip(hashes[edges[:-1]].tolist(), first[edges[:-1]].tolist(), np.diff(edges).tolist()):
-                        name = names.get((lang, key))
-                        if name is None:
-                            name = (lang, b" ".join([folded[starts[k] : ends[k]] for k in range(at, at + size)]))
-                            names[lang, key] = name
-                        counts[name] = counts.get(name, 0) + n
-                if len(counts) > HELD_PHRASES:
-                    yield rows(counts)
-                    names, counts = {}, {}
-        if counts:
-            yield rows(counts)
+                    first = first[order]
+                    keys, times = _counted(hashes[order])
+                    for key, at, n in zip(keys.tolist(), first[np.cumsum(times) - times].tolist(), times.tolist()):
+                        if key in counts:
+                            counts[key] += n
+                        else:
+                            names[key] = b" ".join([folded[starts[k] : ends[k]] for k in range(at, at + size)])
+                            counts[key] = n
+                if sum(len(c) for _, c in held.values()) > HELD_PHRASES:
+                    # What was seen once goes first, as the others are likelier to come again.
+                    for lang, (names, counts) in held.items():
+                        once = [key for key, n in counts.items() if n == 1]
+                        yield rows(lang, [names.pop(key) for key in once], [counts.pop(key) for key in once])
+                    while held and sum(len(c) for _, c in held.values()) > HELD_PHRASES // 2:
+                        lang, (names, counts) = held.popitem()
+                        yield rows(lang, names.values(), counts.values())
+        for lang, (names, counts) in held.items():
+            yield rows(lang, names.values(), counts.values())
+        for lang, n in totals.items():
+            yield rows(lang, [b""], [n])
 
     return run
 

@@ -3,9 +3,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
+import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabulus.llm import conversation_tree, edit_fingerprints, phrases
@@ -66,6 +70,38 @@ def test_summaries_keep_every_frequent_value():
     assert summary.taken < 20
 
 
+def test_summaries_hold_the_hashes_once(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_RUNS", 1 << 20)
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 1 << 16)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(map(str, rng.integers(0, 1 << 40, 5000))) for _ in range(80)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(["a"]), pa.array([t])], ["lang", "text"]) for t in texts]
+    run, mass = phrases._summary_rows(3, 6), 0
+    list(run(iter(batches[:1])))
+    tracemalloc.start()
+    for rows in run(iter(batches)):
+        mass += sum(filter(None, rows.column(1).to_pylist()))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert mass == 80 * (5000 + 4999 + 4998)
+    assert most < 2 * 8 * phrases.HELD_RUNS
+
+
+def test_phrases_seen_often_are_held_when_space_runs_out(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 400)
+    rng = random.Random(6)
+    texts = [("a", f"often seen {rng.random()} {rng.random()}") for _ in range(500)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([t])], ["lang", "text"]) for lang, t in texts]
+    every = SimpleNamespace(value=zlib.compress(b"\xff" * (1 << (phrases.TABLE_BITS - 3))))
+    rows = [r for b in phrases._phrase_counts(3, every)(iter(batches)) for r in b.to_pylist()]
+    got = Counter()
+    for r in rows:
+        got[r["lang"], r["phrase"]] += r["n"]
+    runs, words = run_counts(texts, 3)
+    assert got == runs + Counter({(lang, ""): n for lang, n in words.items()})
+    assert sum(r["phrase"] == "often seen" for r in rows) == 1
+
+
 def plain_tree(turns, ids=()):
     said = defaultdict(list)
     for conv, turn, role, text in turns:
